@@ -77,7 +77,7 @@ def _pending(spark: SparkSession, root: str) -> DataFrame:
     return _classified(spark, root).where(F.col("state") == st.UNAPPROVED)
 
 
-def _wait_seconds(col: str):
+def _wait_micros(col: str):
     return (F.unix_micros(F.to_timestamp(F.lit(WAIT_REFERENCE))) - F.unix_micros(F.col(col))).cast("long")
 
 
@@ -90,7 +90,7 @@ def pending_age_by_queue(spark: SparkSession, root: str) -> DataFrame:
     )
     return agg.withColumn(
         "oldest_wait_seconds",
-        F.floor(_wait_seconds("oldest_created") / 1_000_000).cast("long"),
+        F.floor(_wait_micros("oldest_created") / 1_000_000).cast("long"),
     )
 
 

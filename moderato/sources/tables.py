@@ -150,8 +150,12 @@ def plain_records(submissions: DataFrame) -> DataFrame:
 
 
 def version_history(revisions: DataFrame) -> DataFrame:
-    """One row per (item_type, id, version) with NaN scores as NULL."""
-    return null_nan(revisions.dropDuplicates(VERSION_KEY), "spam_score", "moderation_score")
+    """The version history with NaN scores as NULL.
+
+    A history holds each (item_type, id, version) once, so no
+    de-duplication shuffle is spent on it.
+    """
+    return null_nan(revisions, "spam_score", "moderation_score")
 
 
 def distinct_commands(decisions: DataFrame) -> DataFrame:
