@@ -15,7 +15,7 @@ from moderato.functions import states as st
 from moderato.operators import classify as cl
 from moderato.operators import marks
 from moderato.operators.replay import DEFAULT_CHUNK, Replay, replay_commands
-from moderato.sources.tables import KEY, VERSIONED_TYPES, read_table, records
+from moderato.sources.tables import KEY, VERSIONED_TYPES, distinct_commands, read_table, records
 from moderato.sources.writers import write_dataset
 
 
@@ -176,3 +176,18 @@ def daily_command_volume(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day of issue: plain-record commands by outcome and changes."""
     o = plain_replay(spark, root)[1].outcomes
     return o.groupBy(F.to_date("issued_at").alias("day")).agg(*_outcome_counts())
+
+
+def spam_score_model(spark: SparkSession, root: str) -> DataFrame:
+    """Spam scores learned from moderators' isspam and isham decisions.
+
+    One row per plain record: its label (NULL when no moderator judged it),
+    the model's spam probability and the predicted spam score.
+    """
+    from moderato.operators import scoring
+
+    recs = _policy_records(spark, root)
+    cmds = distinct_commands(read_table(spark, root, "decisions"))
+    model = scoring.fit(recs, cmds)
+    scored = scoring.score(model, recs).join(scoring.labels(cmds), KEY, "left")
+    return scored.select("item_type", "id", "label", "spam_probability", "predicted_spam_score")

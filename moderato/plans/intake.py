@@ -11,6 +11,11 @@ from moderato.sources.writers import write_dataset
 
 GUESTBOOK_TYPE = "GuestbookEntry"
 
+INGESTED_COLUMNS = [
+    "item_type", "id", "created", "last_edited", "spam_score", "moderation_score", "author_id",
+    "parent_id", "title", "body", "rating", "tags", "origin", "state",
+]
+
 
 def attach_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Guestbook entries as a moderated type with default scores.
@@ -29,8 +34,8 @@ def attach_scores(spark: SparkSession, root: str, out: str | None = None) -> Dat
 def _ingested(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     raw = read_table(spark, root, "submissions")
     good, bad = ingest.split_invalid_keys(raw)
-    table = cl.classify(plain_records(good), read_table(spark, root, "thresholds")).drop("t_mod", "t_spam")
-    return table, bad
+    table = cl.classify(plain_records(good), read_table(spark, root, "thresholds"))
+    return table.select(*INGESTED_COLUMNS), bad
 
 
 def ingest_submissions(spark: SparkSession, root: str) -> DataFrame:
