@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moderato.functions import transitions as tr
+from moderato.functions.states import plain_state
 from moderato.sources.tables import KEY
 from moderato.sources.writers import checkpoint
 
@@ -44,13 +45,12 @@ class Replay:
     """Result of a replay.
 
     ``outcomes``: one row per distinct command with ``outcome``,
-    ``state_before`` and ``state_after``. ``final``: ``item_type, id,
-    _final, _s0, _m0, t_spam, t_mod`` for every record named by a command.
+    ``state_before`` and ``state_after``. ``table``: the records with their
+    final scores and states, payload columns kept, deleted records removed.
     """
 
     outcomes: DataFrame
-    final_cold: DataFrame
-    final_hot: DataFrame | None
+    table: DataFrame
 
     def changes(self) -> DataFrame:
         """Applied commands that moved a record to another plain state."""
@@ -61,29 +61,23 @@ class Replay:
             & (F.col("state_before") != F.col("state_after"))
         ).select("item_type", "id", "seq", F.col("state_before").alias("old_state"), F.col("state_after").alias("new_state"))
 
-    def apply_to(self, recs: DataFrame) -> DataFrame:
-        """The records with their final scores and states; deleted ones removed.
-
-        ``recs`` is the table given to ``replay_commands``, with payload.
-        """
-        out = recs.join(self.final_cold.select(*KEY, F.col("_final").alias("_fc")), KEY, "left")
-        final = F.col("_fc")
-        if self.final_hot is not None:
-            out = out.join(F.broadcast(self.final_hot.select(*KEY, F.col("_final").alias("_fh"))), KEY, "left")
-            final = F.coalesce(F.col("_fh"), final)
-        idx = F.coalesce(final, F.lit(tr.ORIGINAL))
-        s0, m0 = F.col("spam_score"), F.col("moderation_score")
-        t_spam, t_mod = F.col("t_spam"), F.col("t_mod")
-        out = out.withColumn("_idx", idx).where(F.col("_idx") != tr.GONE)
-        out = out.withColumns(
-            {
-                "spam_score": tr.spam_score_at(F.col("_idx"), s0, t_spam),
-                "moderation_score": tr.moderation_score_at(F.col("_idx"), m0, t_mod),
-            }
-        )
-        from moderato.functions.states import plain_state
 
-        return out.withColumn("state", plain_state()).drop("_idx", "_fc", "_fh")
+def _final_table(joined: DataFrame, final_hot: DataFrame | None, columns: list[str]) -> DataFrame:
+    """Records with the scores of their final state; ``joined`` holds ``_run``."""
+    out = joined.where(F.col("_rec"))
+    final = F.col("_run.cur")
+    if final_hot is not None:
+        out = out.join(F.broadcast(final_hot.select(*KEY, F.col("_final").alias("_fh"))), KEY, "left")
+        final = F.coalesce(F.col("_fh"), final)
+    out = out.withColumn("_idx", F.coalesce(final, F.lit(tr.ORIGINAL))).where(F.col("_idx") != tr.GONE)
+    s0, m0 = F.col("spam_score"), F.col("moderation_score")
+    out = out.withColumns(
+        {
+            "spam_score": tr.spam_score_at(F.col("_idx"), s0, F.col("t_spam")),
+            "moderation_score": tr.moderation_score_at(F.col("_idx"), m0, F.col("t_mod")),
+        }
+    )
+    return out.withColumn("state", plain_state()).select(*columns)
 
 
 def _key_info(recs: DataFrame) -> DataFrame:
@@ -118,6 +112,12 @@ def _items() -> F.Column:
     return F.array_sort(F.collect_set(item)).alias("_items")
 
 
+def _raw_items() -> F.Column:
+    """Commands of a record before their transitions are known (added later)."""
+    item = F.struct(*[c if c != "_trans" else F.lit(0).cast("long").alias("_trans") for c in _ITEM_FIELDS])
+    return F.array_sort(F.collect_set(item)).alias("_items")
+
+
 def _outcomes(chunks: DataFrame) -> DataFrame:
     """Explode replayed chunks (with ``_run``) into one row per command."""
     ex = chunks.select(*KEY, *_INFO, F.col("_run.trace").alias("_trace"), F.posexplode("_items").alias("_pos", "_it"))
@@ -216,18 +216,33 @@ def replay_commands(recs: DataFrame, commands: DataFrame, chunk_size: int = DEFA
         hot_side = F.broadcast(hot) if n_hot <= HOT_BROADCAST_MAX else hot
         cold_cmds = cmds.join(hot_side.select(*KEY), KEY, "left_anti")
 
-    cold = _with_transitions(cold_cmds.join(info, KEY, "left"))
-    cold = cold.groupBy(*KEY, *_INFO).agg(_items())
-    cold = cold.withColumn("_run", tr.trace(F.col("_items"), "_trans", F.col("_start")))
-    outcomes = _outcomes(cold)
-    final_cold = cold.select(*KEY, F.col("_run.cur").alias("_final"))
+    # Cold records: commands grouped per record, then one full outer join with
+    # the records (both sides are partitioned by the key, so no re-shuffle);
+    # transitions are derived inside the arrays from the record's own scores.
+    groups = cold_cmds.groupBy(*KEY).agg(_raw_items())
+    joined = recs.withColumn("_rec", F.lit(True)).join(groups, KEY, "full")
+    joined = joined.withColumns(
+        {
+            "_rec": F.coalesce(F.col("_rec"), F.lit(False)),
+            "_s0": F.col("spam_score"),
+            "_m0": F.col("moderation_score"),
+            "_start": F.when(F.col("_rec"), F.lit(tr.ORIGINAL)).otherwise(F.lit(tr.GONE)),
+        }
+    )
+    def trans(x):
+        return tr.packed_transition(x["_cmd"], x["_exp"], F.col("_s0"), F.col("_m0"), F.col("t_spam"), F.col("t_mod"))
+
+    joined = joined.withColumn(
+        "_items", F.transform("_items", lambda x: x.withField("_trans", trans(x)))
+    ).withColumn("_run", tr.trace(F.col("_items"), "_trans", F.col("_start")))
+    outcomes = _outcomes(joined.where(F.col("_items").isNotNull()))
 
     final_hot = None
     if n_hot:
-        hot_side = F.broadcast(hot) if n_hot <= HOT_BROADCAST_MAX else hot
         hot_info = info.join(hot_side.select(*KEY), KEY, "left_semi")
         hot_info = F.broadcast(hot_info) if n_hot <= HOT_BROADCAST_MAX else hot_info
         hot_cmds = _with_transitions(cmds.join(hot_side, KEY).join(hot_info, KEY, "left"))
         hot_outcomes, final_hot = _hot_path(hot_cmds, chunk_size)
         outcomes = outcomes.unionByName(hot_outcomes)
-    return Replay(outcomes=outcomes, final_cold=final_cold, final_hot=final_hot)
+    table = _final_table(joined, final_hot, [c for c in recs.columns if c != "state"] + ["state"])
+    return Replay(outcomes=outcomes, table=table)

@@ -35,8 +35,7 @@ def plain_replay(spark: SparkSession, root: str, chunk_size: int = DEFAULT_CHUNK
 
 def moderated_table(spark: SparkSession, root: str, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """The plain table after the whole log, payload columns included."""
-    recs, rep = plain_replay(spark, root, chunk_size)
-    return rep.apply_to(recs)
+    return plain_replay(spark, root, chunk_size)[1].table
 
 
 def moderate_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +51,7 @@ def run_moderate_batch(spark: SparkSession, root: str, out: str, chunk_size: int
     """
     recs, rep = plain_replay(spark, root, chunk_size)
     outcomes = rep.outcomes.persist()
-    table = rep.apply_to(recs).drop("t_mod", "t_spam")
+    table = rep.table.drop("t_mod", "t_spam")
     paths = {
         "records": write_dataset(table, f"{out}/records", ["item_type"]),
         "command_outcomes": write_dataset(outcomes, f"{out}/command_outcomes"),

@@ -198,7 +198,7 @@ def test_command_log(spark, records, chunk):
             assert got[seq].state_after == after, seq
     changes = sorted(r.seq for r in rep.changes().collect())
     assert changes == [c[0] for c in COMMAND_LOG if c[5]]
-    table = {r.id for r in rep.apply_to(recs).collect()}
+    table = {r.id for r in rep.table.collect()}
     assert 1 not in table and len(table) == len(STATE_CASES) - 1
 
 

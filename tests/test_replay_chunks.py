@@ -14,7 +14,7 @@ def _replay(spark, root, chunk):
     outcomes = sorted(tuple(r) for r in rep.outcomes.drop("issued_at").collect())
     table = sorted(
         (r.item_type, r.id, r.spam_score, r.moderation_score, r.state)
-        for r in rep.apply_to(recs).collect()
+        for r in rep.table.collect()
     )
     return outcomes, table
 
