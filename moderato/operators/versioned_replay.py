@@ -50,55 +50,87 @@ def _state(s, m, t_spam, t_mod):
     return plain_state(s, m, t_spam, t_mod)
 
 
+def _let(value, body):
+    """Evaluate ``value`` once and pass it to ``body`` (Spark has no let binding;
+    a one-element ``transform`` is the idiom, so lambdas below do not recompute
+    per array element what is computed once per step)."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def _step(t_spam, t_mod):
+    def approved(v):
+        return (v["s"].isNull() | (v["s"] < t_spam)) & (v["m"] >= t_mod)
+
     def step(acc, x):
         vers = acc["vers"]
-        def approved(v):
-            return (v["s"].isNull() | (v["s"] < t_spam)) & (v["m"] >= t_mod)
-
-        live = F.array_max(F.transform(F.filter(vers, approved), lambda v: v["version"]))
-        stage = F.array_max(F.transform(vers, lambda v: v["version"]))
-        stage_row = F.filter(vers, lambda v: v["version"] == stage)[0]
-        stage_spam = F.coalesce(stage_row["s"] >= t_spam, F.lit(False))
-        pending = stage.isNotNull() & (live.isNull() | (stage > live))
-        exp = x["_exp"]
-        target = (
-            F.when(exp == tr.EXPECTED["approved"], live)
-            .when(exp == 3, stage)
-            .when(exp == tr.EXPECTED["unapproved"], F.when(pending & ~stage_spam, stage))
-            .when(exp == tr.EXPECTED["spam"], F.when(pending & stage_spam, stage))
-        )
-        # approved_if_latest reads Live only when Live is also Stage.
-        target = F.when(x["_latest"], F.when(live == stage, live)).otherwise(target)
-        invalid = x["_cmd"].isNull() | exp.isNull()
-        found = ~invalid & target.isNotNull()
-        row = F.filter(vers, lambda v: v["version"] == target)[0]
-        cmd = x["_cmd"]
-        new_s = (
-            F.when(cmd.isin(1, 4), F.lit(0.0)).when(cmd == 3, t_spam).otherwise(row["s"])
+        views = F.struct(
+            F.array_max(F.transform(F.filter(vers, approved), lambda v: v["version"])).alias("live"),
+            F.array_max(F.transform(vers, lambda v: v["version"])).alias("stage"),
         )
-        new_m = (
-            F.when(cmd == 1, t_mod).when(cmd.isin(2, 3), F.lit(0.0)).otherwise(row["m"])
-        )
-        rewritten = F.transform(
-            vers,
-            lambda v: F.when(
-                v["version"] == target,
-                F.struct(v["version"].alias("version"), new_s.alias("s"), new_m.alias("m")),
-            ).otherwise(v),
-        )
-        removed = F.filter(vers, lambda v: v["version"] != target)
-        new_vers = F.when(~found, vers).when(cmd == 5, removed).otherwise(rewritten)
-        before = _state(row["s"], row["m"], t_spam, t_mod)
-        after = F.when(cmd == 5, F.lit("deleted")).otherwise(_state(new_s, new_m, t_spam, t_mod))
-        out = F.struct(
-            x["seq"].alias("seq"),
-            F.when(invalid, F.lit(tr.INVALID)).when(~found, F.lit(tr.NOT_FOUND)).otherwise(F.lit(tr.APPLIED)).alias("outcome"),
-            F.when(found, target).alias("target_version"),
-            F.when(found, before).alias("state_before"),
-            F.when(found, after).alias("state_after"),
-        )
-        return F.struct(new_vers.alias("vers"), F.concat(acc["outs"], F.array(out)).alias("outs"))
+
+        def with_views(b):
+            live, stage = b["live"], b["stage"]
+            stage_spam = F.coalesce(
+                F.get(F.filter(vers, lambda v: v["version"] == stage), 0)["s"] >= t_spam, F.lit(False)
+            )
+            pending = stage.isNotNull() & (live.isNull() | (stage > live))
+            exp = x["_exp"]
+            target = (
+                F.when(exp == tr.EXPECTED["approved"], live)
+                .when(exp == 3, stage)
+                .when(exp == tr.EXPECTED["unapproved"], F.when(pending & ~stage_spam, stage))
+                .when(exp == tr.EXPECTED["spam"], F.when(pending & stage_spam, stage))
+            )
+            # approved_if_latest reads Live only when Live is also Stage.
+            target = F.when(x["_latest"], F.when(live == stage, live)).otherwise(target)
+            invalid = x["_cmd"].isNull() | exp.isNull()
+            found = ~invalid & target.isNotNull()
+            picked = F.struct(
+                target.alias("target"),
+                found.alias("found"),
+                invalid.alias("invalid"),
+                F.get(F.filter(vers, lambda v: v["version"] == target), 0).alias("row"),
+            )
+            return _let(picked, with_target)
+
+        def with_target(t):
+            target, found, row = t["target"], t["found"], t["row"]
+            cmd = x["_cmd"]
+            new_s = F.when(cmd.isin(1, 4), F.lit(0.0)).when(cmd == 3, t_spam).otherwise(row["s"])
+            new_m = F.when(cmd == 1, t_mod).when(cmd.isin(2, 3), F.lit(0.0)).otherwise(row["m"])
+            scores = F.struct(new_s.alias("s"), new_m.alias("m"))
+            return _let(scores, lambda n: finish(t, n))
+
+        def finish(t, n):
+            target, found, row = t["target"], t["found"], t["row"]
+            cmd = x["_cmd"]
+            rewritten = F.transform(
+                vers,
+                lambda v: F.when(
+                    v["version"] == target,
+                    F.struct(v["version"].alias("version"), n["s"].alias("s"), n["m"].alias("m")),
+                ).otherwise(v),
+            )
+            removed = F.filter(vers, lambda v: v["version"] != target)
+            new_vers = F.when(~found, vers).when(cmd == 5, removed).otherwise(rewritten)
+            before = _state(row["s"], row["m"], t_spam, t_mod)
+            after = F.when(cmd == 5, F.lit("deleted")).otherwise(_state(n["s"], n["m"], t_spam, t_mod))
+            out = F.struct(
+                x["seq"].alias("seq"),
+                F.when(t["invalid"], F.lit(tr.INVALID))
+                .when(~found, F.lit(tr.NOT_FOUND))
+                .otherwise(F.lit(tr.APPLIED))
+                .alias("outcome"),
+                F.when(found, target).alias("target_version"),
+                F.when(found, before).alias("state_before"),
+                F.when(found, after).alias("state_after"),
+            )
+            return F.struct(new_vers.alias("vers"), F.concat(acc_outs(), F.array(out)).alias("outs"))
+
+        def acc_outs():
+            return acc["outs"]
+
+        return _let(views, with_views)
 
     return step
 
