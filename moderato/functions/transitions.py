@@ -14,12 +14,14 @@ each command of a record is a function from these 10 states to themselves.
 Such functions are packed into one ``long`` (4 bits per state) and compose
 associatively, which lets a long command log be cut into chunks whose
 effects are computed in parallel and then chained (a parallel prefix scan).
+
+The expressions are written as Spark SQL text and parsed once with
+``F.expr``; the ``*_sql`` builders take SQL expressions for their inputs
+(column names, struct fields or lambda variables).
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,95 +61,109 @@ def expected_code(col: str = "expected_state") -> Column:
     return _code(col, EXPECTED)
 
 
-def score_values(s0: Column, m0: Column, t_spam: Column, t_mod: Column):
-    """The three candidate spam and moderation scores of a record."""
-    return [s0, F.lit(0.0), t_spam], [m0, F.lit(0.0), t_mod]
+def _scores(s0: str, m0: str, t_spam: str, t_mod: str):
+    return [f"({s0})", "CAST(0.0 AS DOUBLE)", f"({t_spam})"], [f"({m0})", "CAST(0.0 AS DOUBLE)", f"({t_mod})"]
 
 
-def state_code_at(i: int, s0, m0, t_spam, t_mod) -> Column:
-    s_vals, m_vals = score_values(s0, m0, t_spam, t_mod)
-    s, m = s_vals[i // 3], m_vals[i % 3]
-    return F.when(s >= t_spam, F.lit(2)).when(m >= t_mod, F.lit(0)).otherwise(F.lit(1))
+def state_code_sql(s: str, m: str, t_spam: str, t_mod: str) -> str:
+    """0 approved, 1 unapproved, 2 spam: the plain state of scores (s, m)."""
+    return f"(CASE WHEN {s} >= {t_spam} THEN 2 WHEN {m} >= {t_mod} THEN 0 ELSE 1 END)"
 
 
-def packed_transition(cmd: Column, exp: Column, s0, m0, t_spam, t_mod) -> Column:
+def packed_transition_sql(cmd: str, exp: str, s0: str, m0: str, t_spam: str, t_mod: str) -> str:
     """The command as a packed map from the 10 states to their successors."""
-    valid = cmd.isNotNull() & exp.isNotNull()
+    s_vals, m_vals = _scores(s0, m0, t_spam, t_mod)
+    valid = f"({cmd} IS NOT NULL AND {exp} IS NOT NULL)"
     parts = []
     for i in range(N_STATES):
         if i == GONE:
-            nxt = F.lit(GONE)
+            nxt = str(GONE)
         else:
             si, mi = divmod(i, 3)
-            guard = valid & ((exp == ANY) | (exp == state_code_at(i, s0, m0, t_spam, t_mod)))
+            code = state_code_sql(s_vals[si], m_vals[mi], f"({t_spam})", f"({t_mod})")
             target = (
-                F.when(cmd == 1, F.lit(3 * 1 + 2))
-                .when(cmd == 2, F.lit(3 * si + 1))
-                .when(cmd == 3, F.lit(3 * 2 + 1))
-                .when(cmd == 4, F.lit(3 * 1 + mi))
-                .otherwise(F.lit(GONE))
+                f"CASE {cmd} WHEN 1 THEN {3 * 1 + 2} WHEN 2 THEN {3 * si + 1} WHEN 3 THEN {3 * 2 + 1} "
+                f"WHEN 4 THEN {3 * 1 + mi} ELSE {GONE} END"
             )
-            nxt = F.when(guard, target).otherwise(F.lit(i))
-        parts.append(F.call_function("shiftleft", nxt.cast("long"), F.lit(4 * i)))
-    return reduce(lambda a, b: a.bitwiseOR(b), parts)
+            nxt = f"CASE WHEN {valid} AND ({exp} = {ANY} OR {exp} = {code}) THEN {target} ELSE {i} END"
+        parts.append(f"shiftleft(CAST({nxt} AS BIGINT), {4 * i})")
+    return "(" + " | ".join(parts) + ")"
 
 
-def apply(trans: Column, state: Column) -> Column:
+def apply_sql(trans: str, state: str) -> str:
     """Successor of ``state`` under the packed transition ``trans``."""
-    return F.call_function("shiftright", trans, state * 4).bitwiseAND(F.lit(15)).cast("int")
+    return f"CAST((shiftright({trans}, ({state}) * 4) & 15) AS INT)"
 
 
-def compose(first: Column, then: Column) -> Column:
+def compose_sql(first: str, then: str) -> str:
     """Packed transition of ``first`` followed by ``then``."""
     parts = []
     for i in range(N_STATES):
-        mid = F.call_function("shiftright", first, F.lit(4 * i)).bitwiseAND(F.lit(15))
-        out = F.call_function("shiftright", then, mid * 4).bitwiseAND(F.lit(15))
-        parts.append(F.call_function("shiftleft", out, F.lit(4 * i)))
-    return reduce(lambda a, b: a.bitwiseOR(b), parts)
+        mid = f"(shiftright({first}, {4 * i}) & 15)"
+        parts.append(f"shiftleft(shiftright({then}, {mid} * 4) & 15, {4 * i})")
+    return "(" + " | ".join(parts) + ")"
 
 
-def compose_all(items: Column, field: str) -> Column:
+def compose_all_sql(items: str, field: str) -> str:
     """Compose the transitions of an ordered array of structs."""
-    return F.aggregate(items, F.lit(IDENTITY).cast("long"), lambda acc, x: compose(acc, x[field]))
+    return f"aggregate({items}, CAST({IDENTITY} AS BIGINT), (acc, x) -> {compose_sql('acc', f'x.{field}')})"
 
 
-def trace(items: Column, field: str, start: Column) -> Column:
+def trace_sql(items: str, field: str, start: str) -> str:
     """Run an ordered array of transitions from ``start``.
 
-    Returns ``struct(cur, trace)``: the final state and a string whose k-th
+    Gives ``struct(cur, trace)``: the final state and a string whose k-th
     character is the state before item k (states are single digits).
     """
-    init = F.struct(start.cast("int").alias("cur"), F.lit("").alias("trace"))
-    return F.aggregate(
-        items,
-        init,
-        lambda acc, x: F.struct(
-            apply(x[field], acc["cur"]).alias("cur"),
-            F.concat(acc["trace"], acc["cur"].cast("string")).alias("trace"),
-        ),
+    return (
+        f"aggregate({items}, named_struct('cur', CAST({start} AS INT), 'trace', ''), "
+        f"(acc, x) -> named_struct('cur', {apply_sql(f'x.{field}', 'acc.cur')}, "
+        f"'trace', concat(acc.trace, CAST(acc.cur AS STRING))))"
     )
 
 
-def state_at(trace_col: Column, pos: Column) -> Column:
+def packed_transition(cmd: str, exp: str, s0: str, m0: str, t_spam: str, t_mod: str) -> Column:
+    return F.expr(packed_transition_sql(cmd, exp, s0, m0, t_spam, t_mod))
+
+
+def apply(trans: str, state: str) -> Column:
+    return F.expr(apply_sql(trans, state))
+
+
+def compose_all(items: str, field: str) -> Column:
+    return F.expr(compose_all_sql(items, field))
+
+
+def trace(items: str, field: str, start: str) -> Column:
+    return F.expr(trace_sql(items, field, start))
+
+
+def state_at(trace_col: str, pos: str) -> Column:
     """State before item ``pos`` (0-based) of a trace."""
-    return F.substring(trace_col, pos + 1, 1).cast("int")
+    return F.expr(f"CAST(substring({trace_col}, {pos} + 1, 1) AS INT)")
 
 
-def spam_score_at(idx: Column, s0, t_spam) -> Column:
-    return F.when(idx == GONE, F.lit(None).cast("double")).otherwise(
-        F.element_at(F.array(s0, F.lit(0.0), t_spam), (F.floor(idx / 3) + 1).cast("int"))
-    )
+def spam_score_at_sql(idx: str, s0: str, t_spam: str) -> str:
+    return f"(CASE WHEN {idx} = {GONE} THEN CAST(NULL AS DOUBLE) ELSE element_at(array({s0}, CAST(0.0 AS DOUBLE), {t_spam}), CAST({idx} div 3 AS INT) + 1) END)"
 
 
-def moderation_score_at(idx: Column, m0, t_mod) -> Column:
-    return F.when(idx == GONE, F.lit(None).cast("double")).otherwise(
-        F.element_at(F.array(m0, F.lit(0.0), t_mod), (idx % 3 + 1).cast("int"))
-    )
+def moderation_score_at_sql(idx: str, m0: str, t_mod: str) -> str:
+    return f"(CASE WHEN {idx} = {GONE} THEN CAST(NULL AS DOUBLE) ELSE element_at(array({m0}, CAST(0.0 AS DOUBLE), {t_mod}), CAST({idx} % 3 AS INT) + 1) END)"
 
 
-def state_name_at(idx: Column, s0, m0, t_spam, t_mod) -> Column:
+def state_name_at_sql(idx: str, s0: str, m0: str, t_spam: str, t_mod: str) -> str:
     """Plain state name of state ``idx``; NULL when the record is gone."""
-    s = spam_score_at(idx, s0, t_spam)
-    m = moderation_score_at(idx, m0, t_mod)
-    return F.when(idx == GONE, F.lit(None).cast("string")).otherwise(st.plain_state(s, m, t_spam, t_mod))
+    s = spam_score_at_sql(idx, s0, t_spam)
+    m = moderation_score_at_sql(idx, m0, t_mod)
+    return (
+        f"(CASE WHEN {idx} = {GONE} THEN CAST(NULL AS STRING) WHEN {s} >= {t_spam} THEN 'spam' "
+        f"WHEN {m} >= {t_mod} THEN 'approved' ELSE 'unapproved' END)"
+    )
+
+
+def spam_score_at(idx: str, s0: str, t_spam: str) -> Column:
+    return F.expr(spam_score_at_sql(idx, s0, t_spam))
+
+
+def moderation_score_at(idx: str, m0: str, t_mod: str) -> Column:
+    return F.expr(moderation_score_at_sql(idx, m0, t_mod))

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from moderato.functions import transitions as tr
 from moderato.functions.states import plain_state
 from moderato.sources.tables import KEY
-from moderato.sources.writers import checkpoint
 
 DEFAULT_CHUNK = 1024
 # Keys of hot records are broadcast while there are at most this many.
@@ -70,11 +69,10 @@ def _final_table(joined: DataFrame, final_hot: DataFrame | None, columns: list[s
         out = out.join(F.broadcast(final_hot.select(*KEY, F.col("_final").alias("_fh"))), KEY, "left")
         final = F.coalesce(F.col("_fh"), final)
     out = out.withColumn("_idx", F.coalesce(final, F.lit(tr.ORIGINAL))).where(F.col("_idx") != tr.GONE)
-    s0, m0 = F.col("spam_score"), F.col("moderation_score")
     out = out.withColumns(
         {
-            "spam_score": tr.spam_score_at(F.col("_idx"), s0, F.col("t_spam")),
-            "moderation_score": tr.moderation_score_at(F.col("_idx"), m0, F.col("t_mod")),
+            "spam_score": tr.spam_score_at("_idx", "spam_score", "t_spam"),
+            "moderation_score": tr.moderation_score_at("_idx", "moderation_score", "t_mod"),
         }
     )
     return out.withColumn("state", plain_state()).select(*columns)
@@ -92,13 +90,10 @@ def _key_info(recs: DataFrame) -> DataFrame:
 
 
 def _with_transitions(cmds: DataFrame) -> DataFrame:
-    c = {k: F.col(k) for k in _INFO}
     return cmds.withColumns(
         {
-            "_start": F.coalesce(c["_start"], F.lit(tr.GONE)),
-            "_trans": tr.packed_transition(
-                F.col("_cmd"), F.col("_exp"), c["_s0"], c["_m0"], c["t_spam"], c["t_mod"]
-            ),
+            "_start": F.coalesce(F.col("_start"), F.lit(tr.GONE)),
+            "_trans": tr.packed_transition("_cmd", "_exp", "_s0", "_m0", "t_spam", "t_mod"),
         }
     )
 
@@ -112,6 +107,11 @@ def _items() -> F.Column:
     return F.array_sort(F.collect_set(item)).alias("_items")
 
 
+def _struct_fields(var: str, trans: str) -> str:
+    """SQL field list rebuilding an item struct with its transition filled in."""
+    return ", ".join(f"{trans} AS _trans" if f == "_trans" else f"{var}.{f} AS {f}" for f in _ITEM_FIELDS)
+
+
 def _raw_items() -> F.Column:
     """Commands of a record before their transitions are known (added later)."""
     item = F.struct(*[c if c != "_trans" else F.lit(0).cast("long").alias("_trans") for c in _ITEM_FIELDS])
@@ -121,11 +121,10 @@ def _raw_items() -> F.Column:
 def _outcomes(chunks: DataFrame) -> DataFrame:
     """Explode replayed chunks (with ``_run``) into one row per command."""
     ex = chunks.select(*KEY, *_INFO, F.col("_run.trace").alias("_trace"), F.posexplode("_items").alias("_pos", "_it"))
-    s0, m0, t_spam, t_mod = (F.col(k) for k in ["_s0", "_m0", "t_spam", "t_mod"])
-    before = tr.state_at(F.col("_trace"), F.col("_pos"))
-    ex = ex.withColumn("_before", before).withColumn("_after", tr.apply(F.col("_it._trans"), F.col("_before")))
-    name_before = tr.state_name_at(F.col("_before"), s0, m0, t_spam, t_mod)
-    name_after = tr.state_name_at(F.col("_after"), s0, m0, t_spam, t_mod)
+    before = tr.state_at("_trace", "_pos")
+    ex = ex.withColumn("_before", before).withColumn("_after", tr.apply("_it._trans", "_before"))
+    name_before = F.expr(tr.state_name_at_sql("_before", "_s0", "_m0", "t_spam", "t_mod"))
+    name_after = F.expr(tr.state_name_at_sql("_after", "_s0", "_m0", "t_spam", "t_mod"))
     exp = F.col("_it._exp")
     code_before = (
         F.when(name_before == "approved", 0).when(name_before == "unapproved", 1).when(name_before == "spam", 2)
@@ -157,37 +156,60 @@ def _outcomes(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _max_nodes_per_key(df: DataFrame) -> int:
-    row = df.groupBy(*KEY).count().agg(F.max("count").alias("m")).first()
-    return int(row["m"] or 0)
+def _div(a, b) -> F.Column:
+    """Exact integral division of 64-bit values."""
+    return F.call_function("div", a, b if isinstance(b, F.Column) else F.lit(b))
+
 
+def _levels_needed(chunk_size: int) -> F.Column:
+    """Parent levels after which a hot record's ranges meet in one root.
 
-def _hot_path(hot_cmds: DataFrame, chunk_size: int):
-    # Level 0: seq ranges of bounded size, each folded into one transition.
-    lvl0 = hot_cmds.withColumn("_node", F.floor(F.col("seq") / F.col("_width"))).groupBy(*KEY, *_INFO, "_node").agg(_items())
-    lvl0 = checkpoint(lvl0.withColumn("_comp", tr.compose_all(F.col("_items"), "_trans")))
-    levels = []
+    Level-0 range ids are ``seq div width``; each level divides ids by
+    ``chunk_size``, so a record spanning ``[lo, hi]`` needs the smallest k
+    with equal ids for ``lo`` and ``hi`` after k divisions.
+    """
+    lo, hi = _div(F.col("_lo"), F.col("_width")), _div(F.col("_hi"), F.col("_width"))
+    needed = F.lit(0)
+    k, reach = 0, 1
+    while reach < 2**63:
+        k += 1
+        needed = F.when(lo != hi, F.lit(k)).otherwise(needed)
+        lo, hi = _div(lo, chunk_size), _div(hi, chunk_size)
+        reach *= chunk_size
+    return needed
+
+
+def _hot_path(hot_cmds: DataFrame, chunk_size: int, levels: int):
+    """Parallel prefix scan over the seq ranges of hot records.
+
+    ``levels`` parent levels are built above the level-0 ranges (each group
+    holds at most ``chunk_size`` children), then start states flow back down.
+    The plan is lazy; the level-0 aggregation is one exchange that Spark
+    reuses for the way up and the way down.
+    """
+    lvl0 = hot_cmds.withColumn("_node", _div(F.col("seq"), F.col("_width"))).groupBy(*KEY, *_INFO, "_node").agg(_items())
+    lvl0 = lvl0.withColumn("_comp", tr.compose_all("_items", "_trans"))
+    parents = []
     cur = lvl0.select(*KEY, "_start", "_node", "_comp")
-    while _max_nodes_per_key(cur) > 1:
+    for _ in range(levels):
         parent = (
-            cur.withColumn("_parent", F.floor(F.col("_node") / chunk_size))
+            cur.withColumn("_parent", _div(F.col("_node"), chunk_size))
             .groupBy(*KEY, "_start", "_parent")
             .agg(F.array_sort(F.collect_list(F.struct("_node", "_comp"))).alias("_kids"))
-            .withColumn("_comp", tr.compose_all(F.col("_kids"), "_comp"))
+            .withColumn("_comp", tr.compose_all("_kids", "_comp"))
         )
-        parent = checkpoint(parent)
-        levels.append(parent)
+        parents.append(parent)
         cur = parent.select(*KEY, "_start", F.col("_parent").alias("_node"), "_comp")
-    final = cur.select(*KEY, tr.apply(F.col("_comp"), F.col("_start")).alias("_final"))
+    final = cur.select(*KEY, tr.apply("_comp", "_start").alias("_final"))
     # Push start states down from the roots to every range.
     starts = cur.select(*KEY, "_node", F.col("_start").alias("_from"))
-    for parent in reversed(levels):
+    for parent in reversed(parents):
         p = parent.join(starts.withColumnRenamed("_node", "_parent"), [*KEY, "_parent"])
-        p = p.withColumn("_run", tr.trace(F.col("_kids"), "_comp", F.col("_from")))
+        p = p.withColumn("_run", tr.trace("_kids", "_comp", "_from"))
         starts = p.select(*KEY, F.col("_run.trace").alias("_trace"), F.posexplode("_kids").alias("_pos", "_kid")).select(
-            *KEY, F.col("_kid._node").alias("_node"), tr.state_at(F.col("_trace"), F.col("_pos")).alias("_from")
+            *KEY, F.col("_kid._node").alias("_node"), tr.state_at("_trace", "_pos").alias("_from")
         )
-    chunks = lvl0.join(starts, [*KEY, "_node"]).withColumn("_run", tr.trace(F.col("_items"), "_trans", F.col("_from")))
+    chunks = lvl0.join(starts, [*KEY, "_node"]).withColumn("_run", tr.trace("_items", "_trans", "_from"))
     return _outcomes(chunks), final
 
 
@@ -208,8 +230,10 @@ def replay_commands(recs: DataFrame, commands: DataFrame, chunk_size: int = DEFA
         F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_lo"), F.max("seq").alias("_hi")
     )
     gap = F.least(F.greatest(F.floor((F.col("_hi") - F.col("_lo") + 1) / F.col("_n")), F.lit(1)), F.lit(MAX_GAP))
-    hot = per_key.where(F.col("_n") > chunk_size).select(*KEY, (gap * chunk_size).cast("long").alias("_width"))
-    n_hot = hot.count()
+    hot = per_key.where(F.col("_n") > chunk_size).withColumn("_width", (gap * chunk_size).cast("long"))
+    hot = hot.withColumn("_levels", _levels_needed(chunk_size)).select(*KEY, "_width", "_levels")
+    stats = hot.agg(F.count(F.lit(1)).alias("n"), F.max("_levels").alias("levels")).first()
+    n_hot, levels = stats["n"], int(stats["levels"] or 0)
 
     cold_cmds = cmds
     if n_hot:
@@ -229,12 +253,10 @@ def replay_commands(recs: DataFrame, commands: DataFrame, chunk_size: int = DEFA
             "_start": F.when(F.col("_rec"), F.lit(tr.ORIGINAL)).otherwise(F.lit(tr.GONE)),
         }
     )
-    def trans(x):
-        return tr.packed_transition(x["_cmd"], x["_exp"], F.col("_s0"), F.col("_m0"), F.col("t_spam"), F.col("t_mod"))
-
+    trans = tr.packed_transition_sql("x._cmd", "x._exp", "_s0", "_m0", "t_spam", "t_mod")
     joined = joined.withColumn(
-        "_items", F.transform("_items", lambda x: x.withField("_trans", trans(x)))
-    ).withColumn("_run", tr.trace(F.col("_items"), "_trans", F.col("_start")))
+        "_items", F.expr(f"transform(_items, x -> struct({_struct_fields('x', trans)}))")
+    ).withColumn("_run", tr.trace("_items", "_trans", "_start"))
     outcomes = _outcomes(joined.where(F.col("_items").isNotNull()))
 
     final_hot = None
@@ -242,7 +264,7 @@ def replay_commands(recs: DataFrame, commands: DataFrame, chunk_size: int = DEFA
         hot_info = info.join(hot_side.select(*KEY), KEY, "left_semi")
         hot_info = F.broadcast(hot_info) if n_hot <= HOT_BROADCAST_MAX else hot_info
         hot_cmds = _with_transitions(cmds.join(hot_side, KEY).join(hot_info, KEY, "left"))
-        hot_outcomes, final_hot = _hot_path(hot_cmds, chunk_size)
+        hot_outcomes, final_hot = _hot_path(hot_cmds.drop("_levels"), chunk_size, levels)
         outcomes = outcomes.unionByName(hot_outcomes)
     table = _final_table(joined, final_hot, [c for c in recs.columns if c != "state"] + ["state"])
     return Replay(outcomes=outcomes, table=table)
