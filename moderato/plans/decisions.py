@@ -89,17 +89,21 @@ def author_notices(changes: DataFrame, recs: DataFrame) -> DataFrame:
     return changes.join(authors, KEY).select("seq", "author_id", "item_type", "id", "new_state")
 
 
-def on_state_change(spark: SparkSession, root: str, action=None) -> DataFrame:
-    """One notice per state change for the record's author.
+def on_state_change(spark: SparkSession, root: str) -> DataFrame:
+    """One notice per state change for the record's author."""
+    recs, rep = plain_replay(spark, root)
+    return author_notices(rep.changes(), recs)
+
+
+def run_on_state_change(spark: SparkSession, root: str, log: str, action) -> int:
+    """Run ``action(df, delivery)`` on every notice not delivered before.
 
-    ``action``, if given, is called with each micro-batch of notices
-    (``foreachBatch`` style: ``action(df, batch_id)``) and runs once per row.
+    ``log`` records delivered notices by ``seq``, so a rerun after a stop
+    hands each notice to the action once. Returns the number delivered now.
     """
-    recs, rep = plain_replay(spark, root)
-    notices = author_notices(rep.changes(), recs)
-    if action is not None:
-        action(notices, 0)
-    return notices
+    from moderato.operators.hooks import deliver
+
+    return deliver(on_state_change(spark, root), ["seq"], log, action)
 
 
 def _mark(spark: SparkSession, root: str, command: str) -> DataFrame:

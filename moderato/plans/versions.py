@@ -200,7 +200,7 @@ def run_apply_revision_edits(spark: SparkSession, root: str, out: str) -> dict[s
     written.
     """
     new = _new_history(spark, root).persist()
-    parts = ed.surviving_parts(read_table(spark, root, "revision_extras"), new)
+    parts = ed.surviving_parts(read_table(spark, root, "revision_extras"), history(spark, root), new)
     snap = _snap(spark, root, new.select(*_ROW))
     paths = {
         "history": write_dataset(new.select(*_ROW), f"{out}/history", ["item_type"]),
@@ -298,3 +298,55 @@ def versioned_state_changes(spark: SparkSession, root: str) -> DataFrame:
         "item_type", "id", "seq", F.col("target_version").alias("version"),
         F.col("state_before").alias("old_state"), F.col("state_after").alias("new_state"),
     )
+
+
+def _write_history_outputs(spark: SparkSession, root: str, out: str, new_history: DataFrame, parts: DataFrame) -> dict[str, str]:
+    snap = _snap(spark, root, new_history)
+    return {
+        "history": write_dataset(new_history, f"{out}/history", ["item_type"]),
+        "parts": write_dataset(parts, f"{out}/parts", ["item_type"]),
+        "live": write_dataset(vs.live_rows(snap).select(*_ROW), f"{out}/live", ["item_type"]),
+        "stage": write_dataset(vs.stage_rows(snap).select(*_ROW), f"{out}/stage", ["item_type"]),
+    }
+
+
+def run_delete_version(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Write the history, part rows, Live and Stage without the deleted versions."""
+    edits = _edits(spark, root)
+    remaining = ed.delete_versions(history(spark, root), edits).select(*_ROW)
+    parts = ed.delete_versions(read_table(spark, root, "revision_extras"), edits)
+    return _write_history_outputs(spark, root, out, remaining, parts)
+
+
+def run_delete_all_versions(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Write the history, part rows, Live and Stage without the deleted records."""
+    edits = _edits(spark, root)
+    remaining = ed.delete_records(history(spark, root), edits).select(*_ROW)
+    parts = ed.delete_records(read_table(spark, root, "revision_extras"), edits)
+    return _write_history_outputs(spark, root, out, remaining, parts)
+
+
+def run_reconcile_stages(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Write the reconciled Live and Stage rows as a new dataset, by stage and type."""
+    return {"published": write_dataset(reconcile_stages(spark, root), f"{out}/published", ["stage", "item_type"])}
+
+
+def run_moderate_versions_batch(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Replay versioned commands; write history, Live, Stage, outcomes and changes.
+
+    The new history keeps every payload column of the surviving versions.
+    """
+    h, rep = _versioned_replay(spark, root)
+    scores = rep.scores.select(*VERSION_KEY, F.col("spam_score").alias("_s"), F.col("moderation_score").alias("_m"))
+    new = history(spark, root).join(scores, VERSION_KEY).withColumns(
+        {"spam_score": F.col("_s"), "moderation_score": F.col("_m")}
+    ).select(*_ROW)
+    snap = _snap(spark, root, new)
+    outcomes = versioned_command_outcomes(spark, root)
+    return {
+        "history": write_dataset(new, f"{out}/history", ["item_type"]),
+        "live": write_dataset(vs.live_rows(snap).select(*_ROW), f"{out}/live", ["item_type"]),
+        "stage": write_dataset(vs.stage_rows(snap).select(*_ROW), f"{out}/stage", ["item_type"]),
+        "command_outcomes": write_dataset(outcomes, f"{out}/command_outcomes"),
+        "state_changes": write_dataset(versioned_state_changes(spark, root), f"{out}/state_changes"),
+    }
