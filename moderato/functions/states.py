@@ -1,9 +1,10 @@
 """Column expressions for moderation states and views.
 
 All predicates spell out their NULL handling: a NULL score never reaches its
-threshold, so ``NOT (s >= t)`` would wrongly drop unscored rows. The view
-predicates test the raw score columns, so with literal thresholds Spark can
-push them into the Parquet scan.
+threshold, so ``NOT (s >= t)`` would wrongly drop unscored rows. NaN counts
+as NULL (Spark orders NaN above every number, so it is tested explicitly).
+The view predicates test the raw score columns, so with literal thresholds
+Spark can push their comparisons into the Parquet scan.
 """
 
 from __future__ import annotations
@@ -34,24 +35,28 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def _nan(x) -> Column:
+    return F.coalesce(F.isnan(_c(x)), F.lit(False))
+
+
 def is_spam(s="spam_score", t_spam="t_spam") -> Column:
-    return F.coalesce(_c(s) >= _c(t_spam), F.lit(False))
+    return F.coalesce((_c(s) >= _c(t_spam)) & ~_nan(s), F.lit(False))
 
 
 def not_spam(s="spam_score", t_spam="t_spam") -> Column:
-    return _c(s).isNull() | (_c(s) < _c(t_spam))
+    return _c(s).isNull() | _nan(s) | (_c(s) < _c(t_spam))
 
 
 def reaches_moderation(m="moderation_score", t_mod="t_mod") -> Column:
-    return F.coalesce(_c(m) >= _c(t_mod), F.lit(False))
+    return F.coalesce((_c(m) >= _c(t_mod)) & ~_nan(m), F.lit(False))
 
 
 def is_approved(s="spam_score", m="moderation_score", t_spam="t_spam", t_mod="t_mod") -> Column:
-    return not_spam(s, t_spam) & (_c(m) >= _c(t_mod))
+    return not_spam(s, t_spam) & (_c(m) >= _c(t_mod)) & ~_nan(m)
 
 
 def is_unapproved(s="spam_score", m="moderation_score", t_spam="t_spam", t_mod="t_mod") -> Column:
-    return not_spam(s, t_spam) & (_c(m).isNull() | (_c(m) < _c(t_mod)))
+    return not_spam(s, t_spam) & (_c(m).isNull() | _nan(m) | (_c(m) < _c(t_mod)))
 
 
 def plain_state(s="spam_score", m="moderation_score", t_spam="t_spam", t_mod="t_mod") -> Column:
@@ -74,7 +79,7 @@ def view_predicate(view: str, s="spam_score", m="moderation_score", t_spam="t_sp
     if view == "unapproved":
         return is_unapproved(s, m, t_spam, t_mod)
     if view == "spam":
-        return _c(s) >= _c(t_spam)
+        return (_c(s) >= _c(t_spam)) & ~_nan(s)
     if view == "any":
         return None
     raise ValueError(f"unknown view {view!r}; expected one of {VIEWS}")

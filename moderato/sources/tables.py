@@ -169,3 +169,17 @@ def records(spark: SparkSession, root: str) -> DataFrame:
 
 def history(spark: SparkSession, root: str) -> DataFrame:
     return version_history(read_table(spark, root, "revisions"))
+
+
+def read_view(spark: SparkSession, path: str, view: str, thresholds: DataFrame | None = None) -> DataFrame:
+    """Read a moderated Parquet table through a view (``approved`` by default).
+
+    Under literal thresholds the view's score predicate reaches the Parquet
+    scan as pushed filters.
+    """
+    from moderato.operators.classify import filter_view
+
+    # Filter on the raw scores first (NaN-safe), so the comparison is pushed
+    # to the scan, then turn NaN into NULL.
+    raw = spark.read.parquet(path)
+    return null_nan(filter_view(raw, view, thresholds), "spam_score", "moderation_score")

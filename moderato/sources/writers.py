@@ -54,3 +54,12 @@ def write_dataset(df: DataFrame, path: str, partition_by: list[str] | None = Non
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def upsert(current: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
+    """``current`` with the rows of ``changed`` replacing those of equal key.
+
+    Write the result to a new location with ``write_dataset``; the rows that
+    did not change are carried over by an anti join on the key.
+    """
+    return current.join(changed.select(*key), key, "left_anti").unionByName(changed, allowMissingColumns=True)

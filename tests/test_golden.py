@@ -277,3 +277,21 @@ def test_filters_reach_the_scan(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(spam_score), GreaterThanOrEqual(spam_score,10.0)]" in plan
     assert "ReadSchema: struct<id:bigint,spam_score:double>" in plan
+
+
+def test_upsert_replaces_rows_by_key(spark):
+    from moderato.sources.writers import upsert
+
+    cur = spark.createDataFrame([("PageComment", 1, 0.0), ("PageComment", 2, 0.0)], "item_type string, id bigint, spam_score double")
+    new = spark.createDataFrame([("PageComment", 2, 10.0), ("PageComment", 3, 1.0)], "item_type string, id bigint, spam_score double")
+    got = sorted(tuple(r) for r in upsert(cur, new, ["item_type", "id"]).collect())
+    assert got == [("PageComment", 1, 0.0), ("PageComment", 2, 10.0), ("PageComment", 3, 1.0)]
+
+
+def test_read_view_pushes_the_view_into_the_scan(spark, sf001):
+    import os
+
+    from moderato.sources.tables import read_view
+
+    df = read_view(spark, os.path.join(sf001, "submissions.parquet"), "spam").select("id")
+    assert "GreaterThanOrEqual(spam_score,10.0)" in df._jdf.queryExecution().executedPlan().toString()
