@@ -17,8 +17,8 @@ started again from that checkpoint without losing or repeating output.
   to arrive in ``seq`` order across batches, which holds for a log delivered
   in order.
 * ``reconcile_stages``: keep the full version history, Live and Stage
-  current as edits arrive; each batch reads the previous batch's history
-  and writes its own, so a retried batch recomputes the same numbers.
+  current as edits arrive, writing per batch only the records it edited
+  (see ``moderato.streaming.history``).
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from moderato.operators import classify as cl
 from moderato.operators import edits as ed
 from moderato.operators import versions as vs
 from moderato.sources.tables import KEY, SCHEMAS, VERSIONED_TYPES, null_nan
-from moderato.streaming import batches
+from moderato.streaming import batches, history
 
 OUTCOME_SCHEMA = T.StructType(
     [
@@ -237,9 +237,6 @@ def _first_per_batch(found):
 
 # -- history reconciliation ---------------------------------------------------
 
-_HISTORY = ed.HISTORY_COLUMNS
-_PUBLISHED = ["item_type", "id", "version", "spam_score", "moderation_score"]
-
 
 def reconcile_stages(
     spark: SparkSession,
@@ -249,34 +246,19 @@ def reconcile_stages(
     out: str,
     checkpoint: str,
     available_now: bool = True,
+    compact_every: int = history.COMPACT_EVERY,
 ):
-    """Start the reconciling stream.
+    """Start the reconciling stream (layout in ``moderato.streaming.history``).
 
-    Batch ``n`` reads the history written by the newest earlier batch (or
-    ``initial_history``), applies its edits in ``seq`` order per record and
-    writes ``out/history``, ``out/published`` (Live and Stage rows) and
-    ``out/quarantine`` (edits with an unknown op) under ``batch=n``.
+    Each micro-batch applies its edits in ``seq`` order per record to the
+    current history of the records it names, and writes their new history,
+    Live and Stage rows as a layer; ``history.current(spark, out,
+    "published")`` reads the up-to-date Live and Stage tables.
     """
+    history.start(spark, out, initial_history, thresholds)
     edits = read_stream(spark, source, "revision_edits")
-    empty_marks = spark.createDataFrame([], "item_type string, id bigint, last_seq bigint")
 
     def publish(batch: DataFrame, batch_id: int):
-        prev = batches.latest_batch(spark, f"{out}/history", before=batch_id)
-        hist = spark.read.parquet(prev) if prev else initial_history.select(*_HISTORY)
-        prev_marks = batches.latest_batch(spark, f"{out}/applied", before=batch_id)
-        marks = spark.read.parquet(prev_marks) if prev_marks else empty_marks
-        # An edit at or below its record's last applied seq was delivered before.
-        fresh = batch.join(marks, KEY, "left").where(
-            F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
-        ).drop("last_seq")
-        new = ed.apply_edits(hist, fresh).select(*_HISTORY)
-        folder = batches.write_batch_once(new, f"{out}/history", batch_id)
-        seen = fresh.groupBy(*KEY).agg(F.max("seq").alias("last_seq"))
-        new_marks = marks.join(seen, KEY, "left_anti").unionByName(seen)
-        batches.write_batch_once(new_marks, f"{out}/applied", batch_id)
-        written = spark.read.parquet(folder)
-        snap = vs.snapshots(vs.classify_versions(written, thresholds))
-        batches.write_batch_once(vs.published(snap, _PUBLISHED), f"{out}/published", batch_id)
-        batches.write_batch_once(ed.invalid_edits(fresh), f"{out}/quarantine", batch_id)
+        history.apply_batch(spark, out, batch, batch_id, thresholds, compact_every)
 
     return _writer(edits, checkpoint, available_now).foreachBatch(publish).start()

@@ -2,12 +2,15 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from moderato.operators import classify as cl
 from moderato.plans import decisions, versions
 from moderato.sources.tables import history, read_table, records
+from moderato.streaming import history as history_state
 from moderato.streaming import jobs
 
 
@@ -38,12 +41,17 @@ def test_state_change_stream_equals_batch(spark, odd, scratch):
     _same(spark.read.parquet(out), decisions.state_changes(spark, odd))
 
 
-def test_reconcile_stream_equals_batch(spark, odd, scratch):
+@pytest.mark.parametrize("compact_every", [8, 2])
+def test_reconcile_stream_equals_batch(spark, odd, scratch, compact_every):
     src, out, ck = (os.path.join(scratch, d) for d in ["src", "out", "ck"])
     pieces = _pieces(read_table(spark, odd, "revision_edits"), ["seq"])
     thresholds = read_table(spark, odd, "thresholds")
-    _run(pieces, src, lambda: jobs.reconcile_stages(spark, src, history(spark, odd), thresholds, out, ck))
-    _same(jobs.read_latest(spark, os.path.join(out, "published")), versions.reconcile_stages(spark, odd))
+    _run(
+        pieces, src,
+        lambda: jobs.reconcile_stages(spark, src, history(spark, odd), thresholds, out, ck, compact_every=compact_every),
+    )
+    _same(history_state.current(spark, out, "published"), versions.reconcile_stages(spark, odd))
+    _same(history_state.current(spark, out, "history"), versions.apply_revision_edits(spark, odd))
 
 
 def test_queue_count_stream_equals_batch(spark, odd, scratch):
