@@ -30,6 +30,9 @@ from moderato.sources.tables import KEY
 DEFAULT_CHUNK = 1024
 # Keys of hot records are broadcast while there are at most this many.
 HOT_BROADCAST_MAX = 1_000_000
+# Up to this many hot records, their keys and key info are fetched once and
+# used as a local relation.
+LOCAL_HOT_MAX = 10_000
 # Cap on the seq width of a chunk, in multiples of chunk_size; seq is unique
 # per command, so a chunk never holds more than MAX_GAP * chunk_size commands.
 MAX_GAP = 64
@@ -44,12 +47,14 @@ class Replay:
     """Result of a replay.
 
     ``outcomes``: one row per distinct command with ``outcome``,
-    ``state_before`` and ``state_after``. ``table``: the records with their
+    ``state_before``, ``state_after`` and ``state_index`` (the record's state
+    index after the command). ``table``: the records with their
     final scores and states, payload columns kept, deleted records removed.
     """
 
     outcomes: DataFrame
     table: DataFrame
+    final_states: DataFrame  # item_type, id, state_index: for every record a command named
 
     def changes(self) -> DataFrame:
         """Applied commands that moved a record to another plain state."""
@@ -153,6 +158,7 @@ def _outcomes(chunks: DataFrame) -> DataFrame:
         outcome.alias("outcome"),
         state_before.alias("state_before"),
         state_after.alias("state_after"),
+        F.col("_after").alias("state_index"),
     )
 
 
@@ -213,18 +219,29 @@ def _hot_path(hot_cmds: DataFrame, chunk_size: int, levels: int):
     return _outcomes(chunks), final
 
 
-def replay_commands(recs: DataFrame, commands: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> Replay:
+def replay_commands(
+    recs: DataFrame,
+    commands: DataFrame,
+    chunk_size: int = DEFAULT_CHUNK,
+    start_states: DataFrame | None = None,
+) -> Replay:
     """Replay ``commands`` on ``recs``.
 
     ``recs``: one row per (item_type, id) with ``spam_score``,
     ``moderation_score`` (NaN already NULL), ``t_spam`` and ``t_mod``.
     ``commands``: command log rows (``COMMAND_COLUMNS``); delivered copies
-    are dropped.
+    are dropped. ``start_states``: optional ``item_type, id, state_index``
+    left by an earlier replay (for a log applied in parts); records without
+    one start from their stored scores.
     """
     cmds = commands.select(*COMMAND_COLUMNS).withColumns(
         {"_cmd": tr.command_code(), "_exp": tr.expected_code()}
     )
     info = _key_info(recs)
+    if start_states is not None:
+        info = info.join(start_states.select(*KEY, "state_index"), KEY, "left").withColumn(
+            "_start", F.coalesce(F.col("state_index"), F.col("_start"))
+        ).drop("state_index")
 
     per_key = cmds.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_lo"), F.max("seq").alias("_hi")
@@ -232,12 +249,25 @@ def replay_commands(recs: DataFrame, commands: DataFrame, chunk_size: int = DEFA
     gap = F.least(F.greatest(F.floor((F.col("_hi") - F.col("_lo") + 1) / F.col("_n")), F.lit(1)), F.lit(MAX_GAP))
     hot = per_key.where(F.col("_n") > chunk_size).withColumn("_width", (gap * chunk_size).cast("long"))
     hot = hot.withColumn("_levels", _levels_needed(chunk_size)).select(*KEY, "_width", "_levels")
-    stats = hot.agg(F.count(F.lit(1)).alias("n"), F.max("_levels").alias("levels")).first()
-    n_hot, levels = stats["n"], int(stats["levels"] or 0)
+    # Hot records and their key info, fetched once: they are few (checked),
+    # and a small local relation is not recomputed by every use in the plan.
+    hot_info_all = hot.join(info, KEY, "left")
+    rows = hot_info_all.limit(LOCAL_HOT_MAX + 1).collect()
+    if len(rows) <= LOCAL_HOT_MAX:
+        n_hot = len(rows)
+        levels = max([r["_levels"] for r in rows], default=0)
+        hot_info_all = hot_info_all.sparkSession.createDataFrame(rows, hot_info_all.schema)
+        hot_side = F.broadcast(hot_info_all.select(*KEY, "_width", "_levels"))
+        hot_info = F.broadcast(hot_info_all.select(*KEY, *_INFO))
+    else:
+        stats = hot.agg(F.count(F.lit(1)).alias("n"), F.max("_levels").alias("levels")).first()
+        n_hot, levels = stats["n"], int(stats["levels"] or 0)
+        hot_side = F.broadcast(hot) if n_hot <= HOT_BROADCAST_MAX else hot
+        hot_info = info.join(hot.select(*KEY), KEY, "left_semi")
+        hot_info = F.broadcast(hot_info) if n_hot <= HOT_BROADCAST_MAX else hot_info
 
     cold_cmds = cmds
     if n_hot:
-        hot_side = F.broadcast(hot) if n_hot <= HOT_BROADCAST_MAX else hot
         cold_cmds = cmds.join(hot_side.select(*KEY), KEY, "left_anti")
 
     # Cold records: commands grouped per record, then one full outer join with
@@ -245,12 +275,16 @@ def replay_commands(recs: DataFrame, commands: DataFrame, chunk_size: int = DEFA
     # transitions are derived inside the arrays from the record's own scores.
     groups = cold_cmds.groupBy(*KEY).agg(_raw_items())
     joined = recs.withColumn("_rec", F.lit(True)).join(groups, KEY, "full")
+    start = F.when(F.col("_rec"), F.lit(tr.ORIGINAL)).otherwise(F.lit(tr.GONE))
+    if start_states is not None:
+        joined = joined.join(start_states.select(*KEY, "state_index"), KEY, "left")
+        start = F.when(F.col("_rec"), F.coalesce(F.col("state_index"), start)).otherwise(start)
     joined = joined.withColumns(
         {
             "_rec": F.coalesce(F.col("_rec"), F.lit(False)),
             "_s0": F.col("spam_score"),
             "_m0": F.col("moderation_score"),
-            "_start": F.when(F.col("_rec"), F.lit(tr.ORIGINAL)).otherwise(F.lit(tr.GONE)),
+            "_start": start,
         }
     )
     trans = tr.packed_transition_sql("x._cmd", "x._exp", "_s0", "_m0", "t_spam", "t_mod")
@@ -261,10 +295,11 @@ def replay_commands(recs: DataFrame, commands: DataFrame, chunk_size: int = DEFA
 
     final_hot = None
     if n_hot:
-        hot_info = info.join(hot_side.select(*KEY), KEY, "left_semi")
-        hot_info = F.broadcast(hot_info) if n_hot <= HOT_BROADCAST_MAX else hot_info
         hot_cmds = _with_transitions(cmds.join(hot_side, KEY).join(hot_info, KEY, "left"))
         hot_outcomes, final_hot = _hot_path(hot_cmds.drop("_levels"), chunk_size, levels)
         outcomes = outcomes.unionByName(hot_outcomes)
     table = _final_table(joined, final_hot, [c for c in recs.columns if c != "state"] + ["state"])
-    return Replay(outcomes=outcomes, table=table)
+    finals = joined.where(F.col("_items").isNotNull()).select(*KEY, F.col("_run.cur").alias("state_index"))
+    if final_hot is not None:
+        finals = finals.unionByName(final_hot.select(*KEY, F.col("_final").alias("state_index")))
+    return Replay(outcomes=outcomes, table=table, final_states=finals)

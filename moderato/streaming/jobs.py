@@ -8,14 +8,14 @@ started again from that checkpoint without losing or repeating output.
   a folder per state; copies are dropped across batches by streaming
   de-duplication on the record key.
 * ``queue_counts``: live counts of every review queue.
-* ``state_changes`` / ``command_outcomes``: replay the command stream. Each
-  record's current scores index, and the last ``seq`` applied, are kept in
-  ``applyInPandasWithState`` state without expiry; starting scores come from
-  a stream-static join with the record table. Commands of a record are
-  applied in ``seq`` order within a batch; a row whose ``seq`` was already
-  applied (a redelivery) is ignored. Exactness needs each record's commands
-  to arrive in ``seq`` order across batches, which holds for a log delivered
-  in order.
+* ``state_changes`` / ``command_outcomes``: replay the command stream with
+  the batch replay operator, one micro-batch at a time. Each record's state
+  index and last applied ``seq`` are kept without expiry in a keyed state
+  table (``moderato.streaming.keyed``); starting scores come from the
+  static record table. Commands of a record are applied in ``seq`` order
+  within a batch; a row whose ``seq`` was already applied (a redelivery) is
+  ignored. Exactness needs each record's commands to arrive in ``seq`` order
+  across batches, which holds for a log delivered in order.
 * ``reconcile_stages``: keep the full version history, Live and Stage
   current as edits arrive, writing per batch only the records it edited
   (see ``moderato.streaming.history``).
@@ -25,30 +25,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from moderato.operators import classify as cl
 from moderato.operators import edits as ed
 from moderato.operators import versions as vs
 from moderato.sources.tables import KEY, SCHEMAS, VERSIONED_TYPES, null_nan
-from moderato.streaming import batches, history
-
-OUTCOME_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("item_type", T.StringType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("command", T.StringType()),
-        T.StructField("expected_state", T.StringType()),
-        T.StructField("moderator_id", T.LongType()),
-        T.StructField("outcome", T.StringType()),
-        T.StructField("state_before", T.StringType()),
-        T.StructField("state_after", T.StringType()),
-    ]
-)
-REPLAY_STATE = T.StructType([T.StructField("idx", T.IntegerType()), T.StructField("last_seq", T.LongType())])
-
+from moderato.operators.replay import replay_commands
+from moderato.streaming import batches, history, keyed
 
 def read_stream(spark: SparkSession, source: str, table: str, max_files: int = 1) -> DataFrame:
     """A file stream of one table's Parquet files, with its declared schema."""
@@ -102,122 +85,75 @@ def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
 
 # -- command replay ---------------------------------------------------------
 
+_STATE_SCHEMA = "item_type string, id bigint, state_index int, last_seq bigint"
 
-def _replay_state_function():
-    """The per-record state function; self-contained so workers need no imports."""
-    commands = {"approve": 1, "unapprove": 2, "isspam": 3, "isham": 4, "delete": 5}
-    expected = {"approved": 0, "approved_if_latest": 0, "unapproved": 1, "spam": 2, "any": 3}
-    names = ["approved", "unapproved", "spam"]
-    gone = 9
-
-    def missing(x):
-        return x is None or (isinstance(x, float) and x != x)
-
-    def plain(s, m, t_spam, t_mod):
-        if not missing(s) and s >= t_spam:
-            return 2
-        if not missing(m) and m >= t_mod:
-            return 0
-        return 1
-
-    def fn(key, pdfs, state):
-        import pandas as pd
-
-        frames = [p for p in pdfs if not p.empty]
-        if not frames:
-            return
-        rows = pd.concat(frames).drop_duplicates("seq").sort_values("seq")
-        if state.exists:
-            idx, last = state.get
-        else:
-            idx, last = None, None
-        out = []
-        for r in rows.itertuples(index=False):
-            if idx is None:
-                idx = 0 if (not missing(r.rec_exists) and bool(r.rec_exists)) else gone
-            if last is not None and r.seq <= last:
-                continue
-            last = int(r.seq)
-            cmd = commands.get(r.command) if isinstance(r.command, str) else None
-            exp = expected.get(r.expected_state) if isinstance(r.expected_state, str) else None
-            before = after = None
-            if cmd is None or exp is None:
-                outcome = "invalid_command"
-            elif idx == gone:
-                outcome = "not_found"
-            else:
-                s_vals = [r.s0, 0.0, r.t_spam]
-                m_vals = [r.m0, 0.0, r.t_mod]
-                p = plain(s_vals[idx // 3], m_vals[idx % 3], r.t_spam, r.t_mod)
-                before = names[p]
-                if exp != 3 and exp != p:
-                    outcome, after = "not_found", before
-                else:
-                    outcome = "applied"
-                    si, mi = divmod(idx, 3)
-                    idx = {1: 5, 2: 3 * si + 1, 3: 7, 4: 3 + mi, 5: gone}[cmd]
-                    after = "deleted" if cmd == 5 else names[plain(s_vals[idx // 3], m_vals[idx % 3], r.t_spam, r.t_mod)]
-            moderator = None if missing(r.moderator_id) else int(r.moderator_id)
-            out.append((int(r.seq), r.item_type, int(r.id), r.command, r.expected_state, moderator, outcome, before, after))
-        state.update((int(idx), last))
-        if out:
-            df = pd.DataFrame(out, columns=[f.name for f in OUTCOME_SCHEMA.fields])
-            df["moderator_id"] = df["moderator_id"].astype("Int64")
-            yield df
-
-    return fn
-
-
-def replayed_stream(stream: DataFrame, records: DataFrame) -> DataFrame:
-    """Outcomes of a plain-record command stream; ``records`` carries policy columns."""
-    cmds = stream.where(~F.col("item_type").isin(*VERSIONED_TYPES)).select(
-        "seq", *KEY, "command", "expected_state", "moderator_id"
-    )
-    info = records.select(
-        *KEY,
-        F.col("spam_score").alias("s0"),
-        F.col("moderation_score").alias("m0"),
-        "t_spam",
-        "t_mod",
-        F.lit(True).alias("rec_exists"),
-    )
-    joined = cmds.join(info, KEY, "left")
-    return joined.groupBy(*KEY).applyInPandasWithState(
-        _replay_state_function(), OUTCOME_SCHEMA, REPLAY_STATE, "append", GroupStateTimeout.NoTimeout
+
+def replay_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int, records: DataFrame,
+                 compact_every: int = keyed.COMPACT_EVERY) -> None:
+    """Replay one micro-batch of commands from the state the earlier ones left.
+
+    Writes ``out/outcomes``, ``out/changes`` and ``out/quarantine`` for the
+    batch, and the new state of the records it touched to ``out/state``.
+    """
+    step = batch_id + 1
+    empty = spark.createDataFrame([], _STATE_SCHEMA)
+    state = keyed.current(spark, f"{out}/state", KEY, empty, before=step)
+    cmds = batch.where(~F.col("item_type").isin(*VERSIONED_TYPES))
+    # A command at or below its record's last applied seq was delivered before.
+    fresh = cmds.join(state.select(*KEY, "last_seq"), KEY, "left").where(
+        F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
+    ).drop("last_seq")
+    fresh = fresh.persist()
+    rep = replay_commands(records, fresh, start_states=state.select(*KEY, "state_index"))
+    folder = batches.write_batch_once(rep.outcomes, f"{out}/outcomes", step)
+    fresh.unpersist()
+    # Everything else of the batch is derived from its written outcomes.
+    outcomes = spark.read.parquet(folder)
+    batches.write_batch_once(changes_of(outcomes), f"{out}/changes", step)
+    batches.write_batch_once(outcomes.where(F.col("outcome") == "invalid_command"), f"{out}/quarantine", step)
+    new_state = outcomes.groupBy(*KEY).agg(
+        F.max_by("state_index", "seq").alias("state_index"), F.max("seq").alias("last_seq")
     )
+    keyed.write_step(new_state, f"{out}/state", KEY, empty, step, compact_every)
 
 
-def changes_of(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where(
-        (F.col("outcome") == "applied")
-        & (F.col("state_after") != "deleted")
-        & (F.col("state_before") != F.col("state_after"))
-    ).select("item_type", "id", "seq", F.col("state_before").alias("old_state"), F.col("state_after").alias("new_state"))
+def replay_commands_stream(spark: SparkSession, source: str, records: DataFrame, out: str, checkpoint: str,
+                           available_now: bool = True, compact_every: int = keyed.COMPACT_EVERY):
+    """Start the command-replay stream over the command log files in ``source``.
+
+    ``records`` carries the policy columns (``t_mod``, ``t_spam``). Each
+    record's state index and last applied ``seq`` persist in ``out/state``
+    without expiry; the replay of a batch is the batch replay operator, so
+    busy records are split exactly as in batch.
+    """
+    stream = read_stream(spark, source, "decisions")
+    # The record table is static for the life of the stream and read by every
+    # micro-batch, so it is kept cached rather than re-read and re-deduplicated.
+    static = records.persist()
+
+    def publish(batch: DataFrame, batch_id: int):
+        replay_batch(spark, out, batch, batch_id, static, compact_every)
+
+    return _writer(stream, checkpoint, available_now).foreachBatch(publish).start()
 
 
 def state_changes(spark: SparkSession, source: str, records: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Start the state-change stream; changes are appended to ``out`` exactly once."""
-    changes = changes_of(replayed_stream(read_stream(spark, source, "decisions"), records))
-    return (
-        _writer(changes, checkpoint, available_now)
-        .format("parquet")
-        .option("path", out)
-        .outputMode("append")
-        .start()
-    )
+    """Start the replay stream; state changes accumulate in ``out/changes``."""
+    return replay_commands_stream(spark, source, records, out, checkpoint, available_now)
 
 
 def command_outcomes(spark: SparkSession, source: str, records: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Start the outcome stream: ``out/outcomes`` and invalid commands in ``out/quarantine``."""
-    outcomes = replayed_stream(read_stream(spark, source, "decisions"), records)
+    """Start the replay stream; outcomes in ``out/outcomes``, invalid ones also in ``out/quarantine``."""
+    return replay_commands_stream(spark, source, records, out, checkpoint, available_now)
 
-    def publish(batch: DataFrame, batch_id: int):
-        batch.persist()
-        batches.write_batch_once(batch, f"{out}/outcomes", batch_id)
-        batches.write_batch_once(batch.where(F.col("outcome") == "invalid_command"), f"{out}/quarantine", batch_id)
-        batch.unpersist()
 
-    return _writer(outcomes, checkpoint, available_now).outputMode("append").foreachBatch(publish).start()
+def changes_of(outcomes: DataFrame) -> DataFrame:
+    """Applied commands that moved a record to another plain state."""
+    return outcomes.where(
+        (F.col("outcome") == "applied")
+        & (F.col("state_after") != "deleted")
+        & (F.col("state_before") != F.col("state_after"))
+    ).select("item_type", "id", "seq", F.col("state_before").alias("old_state"), F.col("state_after").alias("new_state"))
 
 
 def read_all_batches(spark: SparkSession, base: str) -> DataFrame | None:

@@ -38,7 +38,9 @@ def test_state_change_stream_equals_batch(spark, odd, scratch):
     recs = cl.classify(records(spark, odd), read_table(spark, odd, "thresholds"))
     pieces = _pieces(read_table(spark, odd, "decisions"), ["seq"])
     _run(pieces, src, lambda: jobs.state_changes(spark, src, recs, out, ck))
-    _same(spark.read.parquet(out), decisions.state_changes(spark, odd))
+    _same(jobs.read_all_batches(spark, os.path.join(out, "changes")), decisions.state_changes(spark, odd))
+    outcomes = jobs.read_all_batches(spark, os.path.join(out, "outcomes")).drop("moderator_id", "issued_at", "state_index")
+    _same(outcomes, decisions.command_outcomes(spark, odd))
 
 
 @pytest.mark.parametrize("compact_every", [8, 2])
