@@ -2,8 +2,9 @@
 
 Moderators' ``isspam`` and ``isham`` commands are labels: the latest such
 command on a record (by ``seq``) says whether its content is spam. A
-logistic regression over hashed word and character features of the title
-and body, trained with Spark ML, then scores every record. The predicted
+logistic regression over hashed word and word-pair features of the title
+and body, plus link count and length, trained with Spark ML, then scores
+every record. The predicted
 score is scaled so that a record reaches its type's spam threshold exactly
 when the model gives it a spam probability of at least one half.
 """
@@ -43,7 +44,12 @@ def _text(df: DataFrame) -> DataFrame:
     )
 
 
-def pipeline(reg: float = 0.01, max_iter: int = 50) -> Pipeline:
+# Strong enough that labels carrying little signal give a model near the
+# label prior rather than one fitted to noise.
+REG_PARAM = 0.3
+
+
+def pipeline(reg: float = REG_PARAM, max_iter: int = 50) -> Pipeline:
     """Tokens and word pairs, hashed into one TF-IDF space, plus link and length signals."""
     words = RegexTokenizer(inputCol="_text", outputCol="_words", pattern="\\W+", toLowercase=True)
     bigrams = NGram(n=2, inputCol="_words", outputCol="_bigrams")
@@ -57,8 +63,7 @@ def pipeline(reg: float = 0.01, max_iter: int = 50) -> Pipeline:
 
 def fit(recs: DataFrame, commands: DataFrame) -> PipelineModel:
     """Train on the records that carry a label."""
-    train = _text(recs.join(labels(commands), KEY))
-    return pipeline().fit(train)
+    return pipeline().fit(_text(recs.join(labels(commands), KEY)))
 
 
 def score(model: PipelineModel, recs: DataFrame) -> DataFrame:
