@@ -102,3 +102,28 @@ def queue_refill(spark: SparkSession, root: str) -> DataFrame:
     before = q.page(cl.classify(records(spark, root), thresholds), st.UNAPPROVED, 0)
     after = q.page(cl.classify(moderated_table(spark, root), thresholds), st.UNAPPROVED, 0)
     return q.refill(before, after).select("item_type", "id", "position", "created")
+
+
+def queue_backlog_after_log(spark: SparkSession, root: str) -> DataFrame:
+    """Per queue: records before and after the whole command log, and the change.
+
+    Shows how far the log drains (or fills) each review queue; records the
+    log deletes leave their queue.
+    """
+    from moderato.plans.decisions import moderated_table
+
+    thresholds = read_table(spark, root, "thresholds")
+    before = cl.classify(records(spark, root), thresholds).groupBy("item_type", "state").agg(
+        F.count(F.lit(1)).alias("records_before")
+    )
+    after = cl.classify(moderated_table(spark, root), thresholds).groupBy("item_type", "state").agg(
+        F.count(F.lit(1)).alias("records_after")
+    )
+    out = before.join(after, ["item_type", "state"], "full").fillna(0, ["records_before", "records_after"])
+    return out.select(
+        "item_type",
+        "state",
+        F.col("records_before").cast("long").alias("records_before"),
+        F.col("records_after").cast("long").alias("records_after"),
+        (F.col("records_after") - F.col("records_before")).cast("long").alias("change"),
+    )
