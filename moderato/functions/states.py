@@ -47,10 +47,6 @@ def not_spam(s="spam_score", t_spam="t_spam") -> Column:
     return _c(s).isNull() | _nan(s) | (_c(s) < _c(t_spam))
 
 
-def reaches_moderation(m="moderation_score", t_mod="t_mod") -> Column:
-    return F.coalesce((_c(m) >= _c(t_mod)) & ~_nan(m), F.lit(False))
-
-
 def is_approved(s="spam_score", m="moderation_score", t_spam="t_spam", t_mod="t_mod") -> Column:
     return not_spam(s, t_spam) & (_c(m) >= _c(t_mod)) & ~_nan(m)
 
