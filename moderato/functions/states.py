@@ -87,3 +87,11 @@ def offered_actions(state="state") -> Column:
         arr = F.array(*[F.lit(a) for a in actions])
         expr = F.when(_c(state) == st, arr) if expr is None else expr.when(_c(state) == st, arr)
     return expr
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / _MICROS_PER_DAY).cast("int"))

@@ -178,7 +178,7 @@ def moderator_activity(spark: SparkSession, root: str) -> DataFrame:
 def daily_command_volume(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day of issue: plain-record commands by outcome and changes."""
     o = plain_replay(spark, root)[1].outcomes
-    return o.groupBy(F.to_date("issued_at").alias("day")).agg(*_outcome_counts())
+    return o.groupBy(st.utc_day("issued_at").alias("day")).agg(*_outcome_counts())
 
 
 def spam_score_model(spark: SparkSession, root: str) -> DataFrame:

@@ -12,8 +12,9 @@ from moderato.plans.states import _classified
 from moderato.sources.tables import records, read_table
 from moderato.sources.writers import write_dataset
 
-# Instant from which pending waits are measured.
-WAIT_REFERENCE = "2026-01-01 00:00:00"
+# Instant from which pending waits are measured: 2026-01-01T00:00:00Z, in
+# microseconds since the epoch (independent of the session time zone).
+WAIT_REFERENCE_MICROS = 1_767_225_600_000_000
 
 # The phrase the review-queue search looks for.
 SEARCH_PHRASE = "click here"
@@ -78,7 +79,7 @@ def _pending(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _wait_micros(col: str):
-    return (F.unix_micros(F.to_timestamp(F.lit(WAIT_REFERENCE))) - F.unix_micros(F.col(col))).cast("long")
+    return (F.lit(WAIT_REFERENCE_MICROS) - F.unix_micros(F.col(col))).cast("long")
 
 
 def pending_age_by_queue(spark: SparkSession, root: str) -> DataFrame:

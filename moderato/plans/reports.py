@@ -36,7 +36,7 @@ def author_state_counts(spark: SparkSession, root: str) -> DataFrame:
 def daily_intake_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Plain records by UTC creation day, type and current state."""
     c = _classified(spark, root)
-    return c.groupBy(F.to_date("created").alias("day"), "item_type", "state").agg(
+    return c.groupBy(st.utc_day("created").alias("day"), "item_type", "state").agg(
         F.count(F.lit(1)).alias("records")
     )
 

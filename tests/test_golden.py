@@ -295,3 +295,22 @@ def test_read_view_pushes_the_view_into_the_scan(spark, sf001):
 
     df = read_view(spark, os.path.join(sf001, "submissions.parquet"), "spam").select("id")
     assert "GreaterThanOrEqual(spam_score,10.0)" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_days_and_waits_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from moderato.plans import decisions, queues, reports
+
+    def snapshot():
+        return (
+            sorted(tuple(r) for r in reports.daily_intake_by_state(spark, sf001).collect()),
+            sorted(tuple(r) for r in queues.pending_age_by_queue(spark, sf001).select("item_type", "oldest_wait_seconds").collect()),
+            sorted(tuple(r) for r in decisions.daily_command_volume(spark, sf001).collect()),
+        )
+
+    utc = snapshot()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
