@@ -314,3 +314,12 @@ def test_days_and_waits_do_not_depend_on_the_session_time_zone(spark, sf001):
         assert snapshot() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_recommended_conf_sizes_partitions():
+    from moderato.session import recommended_conf
+
+    conf = recommended_conf(100 * 1024**4, "hdfs:///shared/ck")
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert recommended_conf(1, "/x")["spark.sql.shuffle.partitions"] == "200"
