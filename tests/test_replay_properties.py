@@ -23,7 +23,7 @@ def state(s, m):
 
 
 def fold(records, log):
-    """Sequential reference: apply each command in seq order per record."""
+    """The expected answer: apply each command in seq order per record."""
     cur = {k: list(v) for k, v in records.items()}
     outcomes = {}
     for seq, key, exp, cmd in sorted(log):
