@@ -155,12 +155,20 @@ def replay_versioned(classified_history: DataFrame, commands: DataFrame) -> Vers
         ).alias("_vers")
     )
     j = log.join(vers, KEY, "left")
+    # With k commands a record loses or changes at most k versions, so only
+    # its top k+1 versions and top k+1 approved versions can ever be Stage or
+    # Live; the fold runs over those alone and the rest pass through.
+    k1 = F.size("_log") + 1
+    desc = F.reverse(F.coalesce(F.col("_vers"), F.array().cast(T.ArrayType(_V))))
+    approved = F.filter(desc, lambda v: (v["s"].isNull() | (v["s"] < F.col("t_spam"))) & (v["m"] >= F.col("t_mod")))
+    tracked = F.array_sort(F.array_union(F.slice(desc, 1, k1), F.slice(approved, 1, k1)))
+    j = j.withColumn("_vers", tracked)
     t_spam, t_mod = F.col("t_spam"), F.col("t_mod")
     zero = F.struct(
-        F.coalesce(F.col("_vers"), F.array().cast(T.ArrayType(_V))).alias("vers"),
+        F.col("_vers").alias("vers"),
         F.array().cast(T.ArrayType(_OUT)).alias("outs"),
     )
-    folded = j.select(*KEY, "t_spam", "t_mod", F.aggregate("_log", zero, _step(t_spam, t_mod)).alias("_r"))
+    folded = j.select(*KEY, "t_spam", "t_mod", "_vers", F.aggregate("_log", zero, _step(t_spam, t_mod)).alias("_r"))
     outs = folded.select(*KEY, F.explode("_r.outs").alias("_o")).select(*KEY, "_o.*")
     outcomes = outs.join(cmds.dropDuplicates(["seq"]).select("seq", "command", "expected_state"), "seq")
     replayed = folded.select(*KEY, F.explode("_r.vers").alias("_v")).select(
@@ -169,5 +177,8 @@ def replay_versioned(classified_history: DataFrame, commands: DataFrame) -> Vers
         F.col("_v.s").alias("spam_score"),
         F.col("_v.m").alias("moderation_score"),
     )
-    untouched = classified_history.join(touched, KEY, "left_anti").select(*VERSION_KEY, "spam_score", "moderation_score")
+    tracked_keys = folded.select(*KEY, F.explode("_vers").alias("_v")).select(*KEY, F.col("_v.version").alias("version"))
+    untouched = classified_history.join(tracked_keys, VERSION_KEY, "left_anti").select(
+        *VERSION_KEY, "spam_score", "moderation_score"
+    )
     return VersionedReplay(outcomes=outcomes, scores=untouched.unionByName(replayed))
