@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moderato.llm import chat, credentials, decontamination, language, pages, quality_rules, quality_trees
+from moderato.llm import chat, credentials, decontamination, language, near_duplicates, pages, quality_rules, quality_trees, tokens
 from moderato.llm.common import read
 
 
@@ -76,3 +76,20 @@ def credential_scan(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(written(base), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_duplicates.near_duplicates(read(spark, root, "documents"))
+
+
+def token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of what they decode to."""
+    definition = tokens.load()
+    decoded = tokens.decode(tokens.encode(read(spark, root, "documents"), definition), definition)
+    return decoded.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
