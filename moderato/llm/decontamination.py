@@ -18,14 +18,20 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moderato.llm.common import ascii_lower, same_row, words_of
+from moderato.llm.common import ascii_lower, same_row
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between words: ASCII characters that are neither letters nor digits.
+BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+
+def cut(text: Column) -> Column:
+    """Runs of digits, letters and non-ASCII characters; none for a null text."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), BETWEEN, -1), "")
 
 
 def words(text: Column) -> Column:
-    """Runs of digits, letters and non-ASCII characters, A-Z in lower case."""
-    return words_of(ascii_lower(text), WORD)
+    """The words of a text with A-Z in lower case."""
+    return cut(ascii_lower(text))
 
 
 def item_windows(items: DataFrame, size: int) -> DataFrame:
@@ -33,12 +39,12 @@ def item_windows(items: DataFrame, size: int) -> DataFrame:
 
     An item with fewer words is one window; one without words has none.
     """
-    cut = items.select(F.col("item_id").cast("string").alias("item_id"), words(F.col("text")).alias("words")).where(
+    known = items.select(F.col("item_id").cast("string").alias("item_id"), words(F.col("text")).alias("words")).where(
         F.size("words") > 0
     )
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
     return (
-        cut.select("item_id", F.explode(F.transform(starts, lambda s: F.slice("words", s, size))).alias("window"))
+        known.select("item_id", F.explode(F.transform(starts, lambda s: F.slice("words", s, size))).alias("window"))
         .groupBy("window")
         .agg(F.collect_set("item_id").alias("items"))
     )
@@ -141,7 +147,9 @@ def contamination(
             F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"),
         )
     )
-    counted = keyed.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"))
+    counted = documents.select(
+        "doc_id", F.xxhash64("text").alias("text_key"), F.size(cut(F.col("text"))).cast("long").alias("n_words")
+    )
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     ids = F.coalesce("item_ids", F.array().cast("array<string>"))
     return counted.join(hits, same_row(counted, hits, "doc_id", "text_key"), "left").select(
