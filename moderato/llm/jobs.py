@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moderato.llm import chat, credentials, decontamination, language, near_duplicates, pages, quality_rules, quality_trees, tokens
+from moderato.llm import chat, credentials, decontamination, language, near_duplicates, pages, quality_rules, quality_trees, surrogates, tokens
 from moderato.llm.common import read
 
 
@@ -93,3 +93,8 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def surrogate_texts(spark: SparkSession, root: str, key: str = "change this key for every release") -> DataFrame:
+    """Every document with its personal data replaced by surrogates."""
+    return surrogates.pseudonymise(read(spark, root, "documents"), key)

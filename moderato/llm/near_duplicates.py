@@ -44,7 +44,8 @@ def shingles(text: str | None, width: int) -> np.ndarray:
 
 def set_id(s: np.ndarray) -> int:
     """A number for a set of shingles, whatever their order."""
-    return int(((s ^ (s >> np.uint64(17))).sum() * _FACTOR ^ np.uint64(len(s))).view(np.int64))
+    mixed = (s ^ (s >> np.uint64(17))).sum(keepdims=True) * _FACTOR ^ np.uint64(len(s))
+    return int(mixed.view(np.int64)[0])
 
 
 def _same_hashes_everywhere() -> None:
@@ -102,6 +103,30 @@ def _prints(documents: DataFrame, width: int, percent: int, common: np.ndarray)
     return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {key}, n int, set_id long, rare array<long>")
 
 
+def _regions(prints: DataFrame, percent: int) -> DataFrame:
+    """``region, set_id, n, pivot``: the sets that may have a similar one among those that share a rare shingle.
+
+    Sets of a shingle are sorted by size and parted wherever the next is too
+    large to be similar to the one before; sets that stand alone are dropped.
+    """
+    cells = prints.select(F.explode("rare").alias("shingle"), "set_id", "n")
+    by_size = Window.partitionBy("shingle").orderBy("n", "set_id")
+    too_large = 100 * F.col("smaller") < percent * F.col("n")
+    parted = (
+        cells.withColumn("before", F.lag("set_id").over(by_size))
+        .where(F.col("before").isNull() | (F.col("before") != F.col("set_id")))
+        .withColumn("smaller", F.lag("n").over(by_size))
+        .withColumn("larger", F.lead("n").over(by_size))
+        .withColumn("starts", F.col("smaller").isNull() | too_large)
+        .withColumn("part", F.sum(F.col("starts").cast("int")).over(by_size))
+        .where(~F.col("starts") | (100 * F.col("n") >= percent * F.col("larger")))
+    )
+    region = Window.partitionBy("shingle", "part").orderBy("n", "set_id")
+    return parted.select(
+        F.xxhash64("shingle", "part").alias("region"), "set_id", "n", F.first("set_id").over(region).alias("pivot")
+    )
+
+
 def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int, small: int) -> DataFrame:
     """The pairs ``a, b`` of set ids whose whole sets are similar enough.
 
@@ -113,12 +138,9 @@ def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, perc
         spread.select("a", "salt", F.col("a").alias("set_id")).distinct()
     )
     wanted = materialise(wanted.join(sets.select("set_id", "doc_id"), "set_id"), "pairs-to-compare")
-    ids = wanted.select("doc_id").distinct()
-    if ids.count() <= small:
-        ids = F.broadcast(ids)
-    read = texts.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    asked = F.broadcast(wanted) if wanted.count() <= small else wanted
     order = (F.col("set_id") != F.col("a")).alias("partner")
-    sent = wanted.join(read, "doc_id").select("a", "salt", order, "set_id", "text")
+    sent = texts.select("doc_id", "text").join(asked, "doc_id").select("a", "salt", order, "set_id", "text")
     sent = sent.repartition("a", "salt").sortWithinPartitions("a", "salt", "partner")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,7 +195,7 @@ def near_duplicates(
     width: int = 5,
     percent: int = 75,
     sample_documents: int = 20_000,
-    small: int = 200_000,
+    small: int = 1_000_000,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -183,24 +205,14 @@ def near_duplicates(
     row. Texts that are null, empty or without words link with nothing; equal
     texts always link; rows that share a ``doc_id`` but not their text are
     grouped each by its own text; rows with a null ``doc_id`` keep it and stand alone.
-    ``small`` is the number of ids up to which a list of them is broadcast.
+    Lists of up to ``small`` sets to compare are broadcast, longer ones are joined by shuffle.
     """
     common = frequent_shingles(documents, width, sample_documents, least=4, most=200_000)
     prints = materialise(_prints(documents, width, percent, common), "shingle-prints")
     known = prints.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
     sets = materialise(known.groupBy("set_id", "n").agg(F.min("doc_id").alias("doc_id")), "shingle-sets")
 
-    region = Window.partitionBy("shingle")
-    cells = known.select(F.explode("rare").alias("shingle"), "set_id", "n")
-    regions = materialise(
-        cells.withColumn("before", F.lag("set_id").over(region.orderBy("set_id")))
-        .withColumn("pivot", F.first("set_id").over(region.orderBy("set_id")))
-        .where(F.col("before").isNull() | (F.col("before") != F.col("set_id")))
-        .withColumn("last", F.max("set_id").over(region))
-        .where(F.col("pivot") != F.col("last"))
-        .select("shingle", "set_id", "n", "pivot"),
-        "regions",
-    )
+    regions = materialise(_regions(known, percent), "regions")
     # chance meetings share a region or two; testing them can wait for the exact bound below
     to_pivot = (
         regions.where(F.col("set_id") != F.col("pivot"))
@@ -214,19 +226,19 @@ def near_duplicates(
 
     cells = materialise(
         regions.join(first, "set_id", "left").select(
-            "shingle", "set_id", "n", F.coalesce("component", "set_id").alias("component")
+            "region", "set_id", "n", F.coalesce("component", "set_id").alias("component")
         ),
         "region-components",
     )
-    met = cells.select("shingle", "component").distinct()
-    other = met.select("shingle", F.col("component").alias("other"))
-    apart = met.join(other, "shingle").where(F.col("component") < F.col("other"))
-    left = cells.select("shingle", "component", F.col("set_id").alias("a"), F.col("n").alias("n_a"))
-    right = cells.select("shingle", F.col("component").alias("other"), F.col("set_id").alias("b"), F.col("n").alias("n_b"))
+    met = cells.select("region", "component").distinct()
+    other = met.select("region", F.col("component").alias("other"))
+    apart = met.join(other, "region").where(F.col("component") < F.col("other"))
+    left = cells.select("region", "component", F.col("set_id").alias("a"), F.col("n").alias("n_a"))
+    right = cells.select("region", F.col("component").alias("other"), F.col("set_id").alias("b"), F.col("n").alias("n_b"))
     fits = (100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))
     open_pairs = (
-        apart.join(left, ["shingle", "component"])
-        .join(right, ["shingle", "other"])
+        apart.join(left, ["region", "component"])
+        .join(right, ["region", "other"])
         .where(fits)
         .groupBy("a", "b", "n_a", "n_b")
         .agg(F.count("*").alias("shared"))

@@ -72,8 +72,8 @@ def _blocks(documents: DataFrame, definition: str, characters: int) -> DataFrame
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cutter = Cutter(definition)
 
-        def block(ids: list, numbers: list[list[int]], seen: dict[str, int]) -> pd.DataFrame:
-            flat = np.fromiter(chain.from_iterable(numbers), dtype=np.int64, count=sum(map(len, numbers)))
+        def block(ids: list, numbers: list[np.ndarray], seen: dict[str, int]) -> pd.DataFrame:
+            flat = np.concatenate(numbers)
             often = np.argsort(-np.bincount(flat, minlength=len(seen)), kind="stable")
             rank = np.empty(len(seen), dtype=np.int64)
             rank[often] = np.arange(len(seen))
@@ -91,7 +91,7 @@ def _blocks(documents: DataFrame, definition: str, characters: int) -> DataFrame
         for frame in batches:
             for doc_id, text in zip(frame["doc_id"].astype(object).where(frame["doc_id"].notna(), None), frame["text"], strict=True):
                 ids.append(doc_id)
-                numbers.append([seen.setdefault(w, len(seen)) for w in cutter.words(text or "")])
+                numbers.append(np.array([seen.setdefault(w, len(seen)) for w in cutter.words(text or "")], dtype=np.uint32))
                 size += len(text or "")
                 if size >= characters:
                     yield block(ids, numbers, seen)
@@ -104,7 +104,7 @@ def _blocks(documents: DataFrame, definition: str, characters: int) -> DataFrame
     )
 
 
-def encode(documents: DataFrame, definition: str, block_characters: int = 30_000_000) -> DataFrame:
+def encode(documents: DataFrame, definition: str, block_characters: int = 6_000_000) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of every whole text.
 
     The ids are those that the tokenizer itself gives without adding special
@@ -156,7 +156,8 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
         tokenizer = Tokenizer.from_str(definition)
         pieces = np.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())], dtype=object)
         for frame in batches:
-            texts = [" ".join(pieces[np.frombuffer(x, dtype="<u4")]) for x in frame["ids"]]
-            yield frame.assign(text=texts)
+            for start in range(0, len(frame), 500):  # texts are much larger than ids
+                part = frame.iloc[start : start + 500]
+                yield part.assign(text=[" ".join(pieces[np.frombuffer(x, dtype="<u4")]) for x in part["ids"]])
 
     return encoded.select("doc_id", "ids").mapInPandas(run, f"doc_id {key}, ids binary, text string")
