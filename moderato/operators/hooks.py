@@ -1,12 +1,10 @@
 """Run user code on state changes, once per change.
 
-``deliver`` hands new rows to an action and records what was delivered in a
-log folder (one committed folder per delivery), so running it again after a
-stop only hands over rows the log does not hold yet. The action receives a
-DataFrame and a delivery number, like a ``foreachBatch`` function, and runs
-once for every row as long as it finishes before its delivery is logged; an
-action that writes elsewhere can use the delivery number to make its own
-writes idempotent.
+``deliver`` writes new rows to a numbered folder of its log, hands exactly those
+to an action and then marks the delivery as done. If it is stopped in between,
+the next run hands the same rows over again under the same number, before
+anything newer. An action that keeps the numbers it has worked off therefore
+acts on every row once.
 """
 
 from __future__ import annotations
@@ -19,18 +17,24 @@ from moderato.streaming import batches
 
 
 def deliver(rows: DataFrame, key: list[str], log: str, action: Callable[[DataFrame, int], None]) -> int:
-    """Call ``action`` on the rows of ``rows`` not delivered before; return their count."""
+    """Call ``action`` on deliveries left undone and on the rows never delivered; return the number of rows."""
     spark = rows.sparkSession
-    done = batches.committed_batches(spark, log)
+
+    def hand_over(number: int, folder: str) -> int:
+        delivery = spark.read.parquet(folder)
+        action(delivery, number)
+        batches.write_batch_once(delivery.select(*key), f"{log}/done", number)
+        return delivery.count()
+
+    prepared = batches.committed_batches(spark, f"{log}/prepared")
+    done = {number for number, _ in batches.committed_batches(spark, f"{log}/done")}
+    count = sum(hand_over(number, folder) for number, folder in prepared if number not in done)
     pending = rows
-    if done:
-        delivered = spark.read.parquet(*[f for _, f in done]).select(*key)
-        pending = rows.join(delivered, key, "left_anti")
+    if prepared:
+        pending = rows.join(spark.read.parquet(*[f for _, f in prepared]).select(*key), key, "left_anti")
     pending = pending.persist()
-    n = pending.count()
-    if n:
-        number = (done[-1][0] + 1) if done else 0
-        action(pending, number)
-        batches.write_batch_once(pending.select(*key), log, number)
+    if not pending.isEmpty():
+        number = prepared[-1][0] + 1 if prepared else 0
+        count += hand_over(number, batches.write_batch_once(pending, f"{log}/prepared", number))
     pending.unpersist()
-    return n
+    return count

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _PREFIX = "batch="
 
@@ -75,3 +76,19 @@ def write_batch_once(df: DataFrame, base: str, batch_id: int, partition_by: list
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     return target
+
+
+def new_rows(spark: SparkSession, rows: DataFrame, base: str, step: int) -> tuple[DataFrame, DataFrame | None]:
+    """Log the rows whose ``seq`` no earlier step holds; return them and the log before them.
+
+    Only the part of the log within the range of ``seq`` of ``rows`` is
+    searched, which for rows in order is next to nothing.
+    """
+    before = [f for k, f in committed_batches(spark, base) if k < step]
+    log = spark.read.schema(rows.schema).parquet(*before) if before else None
+    if log:
+        low, high = rows.agg(F.min("seq"), F.max("seq")).first()
+        if low is not None:
+            rows = rows.join(log.where(F.col("seq").between(low, high)).select("seq"), "seq", "left_anti").select(rows.columns)
+    folder = write_batch_once(rows, base, step)
+    return spark.read.schema(rows.schema).parquet(folder), log

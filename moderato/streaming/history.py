@@ -11,6 +11,7 @@ Layout under ``out`` (``k`` is a step number: 0 for the starting history,
   only the records edited in that micro-batch (their whole new history,
   their Live and Stage rows, and their last applied ``seq``). A record whose
   versions were all deleted appears in ``touched`` with no history rows.
+* ``edits`` at step ``k``: the edits that arrived then, each ``seq`` once.
 * ``quarantine`` at step ``k``: edits with an unknown op.
 
 The current state of a record is its newest layer after the newest
@@ -99,13 +100,19 @@ def apply_batch(spark: SparkSession, out: str, edits: DataFrame, batch_id: int,
     """Apply one micro-batch of edits and write its layer (and maybe a snapshot)."""
     step = batch_id + 1
     marks = current(spark, out, "marks", before=step)
-    # An edit at or below its record's last applied seq was delivered before.
-    fresh = edits.join(marks, KEY, "left").where(
-        F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
-    ).drop("last_seq")
-    fresh = fresh.persist()
+    new_edits, log = batches.new_rows(spark, edits.dropDuplicates(["seq"]), f"{out}/edits", step)
+    # A record whose edits arrive out of order is built anew from its first history and all its edits.
+    late = new_edits.join(marks, KEY).where(F.col("seq") < F.col("last_seq")).select(*KEY).distinct()
+    again = log.join(late, KEY, "left_semi") if log else new_edits.limit(0)
+    fresh = new_edits.unionByName(again).persist()
     keys = fresh.select(*KEY).distinct()
-    hist = current(spark, out, "history", before=step).join(keys, KEY, "left_semi")
+    first = spark.read.parquet(dict(batches.committed_batches(spark, f"{out}/snapshot/history"))[0])
+    hist = (
+        current(spark, out, "history", before=step)
+        .join(keys.join(late, KEY, "left_anti"), KEY, "left_semi")
+        .select(*HISTORY)
+        .unionByName(first.join(late, KEY, "left_semi").select(*HISTORY))
+    )
     new = ed.apply_edits(hist, fresh).select(*HISTORY)
     folder = batches.write_batch_once(new, f"{out}/layer/history", step)
     written = spark.read.parquet(folder)
@@ -113,7 +120,7 @@ def apply_batch(spark: SparkSession, out: str, edits: DataFrame, batch_id: int,
     batches.write_batch_once(vs.published(snap, PUBLISHED), f"{out}/layer/published", step)
     touched = fresh.groupBy(*KEY).agg(F.max("seq").alias("last_seq"))
     batches.write_batch_once(touched, f"{out}/layer/touched", step)
-    batches.write_batch_once(ed.invalid_edits(fresh), f"{out}/quarantine", step)
+    batches.write_batch_once(ed.invalid_edits(new_edits), f"{out}/quarantine", step)
     fresh.unpersist()
     if step % compact_every == 0:
         for name in ["history", "published", "marks"]:

@@ -12,10 +12,11 @@ started again from that checkpoint without losing or repeating output.
   the batch replay operator, one micro-batch at a time. Each record's state
   index and last applied ``seq`` are kept without expiry in a keyed state
   table (``moderato.streaming.keyed``); starting scores come from the
-  static record table. Commands of a record are applied in ``seq`` order
-  within a batch; a row whose ``seq`` was already applied (a redelivery) is
-  ignored. Exactness needs each record's commands to arrive in ``seq`` order
-  across batches, which holds for a log delivered in order.
+  static record table. A command delivered again is known by its own
+  ``seq`` and ignored. A command that arrives after a later one of its record
+  has been applied makes that record's whole log run again, and the corrected
+  outcomes replace the earlier ones: ``latest_outcomes`` and
+  ``latest_changes`` read the newest of each ``seq``.
 * ``reconcile_stages``: keep the full version history, Live and Stage
   current as edits arrive, writing per batch only the records it edited
   (see ``moderato.streaming.history``).
@@ -23,6 +24,8 @@ started again from that checkpoint without losing or repeating output.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,7 @@ from moderato.operators.replay import replay_commands
 from moderato.sources.tables import KEY, SCHEMAS, VERSIONED_TYPES, null_nan
 from moderato.streaming import batches, history, keyed
 
+
 def read_stream(spark: SparkSession, source: str, table: str, max_files: int = 1) -> DataFrame:
     """A file stream of one table's Parquet files, with its declared schema."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files).parquet(source)
@@ -96,15 +100,13 @@ def replay_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int,
     step = batch_id + 1
     empty = spark.createDataFrame([], _STATE_SCHEMA)
     state = keyed.current(spark, f"{out}/state", KEY, empty, before=step)
-    cmds = batch.where(~F.col("item_type").isin(*VERSIONED_TYPES))
-    # A command at or below its record's last applied seq was delivered before.
-    fresh = cmds.join(state.select(*KEY, "last_seq"), KEY, "left").where(
-        F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
-    ).drop("last_seq")
-    fresh = fresh.persist()
-    rep = replay_commands(records, fresh, start_states=state.select(*KEY, "state_index"))
+    plain = batch.where(~F.col("item_type").isin(*VERSIONED_TYPES)).dropDuplicates(["seq"])
+    new, log = batches.new_rows(spark, plain, f"{out}/commands", step)
+    late = new.join(state, KEY).where(F.col("seq") < F.col("last_seq")).select(*KEY).distinct()
+    again = log.join(late, KEY, "left_semi") if log else new.limit(0)
+    starts = state.join(late, KEY, "left_anti").select(*KEY, "state_index")
+    rep = replay_commands(records, new.unionByName(again), start_states=starts)
     folder = batches.write_batch_once(rep.outcomes, f"{out}/outcomes", step)
-    fresh.unpersist()
     # Everything else of the batch is derived from its written outcomes.
     outcomes = spark.read.parquet(folder)
     batches.write_batch_once(changes_of(outcomes), f"{out}/changes", step)
@@ -154,6 +156,26 @@ def changes_of(outcomes: DataFrame) -> DataFrame:
     ).select("item_type", "id", "seq", F.col("state_before").alias("old_state"), F.col("state_after").alias("new_state"))
 
 
+def latest_outcomes(spark: SparkSession, out: str) -> DataFrame | None:
+    """The outcome of every command received so far: its row from the newest step that replayed it."""
+    steps = [
+        spark.read.parquet(f).withColumn("_step", F.lit(k))
+        for k, f in _first_per_batch(batches.committed_batches(spark, f"{out}/outcomes"))
+    ]
+    if not steps:
+        return None
+    rows = reduce(DataFrame.unionByName, steps)
+    columns = [c for c in rows.columns if c != "_step"]
+    newest = rows.groupBy("seq").agg(F.max_by(F.struct(*columns), "_step").alias("row"))
+    return newest.select("row.*")
+
+
+def latest_changes(spark: SparkSession, out: str) -> DataFrame | None:
+    """The state changes among ``latest_outcomes``."""
+    outcomes = latest_outcomes(spark, out)
+    return outcomes and changes_of(outcomes)
+
+
 def read_all_batches(spark: SparkSession, base: str) -> DataFrame | None:
     """Union of every committed batch under ``base`` (one folder per batch id)."""
     folders = [f for _, f in _first_per_batch(batches.committed_batches(spark, base))]

@@ -19,6 +19,15 @@ def _pieces(df, order, parts=3):
     return [ranked.where(F.col("_part") == i + 1).drop("_part") for i in range(parts)]
 
 
+def _arriving(pieces, order):
+    """The pieces in another order; ``mixed`` also puts rows of all of them, some twice, into each."""
+    if order == "mixed":
+        rows = pieces[0].unionAll(pieces[1]).unionAll(pieces[2])
+        place = F.pmod(F.xxhash64("seq"), F.lit(3))
+        return [rows.where(place == i).unionAll(rows.where((place == i) & (F.col("seq") % 5 == 0))) for i in range(3)]
+    return pieces[::-1] if order == "reversed" else pieces
+
+
 def _run(pieces, source, start):
     pieces[0].coalesce(1).write.mode("append").parquet(source)
     start().awaitTermination()
@@ -33,20 +42,21 @@ def _same(a, b):
     assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.select(*a.columns).collect())
 
 
-def test_state_change_stream_equals_batch(spark, odd, scratch):
+@pytest.mark.parametrize("order", ["log", "reversed", "mixed"])
+def test_state_change_stream_equals_batch(spark, odd, scratch, order):
     src, out, ck = (os.path.join(scratch, d) for d in ["src", "out", "ck"])
     recs = cl.classify(records(spark, odd), read_table(spark, odd, "thresholds"))
-    pieces = _pieces(read_table(spark, odd, "decisions"), ["seq"])
+    pieces = _arriving(_pieces(read_table(spark, odd, "decisions"), ["seq"]), order)
     _run(pieces, src, lambda: jobs.state_changes(spark, src, recs, out, ck))
-    _same(jobs.read_all_batches(spark, os.path.join(out, "changes")), decisions.state_changes(spark, odd))
-    outcomes = jobs.read_all_batches(spark, os.path.join(out, "outcomes")).drop("moderator_id", "issued_at", "state_index")
+    _same(jobs.latest_changes(spark, out), decisions.state_changes(spark, odd))
+    outcomes = jobs.latest_outcomes(spark, out).drop("moderator_id", "issued_at", "state_index")
     _same(outcomes, decisions.command_outcomes(spark, odd))
 
 
-@pytest.mark.parametrize("compact_every", [8, 2])
-def test_reconcile_stream_equals_batch(spark, odd, scratch, compact_every):
+@pytest.mark.parametrize(("order", "compact_every"), [("log", 8), ("reversed", 2), ("mixed", 8)])
+def test_reconcile_stream_equals_batch(spark, odd, scratch, order, compact_every):
     src, out, ck = (os.path.join(scratch, d) for d in ["src", "out", "ck"])
-    pieces = _pieces(read_table(spark, odd, "revision_edits"), ["seq"])
+    pieces = _arriving(_pieces(read_table(spark, odd, "revision_edits"), ["seq"]), order)
     thresholds = read_table(spark, odd, "thresholds")
     _run(
         pieces, src,

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from moderato.operators.hooks import deliver
 from moderato.plans import decisions, intake, queues, versions
 
 
@@ -89,3 +90,21 @@ def test_state_change_action_runs_once_per_notice(spark, sf001, scratch):
     assert first == len(seen) == decisions.on_state_change(spark, sf001).count()
     assert decisions.run_on_state_change(spark, sf001, log, action) == 0
     assert len(seen) == len(set(seen)) == first
+
+
+def test_a_stopped_delivery_is_repeated_as_it_was(spark, scratch):
+    log, calls = os.path.join(scratch, "delivered"), []
+
+    def stopped(df, number):
+        calls.append((number, sorted(r.seq for r in df.collect())))
+        raise KeyboardInterrupt
+
+    def action(df, number):
+        calls.append((number, sorted(r.seq for r in df.collect())))
+
+    first = spark.range(3).toDF("seq")
+    with pytest.raises(KeyboardInterrupt):
+        deliver(first, ["seq"], log, stopped)
+    assert deliver(spark.range(5).toDF("seq"), ["seq"], log, action) == 5
+    assert deliver(spark.range(5).toDF("seq"), ["seq"], log, action) == 0
+    assert calls == [(0, [0, 1, 2]), (0, [0, 1, 2]), (1, [3, 4])]
