@@ -34,7 +34,6 @@ ORIGINAL = 0  # (S0, M0)
 # Exact command spellings and the queue names a command may be guarded by.
 COMMANDS = {"approve": 1, "unapprove": 2, "isspam": 3, "isham": 4, "delete": 5}
 EXPECTED = {"approved": 0, "approved_if_latest": 0, "unapproved": 1, "spam": 2, "any": 3}
-STATE_CODE = {st.APPROVED: 0, st.UNAPPROVED: 1, st.SPAM: 2}
 ANY = 3
 
 IDENTITY = sum(i << (4 * i) for i in range(N_STATES))

@@ -46,4 +46,4 @@ def mark(recs: DataFrame, targets: DataFrame, command: str, key: list[str] = KEY
 
 def delete(recs: DataFrame, targets: DataFrame, key: list[str] = KEY) -> DataFrame:
     """Remove every row whose key is in ``targets``; emits no state change."""
-    return recs.join(targets.select(*key), key, "left_anti")
+    return recs.join(targets.select(*key).distinct(), key, "left_anti")

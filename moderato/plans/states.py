@@ -7,10 +7,9 @@ table, and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moderato.operators import classify as cl
-from moderato.sources.tables import KEY, distinct_commands, read_table, records
+from moderato.sources.tables import KEY, null_nan, read_table, records
 
 
 def _classified(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +37,13 @@ _VIEW_COLUMNS = ["item_type", "id", "created", "author_id", "spam_score", "moder
 
 
 def _view(spark: SparkSession, root: str, view: str) -> DataFrame:
-    return cl.filter_view(records(spark, root), view, read_table(spark, root, "thresholds")).select(*_VIEW_COLUMNS)
+    """One view of the plain records.
+
+    Copies of a record are equal in full, so the view is taken first: only its
+    rows and columns are shuffled to drop the copies.
+    """
+    rows = cl.filter_view(read_table(spark, root, "submissions"), view, read_table(spark, root, "thresholds"))
+    return null_nan(rows.select(*_VIEW_COLUMNS).dropDuplicates(KEY), "spam_score", "moderation_score")
 
 
 def filter_approved(spark: SparkSession, root: str) -> DataFrame:
@@ -70,13 +75,7 @@ def available_actions(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_submissions(spark: SparkSession, root: str) -> DataFrame:
     """Records named by any command, kept only if visible in the approved view."""
-    keys = read_table(spark, root, "decisions").select(*KEY)
-    approved = cl.filter_view(records(spark, root), "approved", read_table(spark, root, "thresholds"))
-    return approved.join(keys, KEY, "left_semi").select(
+    keys = read_table(spark, root, "decisions").select(*KEY).distinct()
+    return filter_approved(spark, root).join(keys, KEY, "left_semi").select(
         "item_type", "id", "created", "spam_score", "moderation_score", "title"
     )
-
-
-def command_keys(spark: SparkSession, root: str, command: str) -> DataFrame:
-    """Distinct keys named by commands spelled exactly ``command``."""
-    return distinct_commands(read_table(spark, root, "decisions")).where(F.col("command") == command).select(*KEY)

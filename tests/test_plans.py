@@ -34,3 +34,8 @@ def test_no_python_and_no_single_partition_window(spark, sf001, job):
     # per-partition counts (one row per partition) meets in one task.
     if job is not queues.queue_all_types:
         assert "SinglePartition" not in plan
+
+
+def test_views_filter_before_the_first_shuffle(spark, sf001):
+    plan = states.filter_spam(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Filter")
