@@ -50,7 +50,7 @@ def symbols(token: str) -> str:
         "0" if "0" <= c <= "9" else "a" if "a" <= c <= "f" else "g" if "g" <= c <= "z"
         else "A" if "A" <= c <= "F" else "G" if "G" <= c <= "Z" else c
         for c in token
-    )
+    )
 
 
 @dataclass
