@@ -25,7 +25,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moderato.functions import states as st
 
 N_STATES = 10
 GONE = 9
