@@ -28,6 +28,29 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables of one run, in a folder of their own that goes when the run ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_work_dir(spark, "scratch")
+        self._made = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once as Parquet and read it back; the result lasts as long as the run."""
+        self._made += 1
+        path = f"{self._folder}/{self._made}"
+        df.write.option("compression", "zstd").parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other letter as it is."""
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(

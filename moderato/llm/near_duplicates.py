@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moderato.llm.common import materialise
+from moderato.llm.common import Scratch, materialise
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -127,7 +127,9 @@ def _regions(prints: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int, small: int) -> DataFrame:
+def linked(
+    pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int, small: int, scratch: Scratch
+) -> DataFrame:
     """The pairs ``a, b`` of set ids whose whole sets are similar enough.
 
     Each partner's text travels to its ``a`` once and is compared as it
@@ -137,7 +139,7 @@ def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, perc
     wanted = spread.select("a", "salt", F.col("b").alias("set_id")).unionByName(
         spread.select("a", "salt", F.col("a").alias("set_id")).distinct()
     )
-    wanted = materialise(wanted.join(sets.select("set_id", "doc_id"), "set_id"), "pairs-to-compare")
+    wanted = scratch.keep(wanted.join(sets.select("set_id", "doc_id"), "set_id"))
     asked = F.broadcast(wanted) if wanted.count() <= small else wanted
     order = (F.col("set_id") != F.col("a")).alias("partner")
     sent = texts.select("doc_id", "text").join(asked, "doc_id").select("a", "salt", order, "set_id", "text")
@@ -163,17 +165,17 @@ def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, perc
     return sent.mapInPandas(compare, "a long, b long")
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``set_id`` and ``component`` (the smallest id reachable) of every set in ``links`` (``a, b``)."""
-    both = materialise(links.unionAll(links.select("b", "a")).toDF("a", "b").distinct(), "links")
-    labels = materialise(both.groupBy("a").agg(F.least("a", F.min("b")).alias("label")), "labels")
+    both = scratch.keep(links.unionAll(links.select("b", "a")).toDF("a", "b").distinct())
+    labels = scratch.keep(both.groupBy("a").agg(F.least("a", F.min("b")).alias("label")))
     while True:
         near = both.join(labels.withColumnRenamed("a", "b"), "b").groupBy("a").agg(F.min("label").alias("near"))
         lower = labels.join(near, "a").select("a", F.least("label", "near").alias("next"), "label")
         # follow the label's own label, which halves the way to go
         jump = labels.select(F.col("a").alias("next"), F.col("label").alias("beyond"))
-        moved = materialise(
-            lower.join(jump, "next", "left").select("a", F.least("next", "beyond").alias("new"), "label"), "labels"
+        moved = scratch.keep(
+            lower.join(jump, "next", "left").select("a", F.least("next", "beyond").alias("new"), "label")
         )
         labels = moved.select("a", F.col("new").alias("label"))
         if moved.where(F.col("new") != F.col("label")).isEmpty():
@@ -190,29 +192,16 @@ def _possible(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return shared + F.greatest(rest(a), rest(b)) >= overlap
 
 
-def near_duplicates(
-    documents: DataFrame,
-    width: int = 5,
-    percent: int = 75,
-    sample_documents: int = 20_000,
-    small: int = 1_000_000,
+def _grouped(
+    documents: DataFrame, width: int, percent: int, sample_documents: int, small: int, scratch: Scratch
 ) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
-
-    Documents link when their sets of ``width``-word shingles have a Jaccard
-    similarity of ``percent`` in a hundred or more; ``component_id`` is the
-    smallest ``doc_id`` reachable by links. Every input row gives one output
-    row. Texts that are null, empty or without words link with nothing; equal
-    texts always link; rows that share a ``doc_id`` but not their text are
-    grouped each by its own text; rows with a null ``doc_id`` keep it and stand alone.
-    Lists of up to ``small`` sets to compare are broadcast, longer ones are joined by shuffle.
-    """
+    """What ``near_duplicates`` returns, over tables that last as long as ``scratch``."""
     common = frequent_shingles(documents, width, sample_documents, least=4, most=200_000)
-    prints = materialise(_prints(documents, width, percent, common), "shingle-prints")
+    prints = scratch.keep(_prints(documents, width, percent, common))
     known = prints.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
-    sets = materialise(known.groupBy("set_id", "n").agg(F.min("doc_id").alias("doc_id")), "shingle-sets")
+    sets = scratch.keep(known.groupBy("set_id", "n").agg(F.min("doc_id").alias("doc_id")))
 
-    regions = materialise(_regions(known, percent), "regions")
+    regions = scratch.keep(_regions(known, percent))
     # chance meetings share a region or two; testing them can wait for the exact bound below
     to_pivot = (
         regions.where(F.col("set_id") != F.col("pivot"))
@@ -221,14 +210,13 @@ def near_duplicates(
         .where(F.col("shared") * 40 >= F.col("n"))
         .select("a", "b")
     )
-    links = materialise(linked(to_pivot, sets, documents, width, percent, small), "pivot-links")
-    first = components(links)
+    links = scratch.keep(linked(to_pivot, sets, documents, width, percent, small, scratch))
+    first = components(links, scratch)
 
-    cells = materialise(
+    cells = scratch.keep(
         regions.join(first, "set_id", "left").select(
             "region", "set_id", "n", F.coalesce("component", "set_id").alias("component")
-        ),
-        "region-components",
+        )
     )
     met = cells.select("region", "component").distinct()
     other = met.select("region", F.col("component").alias("other"))
@@ -245,8 +233,8 @@ def near_duplicates(
         .where(_possible(F.col("shared"), F.col("n_a"), F.col("n_b"), percent))
         .select("a", "b")
     )
-    rest = linked(open_pairs, sets, documents, width, percent, small)
-    groups = components(links.unionAll(rest))
+    rest = linked(open_pairs, sets, documents, width, percent, small, scratch)
+    groups = components(links.unionAll(rest), scratch)
 
     named = sets.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     heads = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -258,3 +246,24 @@ def near_duplicates(
         .otherwise(F.col("doc_id"))
         .alias("component_id"),
     )
+
+
+def near_duplicates(
+    documents: DataFrame,
+    width: int = 5,
+    percent: int = 75,
+    sample_documents: int = 20_000,
+    small: int = 1_000_000,
+) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+
+    Documents link when their sets of ``width``-word shingles have a Jaccard
+    similarity of ``percent`` in a hundred or more; ``component_id`` is the
+    smallest ``doc_id`` reachable by links. Every input row gives one output
+    row. Texts that are null, empty or without words link with nothing; equal
+    texts always link; rows that share a ``doc_id`` but not their text are
+    grouped each by its own text; rows with a null ``doc_id`` keep it and stand alone.
+    Lists of up to ``small`` sets to compare are broadcast, longer ones are joined by shuffle.
+    """
+    with Scratch(documents.sparkSession) as scratch:
+        return materialise(_grouped(documents, width, percent, sample_documents, small, scratch), "near-duplicates")

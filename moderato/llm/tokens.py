@@ -13,8 +13,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -87,15 +88,19 @@ def _blocks(documents: DataFrame, definition: str, characters: int) -> DataFrame
             }
             return pd.DataFrame([row])
 
-        ids, numbers, seen, size = [], [], {}, 0
+        def empty() -> tuple[list, list[np.ndarray], dict[str, int], int]:
+            return [], [], defaultdict(count().__next__), 0  # a new word gets the next number
+
+        ids, numbers, seen, size = empty()
         for frame in batches:
             for doc_id, text in zip(frame["doc_id"].astype(object).where(frame["doc_id"].notna(), None), frame["text"], strict=True):
                 ids.append(doc_id)
-                numbers.append(np.array([seen.setdefault(w, len(seen)) for w in cutter.words(text or "")], dtype=np.uint32))
+                words = cutter.words(text or "")
+                numbers.append(np.fromiter(map(seen.__getitem__, words), dtype=np.uint32, count=len(words)))
                 size += len(text or "")
                 if size >= characters:
                     yield block(ids, numbers, seen)
-                    ids, numbers, seen, size = [], [], {}, 0
+                    ids, numbers, seen, size = empty()
         if ids:
             yield block(ids, numbers, seen)
 
