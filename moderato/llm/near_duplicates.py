@@ -10,7 +10,8 @@ nearly all lie within reach of the pivot and become one component at once, so
 a region is never expanded into all its pairs. What is left to test are pairs
 of different components that share a region; the number of regions that a pair
 shares bounds its overlap, which rules out chance meetings before any text is
-read. Every pair that could link two components is tested on whole texts.
+read. The closest pair of every two components is tested on whole texts first,
+then every pair that could still link two components.
 """
 
 from __future__ import annotations
@@ -192,6 +193,22 @@ def _possible(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return shared + F.greatest(rest(a), rest(b)) >= overlap
 
 
+def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``pairs`` whose sets are not in one component yet, with both components."""
+    of_a = groups.toDF("a", "component_a")
+    of_b = groups.toDF("b", "component_b")
+    named = pairs.join(of_a, "a", "left").join(of_b, "b", "left")
+    named = named.withColumns({f"component_{x}": F.coalesce(f"component_{x}", x) for x in ("a", "b")})
+    return named.where(F.col("component_a") != F.col("component_b"))
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """The pair of every two components that shares most regions for its size."""
+    one, other = F.least("component_a", "component_b"), F.greatest("component_a", "component_b")
+    best = pairs.groupBy(one.alias("one"), other.alias("other")).agg(F.max_by(F.struct("a", "b"), "closeness").alias("pair"))
+    return best.select("pair.*")
+
+
 def _grouped(
     documents: DataFrame, width: int, percent: int, sample_documents: int, small: int, scratch: Scratch
 ) -> DataFrame:
@@ -224,17 +241,22 @@ def _grouped(
     left = cells.select("region", "component", F.col("set_id").alias("a"), F.col("n").alias("n_a"))
     right = cells.select("region", F.col("component").alias("other"), F.col("set_id").alias("b"), F.col("n").alias("n_b"))
     fits = (100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))
-    open_pairs = (
+    open_pairs = scratch.keep(
         apart.join(left, ["region", "component"])
         .join(right, ["region", "other"])
         .where(fits)
         .groupBy("a", "b", "n_a", "n_b")
         .agg(F.count("*").alias("shared"))
         .where(_possible(F.col("shared"), F.col("n_a"), F.col("n_b"), percent))
-        .select("a", "b")
+        .select("a", "b", (F.col("shared") / (F.col("n_a") + F.col("n_b"))).alias("closeness"))
     )
-    rest = linked(open_pairs, sets, documents, width, percent, small, scratch)
-    groups = components(links.unionAll(rest), scratch)
+    # most components that belong together are linked by their closest pair, so few other pairs need their texts read
+    groups = first
+    for choose in (_closest, lambda pairs: pairs):
+        chosen = scratch.keep(choose(_between(open_pairs, groups)).select("a", "b"))
+        open_pairs = open_pairs.join(chosen, ["a", "b"], "left_anti")
+        links = scratch.keep(links.unionAll(linked(chosen, sets, documents, width, percent, small, scratch)))
+        groups = components(links, scratch)
 
     named = sets.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     heads = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
