@@ -67,10 +67,8 @@ def rank_in_groups(df: DataFrame, group_cols: list[str], order_cols: list[str])
         Window.unboundedPreceding, -1
     )
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    # One row per (partition, group) that holds rows: bounded by partitions x groups.
-    joined = ranged.join(F.broadcast(stats.drop("_n")), ["_part", *group_cols]) if group_cols else ranged.join(
-        F.broadcast(stats.drop("_n")), ["_part"]
-    )
+    # One row per partition and group; groups can be as many as records, so Spark picks the join by size.
+    joined = ranged.join(stats.drop("_n"), ["_part", *group_cols])
     return joined.withColumn(
         "position", (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("long")
     ).drop("_mid", "_part", "_first", "_offset")

@@ -11,6 +11,7 @@ from moderato.operators import marks
 from moderato.operators import queues as q
 from moderato.operators import versions as vs
 from moderato.operators.versioned_replay import replay_versioned
+from moderato.policy import with_policy
 from moderato.sources.tables import KEY, VERSION_KEY, VERSIONED_TYPES, history, read_table
 from moderato.sources.writers import write_dataset
 
@@ -21,8 +22,13 @@ def _thresholds(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "thresholds")
 
 
-def _snap(spark: SparkSession, root: str, hist: DataFrame | None = None) -> DataFrame:
+def _snap(
+    spark: SparkSession, root: str, hist: DataFrame | None = None, columns: list[str] | None = None
+) -> DataFrame:
+    """Stage and Live of every record; with ``columns``, only those beside the version and its scores are read."""
     h = history(spark, root) if hist is None else hist
+    if columns is not None:
+        h = h.select(*dict.fromkeys([*VERSION_KEY, "spam_score", "moderation_score", *columns]))
     return vs.snapshots(vs.classify_versions(h, _thresholds(spark, root)))
 
 
@@ -55,14 +61,14 @@ def run_publish_versions(spark: SparkSession, root: str, out: str) -> dict[str,
 
 def version_flags(spark: SparkSession, root: str) -> DataFrame:
     """Stage and Live version numbers and the has-version flags."""
-    return vs.flags(_snap(spark, root))
+    return vs.flags(_snap(spark, root, columns=[]))
 
 
 def latest_version_matching(spark: SparkSession, root: str) -> DataFrame:
     """Each record's newest version not yet scored for spam."""
-    return vs.latest_matching(history(spark, root), F.col("spam_score").isNull()).select(
-        "item_type", "id", "version", "last_edited", "moderation_score"
-    )
+    columns = [*VERSION_KEY, "last_edited", "moderation_score"]
+    versions = history(spark, root).select(*columns, "spam_score")
+    return vs.latest_matching(versions, F.col("spam_score").isNull()).select(*columns)
 
 
 _VIEW_ROW = ["item_type", "id", "version", "created", "spam_score", "moderation_score", "title"]
@@ -70,24 +76,24 @@ _VIEW_ROW = ["item_type", "id", "version", "created", "spam_score", "moderation_
 
 def versioned_approved_if_latest(spark: SparkSession, root: str) -> DataFrame:
     """Live versions that are also their record's newest version."""
-    return vs.view(_snap(spark, root), "approved_if_latest").select(
+    return vs.view(_snap(spark, root, columns=["title"]), "approved_if_latest").select(
         "item_type", "id", "version", "spam_score", "moderation_score", "title"
     )
 
 
 def versioned_unapproved(spark: SparkSession, root: str) -> DataFrame:
     """Pending newest versions that are not spam: the versioned review queue."""
-    return vs.view(_snap(spark, root), "unapproved").select(*_VIEW_ROW)
+    return vs.view(_snap(spark, root, columns=_VIEW_ROW), "unapproved").select(*_VIEW_ROW)
 
 
 def versioned_spam(spark: SparkSession, root: str) -> DataFrame:
     """Pending newest versions that are spam."""
-    return vs.view(_snap(spark, root), "spam").select(*_VIEW_ROW)
+    return vs.view(_snap(spark, root, columns=_VIEW_ROW), "spam").select(*_VIEW_ROW)
 
 
 def versioned_view_counts(spark: SparkSession, root: str) -> DataFrame:
     """Records per versioned type and view, zero counts included."""
-    snap = _snap(spark, root)
+    snap = _snap(spark, root, columns=[])
     state = F.col("stage.state")
     per_type = snap.groupBy("item_type").agg(
         F.count(F.col("live")).alias("approved"),
@@ -104,7 +110,7 @@ def versioned_view_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def versioned_queue_page(spark: SparkSession, root: str) -> DataFrame:
     """Page 0 of each versioned type's review queue, oldest record first."""
-    pending = vs.view(_snap(spark, root), "unapproved")
+    pending = vs.view(_snap(spark, root, columns=["created", "last_edited", "title"]), "unapproved")
     return q.top_positions(pending, ["item_type"], q.QUEUE_ORDER, q.PAGE_SIZE).select(
         "item_type", "position", "id", "version", "created", "title"
     )
@@ -113,7 +119,7 @@ def versioned_queue_page(spark: SparkSession, root: str) -> DataFrame:
 def revision_pending_depth(spark: SparkSession, root: str) -> DataFrame:
     """Per record, how many versions sit above the Live one."""
     h = history(spark, root)
-    f = vs.flags(_snap(spark, root, h)).select(*KEY, "live_version", "stage_version")
+    f = vs.flags(_snap(spark, root, h, columns=[])).select(*KEY, "live_version", "stage_version")
     above = h.join(f, KEY).where(F.col("version") > F.coalesce(F.col("live_version"), F.lit(0)))
     depth = above.groupBy(*KEY, "live_version", "stage_version").agg(F.count(F.lit(1)).alias("pending_versions"))
     return depth.select("item_type", "id", "live_version", "stage_version", "pending_versions")
@@ -129,7 +135,7 @@ def join_version_parts(spark: SparkSession, root: str) -> DataFrame:
 
 def live_with_parts(spark: SparkSession, root: str) -> DataFrame:
     """Public content of versioned records: Live versions with their part columns."""
-    live = vs.live_rows(_snap(spark, root))
+    live = vs.live_rows(_snap(spark, root, columns=["title", "body"]))
     parts = read_table(spark, root, "revision_extras")
     return vs.with_parts(live, parts).select(
         "item_type", "id", "version", "title", "body", "word_count", "attachment", "categories"
@@ -167,7 +173,7 @@ def amend_version(spark: SparkSession, root: str) -> DataFrame:
 def delete_version(spark: SparkSession, root: str) -> DataFrame:
     """The history without deleted versions, with its new Live and Stage marks."""
     remaining = ed.delete_versions(history(spark, root), _edits(spark, root))
-    f = vs.flags(_snap(spark, root, remaining)).select(*KEY, "live_version", "stage_version")
+    f = vs.flags(_snap(spark, root, remaining, columns=[])).select(*KEY, "live_version", "stage_version")
     out = remaining.join(f, KEY)
     return out.select(
         *VERSION_KEY,
@@ -274,9 +280,8 @@ def _versioned_replay(spark: SparkSession, root: str):
 
 def moderate_versions_batch(spark: SparkSession, root: str) -> DataFrame:
     """Every surviving version after replaying commands on versioned records."""
-    h, rep = _versioned_replay(spark, root)
-    policy = h.select("item_type", "t_mod", "t_spam").distinct()
-    out = rep.scores.join(F.broadcast(policy), "item_type")
+    rep = _versioned_replay(spark, root)[1]
+    out = with_policy(rep.scores, _thresholds(spark, root))
     return out.select(*VERSION_KEY, "spam_score", "moderation_score", st.plain_state().alias("state"))
 
 

@@ -165,6 +165,13 @@ def test_append_reuses_a_deleted_top_number(spark):
     assert [r.op for r in ed.invalid_edits(edits).collect()] == ["Delete"]
 
 
+def test_an_edit_numbered_zero_is_an_edit_like_any_other(spark):
+    edits = spark.createDataFrame([(0, "WikiPage", 9, "amend", 1, None, 10.0, 0.0, 1, "c", "d", T0)], EDIT_SCHEMA)
+    new = ed.apply_edits(history_frame(spark, {9: HISTORIES[9]}), edits).collect()
+    assert len(new) > 1
+    assert [r.version for r in new if r.title == "c"] == [1]
+
+
 COMMAND_SCHEMA = "seq bigint, item_type string, id bigint, expected_state string, command string, moderator_id bigint, issued_at timestamp"
 
 COMMAND_LOG = [

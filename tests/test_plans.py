@@ -39,3 +39,21 @@ def test_no_python_and_no_single_partition_window(spark, sf001, job):
 def test_views_filter_before_the_first_shuffle(spark, sf001):
     plan = states.filter_spam(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("Filter")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        versions.version_flags,
+        versions.versioned_approved_if_latest,
+        versions.versioned_unapproved,
+        versions.versioned_spam,
+        versions.versioned_view_counts,
+        versions.latest_version_matching,
+    ],
+    ids=lambda j: j.__name__,
+)
+def test_versioned_reads_leave_bodies_in_the_files(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"ReadSchema: (.*)", plan)
+    assert scans and not any("body:" in s for s in scans)
