@@ -5,7 +5,8 @@ needs to be encoded only once. Texts are cut into words in blocks; a block holds
 its distinct words and, for every text, their numbers in order. The words of all
 blocks meet in one table, where each is encoded once, and the ids return to
 their blocks, where they are put in place by number. What moves between tasks
-is distinct words, never the words of all texts one by one.
+is distinct words, never the words of all texts one by one. A bounded table of
+frequent words, encoded beforehand, goes to every task, so these do not move at all.
 """
 
 from __future__ import annotations
@@ -13,18 +14,18 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain, count
 
 import numpy as np
 import pandas as pd
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from moderato.llm.common import materialise
-
 #: Words of texts that hold only ASCII and Latin letters, in lower case.
 _WORD = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|[0-9]|(?:[^\s\w]|_)+")
 _NOT_PLAIN = re.compile("[^\t\n\r\x20-\x7eÀ-ȷ]")
@@ -66,30 +67,57 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
-def _blocks(documents: DataFrame, definition: str, characters: int) -> DataFrame:
-    """One row per block: its documents, the number of words of each, all word numbers, and the distinct words."""
+def frequent_words(documents: DataFrame, definition: str, sample_documents: int, most: int) -> list[str]:
+    """Words that occur more than once in a bounded sample of texts, most frequent first, ``most`` at most.
+
+    They only decide which words need not travel, so the sample affects the work, never the result.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cutter = Cutter(definition)
+        for frame in batches:
+            found = Counter(chain.from_iterable(cutter.words(t or "") for t in frame["text"]))
+            yield pd.DataFrame({"word": list(found), "n": list(found.values())}).astype({"word": object, "n": "int64"})
+
+    fraction = min(1.0, sample_documents / max(documents.count(), 1))
+    counts = documents.select("text").sample(fraction, seed=1).mapInPandas(run, "word string, n long")
+    counts = counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+
+
+def _blocks(documents: DataFrame, definition: str, frequent: list[str], characters: int) -> DataFrame:
+    """One row per block: its documents, the number of words of each, all word numbers, and the words not in ``frequent``.
+
+    A word of ``frequent`` has its place there as number; the others follow.
+    The number of a block depends on its content and place only, so that a task
+    that runs again gives the same blocks.
+    """
     key = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cutter = Cutter(definition)
+        known = {word: i for i, word in enumerate(frequent)}
+        place = TaskContext.get().partitionId() << 32
 
         def block(ids: list, numbers: list[np.ndarray], seen: dict[str, int]) -> pd.DataFrame:
             flat = np.concatenate(numbers)
-            often = np.argsort(-np.bincount(flat, minlength=len(seen)), kind="stable")
-            rank = np.empty(len(seen), dtype=np.int64)
-            rank[often] = np.arange(len(seen))
-            words = list(seen)
+            rare = list(seen)[len(known) :]
+            often = np.argsort(-np.bincount(flat, minlength=len(seen))[len(known) :], kind="stable")
+            rank = np.arange(len(seen))
+            rank[len(known) + often] = np.arange(len(known), len(seen))
+            content = xxhash.xxh64(flat.tobytes(), seed=place)
+            content.update("\n".join(rare).encode())
             row = {
-                "block": int.from_bytes(os.urandom(8), "little", signed=True),
+                "block": int(np.uint64(content.intdigest()).astype(np.int64)),
                 "doc_ids": ids,
                 "lengths": [len(n) for n in numbers],
                 "numbers": _pack(rank[flat]),
-                "words": [words[i] for i in often],
+                "words": [rare[i] for i in often],
             }
             return pd.DataFrame([row])
 
         def empty() -> tuple[list, list[np.ndarray], dict[str, int], int]:
-            return [], [], defaultdict(count().__next__), 0  # a new word gets the next number
+            return [], [], defaultdict(count(len(known)).__next__, known), 0  # a new word gets the next number
 
         ids, numbers, seen, size = empty()
         for frame in batches:
@@ -100,6 +128,7 @@ def _blocks(documents: DataFrame, definition: str, characters: int) -> DataFrame
                 size += len(text or "")
                 if size >= characters:
                     yield block(ids, numbers, seen)
+                    place += 1
                     ids, numbers, seen, size = empty()
         if ids:
             yield block(ids, numbers, seen)
@@ -109,30 +138,52 @@ def _blocks(documents: DataFrame, definition: str, characters: int) -> DataFrame
     )
 
 
-def encode(documents: DataFrame, definition: str, block_characters: int = 6_000_000) -> DataFrame:
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    found = tokenizer.encode_batch(words, add_special_tokens=False)
+    return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+
+
+def encode(
+    documents: DataFrame,
+    definition: str,
+    block_characters: int = 6_000_000,
+    sample_documents: int = 5_000,
+    most_frequent: int = 100_000,
+) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of every whole text.
 
     The ids are those that the tokenizer itself gives without adding special
     tokens. Every input row gives one output row; null, empty and blank texts
-    have no ids.
+    have no ids. ``documents`` is read more than once and must give the same
+    rows in the same order each time, as a stored table does; otherwise the job stops with an error.
     """
     key = documents.schema["doc_id"].dataType.simpleString()
-    blocks = materialise(_blocks(documents, definition, block_characters), "word-blocks")
+    frequent = frequent_words(documents, definition, sample_documents, most_frequent)
+    frequent_ids = _encode_words(Tokenizer.from_str(definition), frequent)
+    blocks = _blocks(documents, definition, frequent, block_characters)
 
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = Tokenizer.from_str(definition)
-        for words in batches:
-            found = tokenizer.encode_batch(words.tolist(), add_special_tokens=False)
-            yield pd.Series([np.array(e.ids, dtype="<u4").tobytes() for e in found])
+        last, last_ids = None, b""
+        for frame in batches:  # equal words follow each other, also from one batch to the next
+            code, words = pd.factorize(frame["word"])
+            ids = [last_ids] if len(words) and words[0] == last else []
+            ids += _encode_words(tokenizer, list(words[len(ids) :]))
+            if ids:
+                last, last_ids = words[-1], ids[-1]
+            found = np.array([*ids, None], dtype=object)[code]
+            yield pd.DataFrame({"home": frame["block"], "number": frame["number"], "ids": found})
 
     places = blocks.select("block", F.posexplode("words").alias("number", "word"))
-    table = places.select("word").distinct().withColumn("ids", F.pandas_udf(encoded, "binary")("word"))
-    back = places.join(table, "word").select(F.col("block").alias("home"), "number", "ids")
+    table = places.repartition("word").sortWithinPartitions("word")
+    back = table.mapInPandas(encoded, "home long, number int, ids binary")
 
     def put_in_place(found: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        found = found.sort_values("number")
-        flat = np.frombuffer(b"".join(found["ids"]), dtype="<u4")
-        sizes = found["ids"].map(len).to_numpy(dtype=np.int64) // 4
+        if len(own) != 1 or len(found) != own["n_words"].iloc[0]:
+            raise RuntimeError("documents changed while they were encoded; store them as a table first")
+        every = frequent_ids + found.sort_values("number")["ids"].tolist()
+        flat = np.frombuffer(b"".join(every), dtype="<u4")
+        sizes = np.fromiter(map(len, every), dtype=np.int64, count=len(every)) // 4
         starts = np.cumsum(sizes) - sizes
         ids = []
         numbers = _unpack(own["numbers"].iloc[0])
@@ -145,7 +196,7 @@ def encode(documents: DataFrame, definition: str, block_characters: int = 6_000_
             ids.append(flat[first + np.arange(len(first))].tobytes())
         return pd.DataFrame({"doc_id": pd.Series(list(own["doc_ids"].iloc[0]), dtype=object), "ids": ids})
 
-    own = blocks.select("block", "doc_ids", "lengths", "numbers")
+    own = blocks.select("block", "doc_ids", "lengths", "numbers", F.size("words").alias("n_words"))
     return back.groupBy("home").cogroup(own.groupBy("block")).applyInPandas(put_in_place, f"doc_id {key}, ids binary")
 
 
