@@ -20,6 +20,7 @@ from itertools import chain, count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -94,12 +95,12 @@ def _blocks(documents: DataFrame, definition: str, frequent: list[str], characte
     """
     key = documents.schema["doc_id"].dataType.simpleString()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter = Cutter(definition)
         known = {word: i for i, word in enumerate(frequent)}
         place = TaskContext.get().partitionId() << 32
 
-        def block(ids: list, numbers: list[np.ndarray], seen: dict[str, int]) -> pd.DataFrame:
+        def block(ids: list, numbers: list[np.ndarray], seen: dict[str, int]) -> pa.RecordBatch:
             flat = np.concatenate(numbers)
             rare = list(seen)[len(known) :]
             often = np.argsort(-np.bincount(flat, minlength=len(seen))[len(known) :], kind="stable")
@@ -110,22 +111,32 @@ def _blocks(documents: DataFrame, definition: str, frequent: list[str], characte
             row = {
                 "block": int(np.uint64(content.intdigest()).astype(np.int64)),
                 "doc_ids": ids,
-                "lengths": [len(n) for n in numbers],
+                "lengths": list(map(len, numbers)),
                 "numbers": _pack(rank[flat]),
                 "words": [rare[i] for i in often],
             }
-            return pd.DataFrame([row])
+            return pa.RecordBatch.from_pylist([row], layout)
 
         def empty() -> tuple[list, list[np.ndarray], dict[str, int], int]:
             return [], [], defaultdict(count(len(known)).__next__, known), 0  # a new word gets the next number
 
         ids, numbers, seen, size = empty()
-        for frame in batches:
-            for doc_id, text in zip(frame["doc_id"].astype(object).where(frame["doc_id"].notna(), None), frame["text"], strict=True):
-                ids.append(doc_id)
-                words = cutter.words(text or "")
+        for batch in batches:
+            layout = pa.schema(
+                {
+                    "block": pa.int64(),
+                    "doc_ids": pa.list_(batch.schema.field("doc_id").type),
+                    "lengths": pa.list_(pa.int32()),
+                    "numbers": pa.binary(),
+                    "words": pa.list_(pa.string()),
+                }
+            )
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                text = text.as_py() or ""
+                ids.append(doc_id.as_py())
+                words = cutter.words(text)
                 numbers.append(np.fromiter(map(seen.__getitem__, words), dtype=np.uint32, count=len(words)))
-                size += len(text or "")
+                size += len(text)
                 if size >= characters:
                     yield block(ids, numbers, seen)
                     place += 1
@@ -133,7 +144,7 @@ def _blocks(documents: DataFrame, definition: str, frequent: list[str], characte
         if ids:
             yield block(ids, numbers, seen)
 
-    return documents.select("doc_id", "text").mapInPandas(
+    return documents.select("doc_id", "text").mapInArrow(
         run, f"block long, doc_ids array<{key}>, lengths array<int>, numbers binary, words array<string>"
     )
 
@@ -163,6 +174,7 @@ def encode(
     blocks = _blocks(documents, definition, frequent, block_characters)
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only cost time
         tokenizer = Tokenizer.from_str(definition)
         last, last_ids = None, b""
         for frame in batches:  # equal words follow each other, also from one batch to the next
