@@ -220,6 +220,26 @@ def _chunks(texts: list[str | None], characters: int) -> Iterator[list[int]]:
         yield group
 
 
+def _results(texts: list[str | None], labeller: Labeller) -> list[tuple[str, float, list[dict]]]:
+    """``lang_pred``, ``score`` and ``spans`` of each text."""
+    names = labeller.model.languages
+    words = [WORD.findall(t.lower()) if t and names else [] for t in texts]
+    found = iter(labeller.label(own) if (own := [w for w in words if w]) else [])
+    rows: list[tuple[str, float, list[dict]]] = []
+    for w in words:
+        if not w:
+            rows.append((UNKNOWN, 0.0, []))
+            continue
+        labels = next(found)
+        letters = np.bincount(labels, weights=[len(x) for x in w], minlength=len(names))
+        cuts = np.flatnonzero(np.diff(labels, prepend=-1))
+        runs = np.diff(cuts, append=len(labels))
+        spans = [{"lang": names[labels[c]], "words": int(n)} for c, n in zip(cuts, runs, strict=True)]
+        top = int(letters.argmax())
+        rows.append((names[top], float(letters[top] / letters.sum()), spans))
+    return rows
+
+
 RESULT = "lang_pred string, score double, spans array<struct<lang: string, words: int>>"
 
 
@@ -237,26 +257,33 @@ def identify(documents: DataFrame, model: Model, switch_penalty: float = 12.0) -
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         labeller = Labeller(model, switch_penalty)
-        names = model.languages
         for frame in batches:
             texts = frame["text"].tolist()
             for part in _chunks(texts, 4_000_000):
-                words = [WORD.findall(t.lower()) if t and names else [] for t in map(texts.__getitem__, part)]
-                found = iter(labeller.label(own) if (own := [w for w in words if w]) else [])
-                rows = []
-                for w in words:
-                    if not w:
-                        rows.append((UNKNOWN, 0.0, []))
-                        continue
-                    labels = next(found)
-                    letters = np.bincount(labels, weights=[len(x) for x in w], minlength=len(names))
-                    cuts = np.flatnonzero(np.diff(labels, prepend=-1))
-                    runs = np.diff(cuts, append=len(labels))
-                    spans = [{"lang": names[labels[c]], "words": int(n)} for c, n in zip(cuts, runs, strict=True)]
-                    top = int(letters.argmax())
-                    rows.append((names[top], float(letters[top] / letters.sum()), spans))
+                rows = _results([texts[i] for i in part], labeller)
                 out = pd.DataFrame(rows, columns=["lang_pred", "score", "spans"])
                 out.insert(0, "doc_id", frame["doc_id"].iloc[part].to_numpy())
                 yield out
 
     return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {key}, {RESULT}")
+
+
+def fill(documents: DataFrame, model: Model, switch_penalty: float = 12.0) -> DataFrame:
+    """``documents`` with every null ``lang`` replaced by the language of the text; all other columns and rows stay.
+
+    The language is what ``identify`` gives as ``lang_pred``.
+    """
+
+    @F.pandas_udf("string")
+    def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        labeller = Labeller(model, switch_penalty)
+        for column in batches:
+            texts = column.tolist()
+            found = [UNKNOWN] * len(texts)
+            for part in _chunks(texts, 4_000_000):
+                for i, row in zip(part, _results([texts[i] for i in part], labeller), strict=True):
+                    found[i] = row[0]
+            yield pd.Series(found, dtype=object)
+
+    unlabelled = F.when(F.col("lang").isNull(), F.col("text"))
+    return documents.withColumn("lang", F.coalesce("lang", predicted(unlabelled)))
