@@ -6,6 +6,14 @@ letters of the same script, case and sound. A permutation never gives two
 values one surrogate, and the same value gets the same one in every document,
 so entities stay distinct and references to them stay together without any
 table of entities. It also never leaves a value as it was.
+
+Persons are found by a title (``Dr. Maria Schmidt``) or by a given name of
+``GIVEN_NAMES`` before a family name. Each part of a name has one surrogate
+wherever it stands, and is replaced in the whole document once it was found
+there, so ``Schmidt`` alone still means the same person. Names that appear with
+neither a title nor a listed given name stay, as do names written in small or
+all in capital letters; capitalised words right after a titled name count as
+part of it.
 """
 
 from __future__ import annotations
@@ -44,15 +52,28 @@ GIVEN_NAMES = (
 )
 _NAMES = {n: own for own in GIVEN_NAMES for n in own}
 
-_CAPITAL = r"[A-ZÀ-ÖØ-ÞА-Я][^\W\d_]+"
+_WORD = r"(?:[A-Z]['’])?[A-ZÀ-ÖØ-ÞА-Я][^\W\d_]+"
+_CAPITAL = rf"{_WORD}(?:-{_WORD})*"
+_INITIAL = r"[A-ZÀ-ÖØ-ÞА-Я]\."
+_PARTICLE = r"(?:von|van|zu|de|der|den|del|la|di|da|du)\s"
+_GIVEN = rf"(?:{'|'.join(_NAMES)})\b"
+_TITLE = r"(?:Mrs?|Ms|Dr|Herrn?|Frau|Mme|Sra?|Señora?)\b\.?\s"
 ENTITY = re.compile(
     r"(?P<email>[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?<![\w.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\w]|\.\d)"
     r"|(?<![\w.])(?P<card>\d{4}(?:[ -]?\d{4}){3})(?!\w)"
     r"|(?<![\w.])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\)[ ]?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4})(?!\w)"
-    rf"|\b(?P<name>(?:{'|'.join(_NAMES)})\s{_CAPITAL})"
-    rf"|\b(?:Mrs?|Ms|Dr|Herr|Frau|Mme|Sra?|Señora?)\.?\s(?P<surname>{_CAPITAL})",
+    rf"|\b(?P<name>{_GIVEN}(?:\s(?:{_GIVEN}|{_INITIAL}))*\s(?:{_PARTICLE})*{_CAPITAL})"
+    rf"|\b(?:{_TITLE})+(?P<surname>(?:(?:{_GIVEN}|{_INITIAL})\s|{_CAPITAL}[^\S\n]){{0,3}}(?:{_PARTICLE})*{_CAPITAL})",
 )
+_MENTION = re.compile(rf"\b{_WORD}")
+
+
+def name_parts(name: str) -> list[tuple[str, str]]:
+    """The parts of a person's name with their kind, ``given`` or ``surname``; white space and particles have none."""
+    parts = re.split(r"(\s+)", name)
+    last = len(parts) - 1
+    return [(p, "surname" if i == last else "given" if p[0].isupper() else "") for i, p in enumerate(parts)]
 
 
 def _shuffle(value: int, size: int, key: bytes, back: bool) -> int:
@@ -133,13 +154,43 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         code = re.match(r"\+\d{1,3}(?=[ .(-])|", value).group()
         return code + permute(value[len(code) :], own)
     if kind == "name":
-        given, family = value.split(maxsplit=1)
-        names = sorted(_NAMES[given], key=lambda n: hmac.digest(own, n.encode(), "sha256"))
-        other = names[(names.index(given) + 1) % len(names)]
-        return other + value[len(given) : len(value) - len(family)] + permute(family, own)
+        return "".join(surrogate(k, p, key) if k else p for p, k in name_parts(value))
+    if kind in ("given", "surname") and "-" in value:
+        return "-".join(surrogate(kind, p, key) for p in value.split("-"))
+    if kind == "given" and value in _NAMES:
+        names = sorted(_NAMES[value], key=lambda n: hmac.digest(own, n.encode(), "sha256"))
+        return names[(names.index(value) + 1) % len(names)]
+    if kind == "given":
+        return permute(value, own, lambda x: x not in _NAMES)
     return permute(value, own)
 
 
+def entities(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of all personal data in order; parts of a name found anywhere count wherever they stand."""
+    found = []
+    known: dict[str, str] = {}
+    for m in ENTITY.finditer(text):
+        kind = m.lastgroup or ""
+        if kind in ("name", "surname"):
+            parts = [(piece, k) for p, k in name_parts(m[kind]) if k for piece in p.split("-")]
+            known.update((p, k) for p, k in parts if p[-1] != "." and known.get(p) != "surname")
+            kind = "name" if re.search(r"\s", m[kind]) else "surname"
+        found.append((*m.span(m.lastgroup), kind))
+    if not known:
+        return found
+    out, at = [], 0
+    for start, end, kind in [*found, (len(text), len(text), "")]:
+        for m in _MENTION.finditer(text, at, start):
+            word = m.group()
+            if word not in known:
+                word = word.removesuffix("s")  # the genitive
+            if word in known:
+                out.append((m.start(), m.start() + len(word), known[word]))
+        out.append((start, end, kind))
+        at = end
+    return out[:-1]
+
+
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     """``doc_id``, ``text`` with surrogates, and ``entities`` (kind, start and end in the new text).
 
@@ -155,10 +206,8 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
             return text, []
         out, found, at, size = [], [], 0, 0
         made: dict[tuple[str, str], str] = {}
-        for m in ENTITY.finditer(text):
-            group = m.lastgroup
-            start, end = m.span(group)
-            own = group, m[group]
+        for start, end, group in entities(text):
+            own = group, text[start:end]
             if own not in made:
                 made[own] = surrogate(*own, secret)
             out += [text[at:start], made[own]]

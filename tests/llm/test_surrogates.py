@@ -28,6 +28,27 @@ def test_kinds_keep_their_form():
     assert surrogates.surrogate("name", "Anna Smith", KEY).split()[0] in surrogates.GIVEN_NAMES[0]
 
 
+def replaced(text):
+    out, at = [], 0
+    for start, end, kind in surrogates.entities(text):
+        out += [text[at:start], surrogates.surrogate(kind, text[start:end], KEY)]
+        at = end
+    return "".join([*out, text[at:]])
+
+
+def test_persons_keep_one_surrogate_in_every_form():
+    old = "Schmidt rief. Dr. Maria Schmidt, Anna Schmidt, Frau Schmidt, Frau Dr. M. Schmidt und Schmidts Hund; Maria ging."
+    new = replaced(old)
+    assert "Schmidt" not in new and "Maria ging" not in new
+    family = new.split()[0]
+    given = re.search(rf"Dr\. (\w+) {family}, (\w+) {family}, Frau {family}, Frau Dr\. \w\. {family} und {family}s Hund; (\w+) ging", new)
+    assert given and given[1] == given[3] and {given[1], given[2]} <= set(surrogates.GIVEN_NAMES[0])
+    assert replaced("Frau Schmidt") == f"Frau {family}"
+    for text in ("Mr. Conan O'Brien", "Anna Maria von Weber-Klein, Weber", "Dr. Maria\nPohl", "Dr. Gisela Pohl. Gisela"):
+        assert not set(re.findall(r"[A-Z]\w{3,}", text)) & set(re.findall(r"\w+", replaced(text))) - {"Maria", "Anna"}
+    assert replaced("Herr Pohl\nGuten Tag").endswith("\nGuten Tag")
+
+
 def test_texts(spark, odd, documents):
     rows = [(1, "Mail a.b@x.example or Herr Schneider, a.b@x.example."), (2, "a.b@x.example"), (3, None), (4, ""), (5, "none 12")]
     got = {r.doc_id: r for r in surrogates.pseudonymise(documents(rows), "k").collect()}
