@@ -1,7 +1,7 @@
 """Find credentials in texts by fixed patterns and by learned formats.
 
 Fixed patterns mark assignments, access keys and long hex strings. The values
-they find in a bounded sample of documents are labelled examples, from which a
+they find in all documents are labelled examples, from a bounded number of which a
 probabilistic automaton is inferred for each kind: a prefix tree over character
 classes whose states are merged while their outgoing frequencies agree. Every
 other token that mixes letters and digits is then scored by the automata, and
@@ -24,8 +24,10 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
-#: Longest runs that may hold an access key, a hex string or a credential of a learned format.
+#: Longest runs that may hold an access key or a hex string.
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+#: Longest runs that may be a credential of a learned format: as long as assigned values, with dots inside.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-][A-Za-z0-9+/_.=-]{6,}[A-Za-z0-9+/_=-]")
 KINDS = ("assign", "access", "hex", "likely")
 Span = tuple[int, int, int]  # start, place in KINDS, end
 
@@ -145,11 +147,11 @@ class Automaton:
         return (total + math.log(at.ended / at.passed)) / (len(string) + 1) if at.ended else -math.inf
 
 
-def fit(documents: DataFrame, sample_documents: int = 20_000, examples_per_kind: int = 300) -> list[Automaton]:
+def fit(documents: DataFrame, examples_per_kind: int = 300) -> list[Automaton]:
     """Infer one automaton for each kind of credential that the fixed patterns find.
 
-    Reads about ``sample_documents`` texts, chosen by a hash, and learns from
-    at most ``examples_per_kind`` distinct values of each kind.
+    Reads every text and learns from at most ``examples_per_kind`` distinct
+    values of each kind, chosen by a hash.
     """
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,13 +160,11 @@ def fit(documents: DataFrame, sample_documents: int = 20_000, examples_per_kind:
             for text in frame["text"]:
                 for start, kind, end in base_spans(text):
                     value = text[start:end]
-                    rows.add((kind, ASSIGN.match(value).group(2) if kind == 0 else value))
+                    rows.add((kind, ASSIGN.match(value).group(2).rstrip(".") if kind == 0 else value))
             yield pd.DataFrame(sorted(rows), columns=["kind", "value"])
 
     texts = documents.select("text").where(F.col("text").isNotNull())
-    parts = 1_000_000
-    share = min(parts, -(-parts * sample_documents // max(documents.count(), 1)))
-    values = texts.where(F.pmod(F.xxhash64("text"), F.lit(parts)) < share).mapInPandas(examples, "kind int, value string")
+    values = texts.mapInPandas(examples, "kind int, value string")
     order = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
     rows = values.distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= examples_per_kind).collect()
     return [
@@ -182,13 +182,19 @@ def likely(token: str, automata: list[Automaton]) -> bool:
 
 
 def all_spans(text: str, automata: list[Automaton]) -> list[Span]:
-    """The base spans and, apart from them, tokens of a learned format."""
+    """The base spans and, apart from them, tokens of a learned format: whole, or else their parts between dots."""
     found = base_spans(text)
-    extra = [
-        (m.start(), 3, m.end())
-        for m in TOKEN.finditer(text)
-        if likely(m.group(), automata) and not any(s < m.end() and m.start() < e for s, _, e in found)
-    ]
+    extra = []
+    for m in CANDIDATE.finditer(text):
+        token = m.group()
+        if likely(token, automata):
+            spans = [m.span()]
+        elif "." in token:
+            parts = re.finditer(r"[^.]{8,}", token)
+            spans = [(m.start() + p.start(), m.start() + p.end()) for p in parts if likely(p.group(), automata)]
+        else:
+            continue
+        extra += [(start, 3, end) for start, end in spans if not any(s < end and start < e for s, _, e in found)]
     return sorted(found + extra)
 
 

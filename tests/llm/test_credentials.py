@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from moderato.llm import credentials, jobs
 from moderato.llm.common import read
 
@@ -58,6 +60,23 @@ def test_scan_and_redact(spark, odd, documents):
     assert {r.doc_id: r.text for r in clean.collect()} == {1: "a [credential] b", 2: None, 3: ""}
 
 
+def test_short_and_dotted_credentials_are_scored_whole():
+    chance = random.Random(5)
+    digits = lambda n: "".join(chance.choice("0123456789") for _ in range(n))
+    made = lambda: f"zk{digits(4)}.{digits(4)}"
+    automata = [credentials.Automaton([credentials.symbols(made()) for _ in range(200)])]
+    assert credentials.all_spans("use zk1234.5678. Then go", automata) == [(4, 3, 15)]
+    assert credentials.all_spans("use zk1234.5678.", automata + [credentials.Automaton(["gggg0000"] * 9)]) == [(4, 3, 15)]
+    assert credentials.all_spans("see.wxyz1234.", [credentials.Automaton(["gggg0000"] * 9)]) == [(4, 3, 12)]
+    assert credentials.all_spans("chapter12 and version.2.10", automata) == []
+
+
+def test_rare_formats_are_learned_from_a_large_table(spark):
+    rare = F.concat(F.lit("key AKIA"), F.upper(F.substring(F.md5(F.col("id").cast("string")), 1, 16)))
+    docs = spark.range(1_000_000).select(F.when(F.col("id") % 250_000 == 77, rare).otherwise("plain words").alias("text"))
+    assert len(credentials.fit(docs)) == 1
+
+
 def test_nothing_to_learn(spark, documents):
     assert credentials.fit(documents([])) == []
     assert credentials.scan(documents([(1, "abc")]), []).first().spans == []
