@@ -1,23 +1,25 @@
 """Groups of documents whose word shingles overlap by a given Jaccard similarity, exactly.
 
-Every document is the set of its word shingles. Two sets can only be similar
-enough if they share one of their rarest shingles, so each such shingle spans a
-region of documents, and documents are copied into the regions of all shingles
-that a partner could need.
-
-A region is first joined to its pivot, its first document. Copies of one text
-nearly all lie within reach of the pivot and become one component at once, so
-a region is never expanded into all its pairs. What is left to test are pairs
-of different components that share a region; the number of regions that a pair
-shares bounds its overlap, which rules out chance meetings before any text is
-read. The closest pair of every two components is tested on whole texts first,
-then every pair that could still link two components.
+Jaccard distance is a metric, so documents can be joined region by region
+around pivots. Nearly all documents lie at distance 1 from any given pivot,
+though, and a pivot says nothing about them. The first regions are therefore
+spanned by rare shingles: two sets that are similar enough share one of their
+rarest, and the sets that share it form a region named after one of them.
+Sets whose rare shingles occur nowhere else take no further part.
+
+A region that is too large for one task is parted again: its sets go to the
+nearest of several pivots, and those near a border are copied across it as the
+triangle inequality demands. Regions of close copies do not shrink that way;
+they are cut into blocks, and every two blocks are joined. Within a task, one
+set after another is the pivot: it links all sets in its reach, and distances
+to earlier pivots rule out sets that cannot be in reach.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,8 +27,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moderato.llm.common import Scratch, materialise
+from moderato.llm.components import components
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_PIVOTS = 8
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
@@ -54,35 +58,52 @@ def _same_hashes_everywhere() -> None:
         raise RuntimeError("executors must share one PYTHONHASHSEED; Spark sets it unless told otherwise")
 
 
-def frequent_shingles(documents: DataFrame, width: int, sample_documents: int, least: int, most: int) -> np.ndarray:
-    """Sorted shingles found in at least ``least`` different texts of a bounded sample, ``most`` at most.
+class Frequent(NamedTuple):
+    """Shingles of many texts, sorted; how often each was seen; and the set that names its region."""
 
-    They only decide which shingles count as rare, so the sample affects the
-    work, never the result.
+    shingle: np.ndarray
+    seen: np.ndarray
+    home: np.ndarray
+
+
+def frequent_shingles(documents: DataFrame, width: int, sample_documents: int, least: int, most: int) -> Frequent:
+    """Shingles found in at least ``least`` different texts of a bounded sample, ``most`` at most.
+
+    They only decide which shingles count as rare and how regions are named,
+    so the sample affects the work, never the result.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         _same_hashes_everywhere()
         for frame in batches:
-            every = np.concatenate([shingles(t, width) for t in frame["text"]])
-            found, n = np.unique(every, return_counts=True)
-            yield pd.DataFrame({"shingle": found[n > 1].view(np.int64), "n": n[n > 1]})
+            sets = [s for s in (shingles(t, width) for t in frame["text"]) if len(s)]
+            if not sets:
+                continue
+            every, owner = np.concatenate(sets), np.repeat([set_id(s) for s in sets], [len(s) for s in sets])
+            order = np.lexsort((owner, every))
+            every, owner = every[order], owner[order]
+            first = np.flatnonzero(np.r_[True, every[1:] != every[:-1]])
+            n = np.diff(np.r_[first, len(every)])
+            found = first[n > 1]
+            yield pd.DataFrame({"shingle": every[found].view(np.int64), "n": n[n > 1], "home": owner[found]})
 
     parts = 1_000_000
     share = min(parts, -(-parts * sample_documents // max(documents.count(), 1)))
     texts = documents.select("text").where(F.pmod(F.xxhash64("text"), F.lit(parts)) < share).distinct()
-    counts = texts.mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "shingle").limit(most).collect()
-    return np.sort(np.array([r["shingle"] for r in rows], dtype=np.int64).view(np.uint64))
+    # few tasks see many texts each; what a task sees only once is left out
+    counts = texts.coalesce(8).mapInPandas(count, "shingle long, n long, home long")
+    total = counts.groupBy("shingle").agg(F.sum("n").alias("n"), F.min("home").alias("home"))
+    rows = total.where(F.col("n") >= least).orderBy(F.desc("n"), "shingle").limit(most).toArrow()
+    shingle, n, home = (rows[c].to_numpy() for c in ("shingle", "n", "home"))
+    order = np.argsort(shingle.view(np.uint64))
+    return Frequent(shingle.view(np.uint64)[order], n[order], home[order])
 
 
-def _needed(n: int, percent: int) -> int:
-    """Fewest shingles that a set of ``n`` shares with any set similar enough."""
-    return -(-percent * n // 100)
+def _prints(documents: DataFrame, width: int, percent: int, frequent: Frequent) -> DataFrame:
+    """``doc_id``, set size ``n``, ``set_id`` (equal for equal sets) and the rarest shingles, one of which a partner must share.
 
-
-def _prints(documents: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
-    """``doc_id``, set size ``n``, ``set_id`` (equal for equal sets) and the rarest shingles that a partner must meet."""
+    Frequent shingles come last and are given by the region that they belong to.
+    """
     key = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,191 +112,232 @@ def _prints(documents: DataFrame, width: int, percent: int, common: np.ndarray)
             rows = []
             for text in frame["text"]:
                 s = shingles(text, width)
-                n = len(s)
-                if len(common) and n:
-                    place = np.searchsorted(common, s)
-                    often = common[np.minimum(place, len(common) - 1)] == s
-                    s = np.concatenate([s[~often], s[often]])
-                rows.append((n, set_id(s), s[: n - _needed(n, percent) + 1 if n else 0].view(np.int64)))
-            out = pd.DataFrame(rows, columns=["n", "set_id", "rare"])
+                n, name, homes = len(s), set_id(s), np.zeros(0, dtype=np.int64)
+                needed = n - -(-percent * n // 100) + 1 if n else 0
+                if len(frequent.shingle) and n:
+                    place = np.minimum(np.searchsorted(frequent.shingle, s), len(frequent.shingle) - 1)
+                    often = frequent.shingle[place] == s
+                    place, s = place[often], s[~often]
+                    if len(s) < needed:
+                        order = np.lexsort((place, frequent.seen[place]))
+                        homes = np.unique(frequent.home[place[order][: needed - len(s)]])
+                rows.append((n, name, s[:needed].view(np.int64), homes))
+            out = pd.DataFrame(rows, columns=["n", "set_id", "rare", "homes"])
             out.insert(0, "doc_id", frame["doc_id"].to_numpy())
             yield out
 
-    return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {key}, n int, set_id long, rare array<long>")
+    return documents.select("doc_id", "text").mapInPandas(
+        run, f"doc_id {key}, n int, set_id long, rare array<long>, homes array<long>"
+    )
 
 
-def _regions(prints: DataFrame, percent: int) -> DataFrame:
-    """``region, set_id, n, pivot``: the sets that may have a similar one among those that share a rare shingle.
+def _regions(sets: DataFrame, percent: int) -> DataFrame:
+    """``region, set_id, n``: the distinct sets that may have a similar one, in every region where they may meet it.
 
-    Sets of a shingle are sorted by size and parted wherever the next is too
-    large to be similar to the one before; sets that stand alone are dropped.
+    Sets of a rare shingle are sorted by size and parted wherever the next is
+    too large to be similar to the one before; sets that stand alone are
+    dropped. A region is named after its first set, so copies that share many
+    shingles meet in few regions.
     """
-    cells = prints.select(F.explode("rare").alias("shingle"), "set_id", "n")
+    cells = sets.select(F.explode("rare").alias("shingle"), "set_id", "n")
     by_size = Window.partitionBy("shingle").orderBy("n", "set_id")
     too_large = 100 * F.col("smaller") < percent * F.col("n")
     parted = (
-        cells.withColumn("before", F.lag("set_id").over(by_size))
-        .where(F.col("before").isNull() | (F.col("before") != F.col("set_id")))
-        .withColumn("smaller", F.lag("n").over(by_size))
+        cells.withColumn("smaller", F.lag("n").over(by_size))
         .withColumn("larger", F.lead("n").over(by_size))
         .withColumn("starts", F.col("smaller").isNull() | too_large)
-        .withColumn("part", F.sum(F.col("starts").cast("int")).over(by_size))
+        .withColumn("region", F.last(F.when(F.col("starts"), F.col("set_id")), ignorenulls=True).over(by_size))
         .where(~F.col("starts") | (100 * F.col("n") >= percent * F.col("larger")))
     )
-    region = Window.partitionBy("shingle", "part").orderBy("n", "set_id")
-    return parted.select(
-        F.xxhash64("shingle", "part").alias("region"), "set_id", "n", F.first("set_id").over(region).alias("pivot")
-    )
+    frequent = sets.select(F.explode("homes").alias("region"), "set_id", "n")
+    return parted.select("region", "set_id", "n").unionByName(frequent).distinct()
 
 
-def linked(
-    pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int, small: int, scratch: Scratch
-) -> DataFrame:
-    """The pairs ``a, b`` of set ids whose whole sets are similar enough.
+def _send(wanted: DataFrame, sets: DataFrame, texts: DataFrame, width: int, small: int, scratch: Scratch) -> DataFrame:
+    """The shingles of every set in ``wanted`` (``region, part, pivot, set_id``), sorted by region and part, pivots first.
 
-    Each partner's text travels to its ``a`` once and is compared as it
-    streams by; a set with very many partners is spread over tasks.
+    A text is read and cut once, however many regions ask for its set.
     """
-    spread = pairs.select("a", "b", F.pmod(F.xxhash64("b"), F.lit(16)).alias("salt"))
-    wanted = spread.select("a", "salt", F.col("b").alias("set_id")).unionByName(
-        spread.select("a", "salt", F.col("a").alias("set_id")).distinct()
-    )
-    wanted = scratch.keep(wanted.join(sets.select("set_id", "doc_id"), "set_id"))
-    asked = F.broadcast(wanted) if wanted.count() <= small else wanted
-    order = (F.col("set_id") != F.col("a")).alias("partner")
-    sent = texts.select("doc_id", "text").join(asked, "doc_id").select("a", "salt", order, "set_id", "text")
-    sent = sent.repartition("a", "salt").sortWithinPartitions("a", "salt", "partner")
+    asked = wanted.groupBy("set_id").agg(F.collect_list(F.struct("region", "part", "pivot")).alias("to"))
+    asked = scratch.keep(asked.join(sets, "set_id").select("doc_id", "set_id", "to"))
+    found = texts.select("doc_id", "text").join(F.broadcast(asked) if asked.count() <= small else asked, "doc_id")
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         _same_hashes_everywhere()
-        pivot, own = None, None
         for frame in batches:
-            found = []
-            for a, partner, b, text in zip(frame["a"], frame["partner"], frame["set_id"], frame["text"], strict=True):
-                s = shingles(text, width)
-                if set_id(s) != b:  # another text under the same document id
-                    continue
-                if not partner:
-                    pivot, own = a, s
-                elif pivot == a:
-                    both = len(np.intersect1d(own, s, assume_unique=True))
-                    if 100 * both >= percent * (len(own) + len(s) - both):
-                        found.append((a, b))
-            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    return sent.mapInPandas(compare, "a long, b long")
-
+            for at in range(0, len(frame), 500):
+                part = frame.iloc[at : at + 500]
+                cuts = [shingles(t, width) for t in part["text"]]
+                # another text may carry the same document id
+                same = np.array([set_id(s) == i for s, i in zip(cuts, part["set_id"], strict=True)], dtype=bool)
+                yield part[["set_id", "to"]].assign(shingles=[s.tobytes() for s in cuts])[same]
+
+    kind = "array<struct<region: long, part: int, pivot: boolean>>"
+    sent = found.select("set_id", "to", "text").mapInPandas(cut, f"set_id long, to {kind}, shingles binary")
+    each = sent.select(F.explode("to").alias("to"), "set_id", "shingles").select("to.*", "set_id", "shingles")
+    return each.repartition("region", "part").sortWithinPartitions("region", "part", F.desc("pivot"), "set_id")
+
+
+def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sorted rows of ``_send``, one frame for every region and part; a set that repeats within one comes once."""
+    rest = None
+    for frame in batches:
+        frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+        new = (frame[["region", "part"]] != frame[["region", "part"]].shift()).any(axis=1).to_numpy()
+        starts = np.flatnonzero(new)
+        for a, b in zip(starts[:-1], starts[1:], strict=True):
+            yield frame.iloc[a:b].drop_duplicates("set_id")
+        rest = frame.iloc[starts[-1] :] if len(starts) else None
+    if rest is not None:
+        yield rest.drop_duplicates("set_id")
+
+
+def join_region(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Pairs of places whose links, taken together, connect exactly the sets that links connect."""
+    n = np.array([len(s) for s in sets])
+    ends = np.cumsum(n)
+    starts = ends - n
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    member = np.zeros(codes.max() + 1, dtype=bool)
+    group, links = np.arange(len(sets)), []
+    distances: list[np.ndarray] = []
+    reach = 1 - percent / 100 + 1e-9
+    for p in range(len(sets) - 1):
+        open_ = (group != group[p]) & (100 * np.minimum(n, n[p]) >= percent * np.maximum(n, n[p]))
+        open_[:p] = False
+        for d in distances:
+            open_ &= np.abs(d - d[p]) <= reach
+        if not open_.any():
+            continue
+        own = codes[starts[p] : ends[p]]
+        member[own] = True
+        both = np.add.reduceat(member[codes], starts, dtype=np.int64)
+        member[own] = False
+        near = open_ & (100 * both >= percent * (n + n[p] - both))
+        for g in np.unique(group[near]):
+            links.append((p, int(np.flatnonzero(near & (group == g))[0])))
+            group[group == g] = group[p]
+        if len(distances) < _PIVOTS:
+            distances.append(1 - both / (n + n[p] - both))
+    return links
+
+
+def _links(sent: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect the sets of every region and part."""
 
-def components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """``set_id`` and ``component`` (the smallest id reachable) of every set in ``links`` (``a, b``)."""
-    both = scratch.keep(links.unionAll(links.select("b", "a")).toDF("a", "b").distinct())
-    labels = scratch.keep(both.groupBy("a").agg(F.least("a", F.min("b")).alias("label")))
-    while True:
-        near = both.join(labels.withColumnRenamed("a", "b"), "b").groupBy("a").agg(F.min("label").alias("near"))
-        lower = labels.join(near, "a").select("a", F.least("label", "near").alias("next"), "label")
-        # follow the label's own label, which halves the way to go
-        jump = labels.select(F.col("a").alias("next"), F.col("label").alias("beyond"))
-        moved = scratch.keep(
-            lower.join(jump, "next", "left").select("a", F.least("next", "beyond").alias("new"), "label")
-        )
-        labels = moved.select("a", F.col("new").alias("label"))
-        if moved.where(F.col("new") != F.col("label")).isEmpty():
-            return labels.toDF("set_id", "component")
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in _groups(batches):
+            ids = frame["set_id"].to_numpy()
+            found = join_region([np.frombuffer(s, dtype=np.uint64) for s in frame["shingles"]], percent)
+            yield pd.DataFrame([(ids[p], ids[q]) for p, q in found], columns=["a", "b"], dtype="int64")
 
+    return sent.mapInPandas(run, "a long, b long")
 
-def _possible(shared: Column, a: Column, b: Column, percent: int) -> Column:
-    """Whether sets of ``a`` and ``b`` shingles that share so many rare ones can be similar enough."""
 
-    def rest(n: Column) -> Column:
-        return F.ceil(percent * n / 100) - 1
+def _nearest(sent: DataFrame, percent: int) -> DataFrame:
+    """``region, set_id, n, pivot``: every set under its nearest pivot, and under others whose sets it may reach.
 
-    overlap = F.ceil(percent * (a + b) / (100 + percent))
-    return shared + F.greatest(rest(a), rest(b)) >= overlap
+    A set within reach of one whose nearest pivot is p lies at most twice the
+    reach farther from p than from its own nearest pivot.
+    """
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        margin = 2 * (1 - percent / 100) + 1e-9
+        here, pivots = None, []
+        for frame in batches:
+            rows = []
+            for region, part, pivot, name, s in frame.itertuples(index=False):
+                s = np.frombuffer(s, dtype=np.uint64)
+                if here != (region, part):
+                    here, pivots = (region, part), []
+                if pivot:
+                    pivots.append((name, s))
+                    continue
+                both = [len(np.intersect1d(s, t, assume_unique=True)) for _, t in pivots]
+                away = [1 - b / (len(s) + len(t) - b) for b, (_, t) in zip(both, pivots, strict=True)]
+                rows += [(region, name, len(s), p) for d, (p, _) in zip(away, pivots, strict=True) if d <= min(away) + margin]
+            yield pd.DataFrame(rows, columns=["region", "set_id", "n", "pivot"])
 
-def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ``pairs`` whose sets are not in one component yet, with both components."""
-    of_a = groups.toDF("a", "component_a")
-    of_b = groups.toDF("b", "component_b")
-    named = pairs.join(of_a, "a", "left").join(of_b, "b", "left")
-    named = named.withColumns({f"component_{x}": F.coalesce(f"component_{x}", x) for x in ("a", "b")})
-    return named.where(F.col("component_a") != F.col("component_b"))
+    return sent.select("region", "part", "pivot", "set_id", "shingles").mapInPandas(
+        run, "region long, set_id long, n int, pivot long"
+    )
 
 
-def _closest(pairs: DataFrame) -> DataFrame:
-    """The pair of every two components that shares most regions for its size."""
-    one, other = F.least("component_a", "component_b"), F.greatest("component_a", "component_b")
-    best = pairs.groupBy(one.alias("one"), other.alias("other")).agg(F.max_by(F.struct("a", "b"), "closeness").alias("pair"))
-    return best.select("pair.*")
+def _parted(regions: DataFrame, percent: int, most: int, send, scratch: Scratch) -> DataFrame:
+    """``region, part, pivot, set_id`` for ``_send``, with no more than about ``most`` shingles in any part."""
+    done = []
+    while True:
+        sizes = regions.groupBy("region").agg(F.sum("n").alias("total"))
+        large = scratch.keep(sizes.where(F.col("total") > most))
+        if large.isEmpty():
+            break
+        done.append(regions.join(large, "region", "left_anti").select("region", F.lit(0).alias("part"), "set_id"))
+        inside = regions.join(large, "region")
+        first = Window.partitionBy("region").orderBy("set_id")
+        pivots = inside.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= _PIVOTS)
+        parts = F.ceil(F.col("total") / most).cast("int")
+        asked = inside.select(
+            "region", F.pmod(F.xxhash64("set_id"), parts).cast("int").alias("part"), F.lit(False).alias("pivot"), "set_id"
+        ).unionByName(
+            pivots.select("region", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.lit(True).alias("pivot"), "set_id")
+        )
+        near = scratch.keep(_nearest(send(asked), percent))
+        shares = near.groupBy("region", "pivot").agg(F.sum("n").alias("share")).groupBy("region").agg(F.max("share").alias("share"))
+        dense = large.join(shares, "region").where(2 * F.col("share") > F.col("total")).select("region", "total")
+        blocks = F.ceil(2 * F.col("total") / most).cast("int")
+        block = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
+        # block i meets block j in part i * blocks + j, the smaller first
+        meets = F.transform(
+            F.sequence(F.lit(0), blocks - 1), lambda j: F.least(block, j) * blocks + F.greatest(block, j)
+        )
+        done.append(regions.join(dense, "region").select("region", F.explode(meets).alias("part"), "set_id"))
+        regions = scratch.keep(
+            near.join(dense, "region", "left_anti").select(F.xxhash64("region", "pivot").alias("region"), "set_id", "n")
+        )
+    done.append(regions.select("region", F.lit(0).alias("part"), "set_id"))
+    every = done[0]
+    for more in done[1:]:
+        every = every.unionByName(more)
+    return every.withColumn("pivot", F.lit(False))
 
 
 def _grouped(
-    documents: DataFrame, width: int, percent: int, sample_documents: int, small: int, scratch: Scratch
+    documents: DataFrame, width: int, percent: int, sample_documents: int, small: int, most: int, scratch: Scratch
 ) -> DataFrame:
     """What ``near_duplicates`` returns, over tables that last as long as ``scratch``."""
-    common = frequent_shingles(documents, width, sample_documents, least=4, most=200_000)
-    prints = scratch.keep(_prints(documents, width, percent, common))
+    frequent = frequent_shingles(documents, width, sample_documents, least=4, most=200_000)
+    prints = scratch.keep(_prints(documents, width, percent, frequent))
     known = prints.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
-    sets = scratch.keep(known.groupBy("set_id", "n").agg(F.min("doc_id").alias("doc_id")))
-
-    regions = scratch.keep(_regions(known, percent))
-    # chance meetings share a region or two; testing them can wait for the exact bound below
-    to_pivot = (
-        regions.where(F.col("set_id") != F.col("pivot"))
-        .groupBy(F.col("pivot").alias("a"), F.col("set_id").alias("b"))
-        .agg(F.count("*").alias("shared"), F.first("n").alias("n"))
-        .where(F.col("shared") * 40 >= F.col("n"))
-        .select("a", "b")
-    )
-    links = scratch.keep(linked(to_pivot, sets, documents, width, percent, small, scratch))
-    first = components(links, scratch)
+    sets = scratch.keep(known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
+    regions = scratch.keep(_regions(known.dropDuplicates(["set_id"]), percent))
 
-    cells = scratch.keep(
-        regions.join(first, "set_id", "left").select(
-            "region", "set_id", "n", F.coalesce("component", "set_id").alias("component")
-        )
-    )
-    met = cells.select("region", "component").distinct()
-    other = met.select("region", F.col("component").alias("other"))
-    apart = met.join(other, "region").where(F.col("component") < F.col("other"))
-    left = cells.select("region", "component", F.col("set_id").alias("a"), F.col("n").alias("n_a"))
-    right = cells.select("region", F.col("component").alias("other"), F.col("set_id").alias("b"), F.col("n").alias("n_b"))
-    fits = (100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))
-    open_pairs = scratch.keep(
-        apart.join(left, ["region", "component"])
-        .join(right, ["region", "other"])
-        .where(fits)
-        .groupBy("a", "b", "n_a", "n_b")
-        .agg(F.count("*").alias("shared"))
-        .where(_possible(F.col("shared"), F.col("n_a"), F.col("n_b"), percent))
-        .select("a", "b", (F.col("shared") / (F.col("n_a") + F.col("n_b"))).alias("closeness"))
-    )
-    # most components that belong together are linked by their closest pair, so few other pairs need their texts read
-    groups = first
-    for choose in (_closest, lambda pairs: pairs):
-        chosen = scratch.keep(choose(_between(open_pairs, groups)).select("a", "b"))
-        open_pairs = open_pairs.join(chosen, ["a", "b"], "left_anti")
-        links = scratch.keep(links.unionAll(linked(chosen, sets, documents, width, percent, small, scratch)))
-        groups = components(links, scratch)
+    def send(wanted: DataFrame) -> DataFrame:
+        return _send(wanted, sets, documents, width, small, scratch)
+
+    links = scratch.keep(_links(send(_parted(regions, percent, most, send, scratch)), percent))
+    groups = components(links, scratch).toDF("set_id", "component")
 
     named = sets.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     heads = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     by_set = named.join(heads, "component").select("set_id", "component_id")
     return prints.join(by_set, "set_id", "left").select(
-        "doc_id",
-        F.col("n").cast("long").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("component_id")), "doc_id"))
-        .otherwise(F.col("doc_id"))
-        .alias("component_id"),
+        "doc_id", F.col("n").cast("long").alias("n_shingles"), _component_of_row().alias("component_id")
     )
 
 
+def _component_of_row() -> Column:
+    """Rows without words or without an id stand for themselves."""
+    grouped = (F.col("n") > 0) & F.col("doc_id").isNotNull()
+    return F.when(grouped, F.col("component_id")).otherwise(F.col("doc_id"))
+
+
 def near_duplicates(
     documents: DataFrame,
     width: int = 5,
     percent: int = 75,
     sample_documents: int = 20_000,
     small: int = 1_000_000,
+    region_shingles: int = 1_000_000,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -286,6 +348,8 @@ def near_duplicates(
     texts always link; rows that share a ``doc_id`` but not their text are
     grouped each by its own text; rows with a null ``doc_id`` keep it and stand alone.
     Lists of up to ``small`` sets to compare are broadcast, longer ones are joined by shuffle.
+    A region of more than ``region_shingles`` shingles is parted among tasks.
     """
     with Scratch(documents.sparkSession) as scratch:
-        return materialise(_grouped(documents, width, percent, sample_documents, small, scratch), "near-duplicates")
+        grouped = _grouped(documents, width, percent, sample_documents, small, region_shingles, scratch)
+        return materialise(grouped, "near-duplicates")

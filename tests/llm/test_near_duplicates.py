@@ -63,3 +63,30 @@ def test_chains_of_copies_and_odd_rows(spark, documents):
 
 def test_empty_table(spark, documents):
     assert run(documents([])) == []
+
+
+def test_large_regions_are_parted(spark, documents):
+    chance = random.Random(5)
+    rows = []
+    for family in range(3):
+        base = [f"w{family}.{chance.randrange(400)}" for _ in range(70)]
+        for _ in range(60):  # copies of one text with few to many words changed
+            text = list(base)
+            for _ in range(chance.randrange(6)):
+                text[chance.randrange(70)] = f"x{chance.randrange(10**6)}"
+            rows.append((chance.randrange(10**9), " ".join(text)))
+    mixed = [f"m{i}" for i in range(40)]
+    for i in range(90):  # three kinds of text that all share a passage
+        own = [f"k{i % 3}.{j}" for j in range(60)] if i % 4 else [f"o{i}.{j}" for j in range(60)]
+        own[i % 60] = f"y{i}"
+        rows.append((chance.randrange(10**9), " ".join(mixed + own)))
+    expected = brute(rows)
+    assert len({r[2] for r in expected}) < len(rows) - 100
+    for most in (10**6, 3_000, 600):
+        assert run(documents(rows), region_shingles=most) == expected
+
+
+def test_hub_and_long_text(spark, documents):
+    long = " ".join(f"v{i % 70_001}" for i in range(200_000))
+    rows = [(1, long), (2, long + " end"), (3, long.upper()), (4, "end " * 100_000)]
+    assert run(documents(rows)) == brute(rows)
