@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moderato.llm import chat, credentials, decontamination, language, near_duplicates, pages, quality_rules, quality_trees, surrogates, tokens
+from moderato.llm import chat, credentials, decontamination, language, near_duplicates, near_vectors, pages, quality_rules, quality_trees, surrogates, tokens
 from moderato.llm.common import read
 
 
@@ -83,6 +83,11 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates.near_duplicates(read(spark, root, "documents"))
 
 
+def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicate vectors that every embedding belongs to, and how many others it links to."""
+    return near_vectors.near_vectors(read(spark, root, "embeddings"))
+
+
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of what they decode to."""
     definition = tokens.load()
