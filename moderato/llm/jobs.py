@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moderato.llm import chat, credentials, decontamination, language, near_duplicates, near_vectors, pages, quality_rules, quality_trees, surrogates, tokens
+from moderato.llm import chat, credentials, decontamination, filter_audit, language, near_duplicates, near_vectors, pages, quality_rules, quality_trees, surrogates, tokens
 from moderato.llm.common import read
 
 
@@ -88,6 +88,11 @@ def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
     return near_vectors.near_vectors(read(spark, root, "embeddings"))
 
 
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from every language, in every order that they could run in."""
+    return filter_audit.audit_filters(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of what they decode to."""
     definition = tokens.load()
