@@ -8,6 +8,7 @@ set, and those counts answer all questions about any order of the filters.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import permutations
@@ -100,15 +101,15 @@ def _survivors(rows: DataFrame) -> DataFrame:
     )
 
 
-def _steps() -> list[tuple[str, int, int, int]]:
-    """Order, step, the filters that ran before and the bit of the one that runs now."""
+def _steps() -> Column:
+    """An array of order, step, the filters that ran before and the bit of the one that runs now."""
     out = []
     for order in permutations(range(len(FILTERS))):
         before = 0
         for step, f in enumerate(order, 1):
-            out.append(("".join(FILTERS[i] for i in order), step, before, 1 << f))
+            out.append({"filter_order": "".join(FILTERS[i] for i in order), "step": step, "before": before, "now": 1 << f})
             before |= 1 << f
-    return out
+    return F.from_json(F.lit(json.dumps(out)), "array<struct<filter_order: string, step: int, before: int, now: int>>")
 
 
 def audit_filters(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -151,8 +152,7 @@ def _audited(facts: DataFrame, labels: DataFrame) -> DataFrame:
     counts = _survivors(rows).groupBy("part").agg(
         F.sort_array(F.collect_list(F.struct("filters", *kinds))).alias("survivors")
     )
-    steps = F.array(*(F.struct(*(F.lit(v) for v in s)) for s in _steps()))
-    each = counts.select("part", "survivors", F.inline(steps).alias("filter_order", "step", "before", "now"))
+    each = counts.select("part", "survivors", F.inline(_steps()))
 
     def left(filters: Column, kind: str = "every") -> Column:
         return F.get("survivors", filters)[kind]
