@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moderato.llm import chat, credentials, decontamination, filter_audit, language, near_duplicates, near_vectors, pages, quality_rules, quality_trees, surrogates, tokens
+from moderato.llm import chat, credentials, decontamination, filter_audit, language, near_duplicates, near_vectors, pages, phrases, quality_rules, quality_trees, surrogates, tokens
 from moderato.llm.common import read
 
 
@@ -93,6 +93,11 @@ def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
     return filter_audit.audit_filters(read(spark, root, "documents"), read(spark, root, "labels"))
 
 
+def set_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of every language whose words stand together more often than apart."""
+    return phrases.collocations(read(spark, root, "documents"))
+
+
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of what they decode to."""
     definition = tokens.load()
