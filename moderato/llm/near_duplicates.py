@@ -3,9 +3,10 @@
 Jaccard distance is a metric, so documents can be joined region by region
 around pivots. Nearly all documents lie at distance 1 from any given pivot,
 though, and a pivot says nothing about them. The first regions are therefore
-spanned by rare shingles: two sets that are similar enough share one of their
-rarest, and the sets that share it form a region named after one of them.
-Sets whose rare shingles occur nowhere else take no further part.
+spanned by rare shingles: two sets that are similar enough share several of
+their rarest, and the sets that share one form a region named after one of
+them. Sets that share too few of their rare shingles with any others take no
+further part.
 
 A region that is too large for one task is parted again: its sets go to the
 nearest of several pivots, and those near a border are copied across it as the
@@ -31,6 +32,7 @@ from moderato.llm.components import components
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _PIVOTS = 8
+_SHARED = 9
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
@@ -99,10 +101,27 @@ def frequent_shingles(documents: DataFrame, width: int, sample_documents: int, l
     return Frequent(shingle.view(np.uint64)[order], n[order], home[order])
 
 
+def _needed(n: int, percent: int) -> int:
+    """How many of a set's rarest shingles to look at.
+
+    A similar set shares ``percent`` in a hundred of the ``n`` shingles, so
+    only the others can be missing among the rarest; the rest of those looked
+    at, a tenth of the set or ``_SHARED`` if that is more, are shared.
+    """
+    least = -(-percent * n // 100)
+    return n - least + min(max(_SHARED, n // 10 + 1), least)
+
+
+def _shared(n: Column, percent: int) -> Column:
+    """How many of the shingles looked at a set shares with any similar set, which may be a little smaller."""
+    most = F.least(F.greatest(F.lit(_SHARED), F.floor(n / 10) + 1), F.ceil(percent * n / 100))
+    return F.floor(percent * (most - 1) / 100) + 1
+
+
 def _prints(documents: DataFrame, width: int, percent: int, frequent: Frequent) -> DataFrame:
-    """``doc_id``, set size ``n``, ``set_id`` (equal for equal sets) and the rarest shingles, one of which a partner must share.
+    """``doc_id``, set size ``n``, ``set_id`` (equal for equal sets) and the rarest shingles, of which a partner must share some.
 
-    Frequent shingles come last and are given by the region that they belong to.
+    Frequent shingles come last. Each is given by the region that it belongs to.
     """
     key = documents.schema["doc_id"].dataType.simpleString()
 
@@ -113,14 +132,14 @@ def _prints(documents: DataFrame, width: int, percent: int, frequent: Frequent)
             for text in frame["text"]:
                 s = shingles(text, width)
                 n, name, homes = len(s), set_id(s), np.zeros(0, dtype=np.int64)
-                needed = n - -(-percent * n // 100) + 1 if n else 0
+                needed = _needed(n, percent)
                 if len(frequent.shingle) and n:
                     place = np.minimum(np.searchsorted(frequent.shingle, s), len(frequent.shingle) - 1)
                     often = frequent.shingle[place] == s
                     place, s = place[often], s[~often]
                     if len(s) < needed:
                         order = np.lexsort((place, frequent.seen[place]))
-                        homes = np.unique(frequent.home[place[order][: needed - len(s)]])
+                        homes = frequent.home[place[order][: needed - len(s)]]
                 rows.append((n, name, s[:needed].view(np.int64), homes))
             out = pd.DataFrame(rows, columns=["n", "set_id", "rare", "homes"])
             out.insert(0, "doc_id", frame["doc_id"].to_numpy())
@@ -135,9 +154,12 @@ def _regions(sets: DataFrame, percent: int) -> DataFrame:
     """``region, set_id, n``: the distinct sets that may have a similar one, in every region where they may meet it.
 
     Sets of a rare shingle are sorted by size and parted wherever the next is
-    too large to be similar to the one before; sets that stand alone are
-    dropped. A region is named after its first set, so copies that share many
-    shingles meet in few regions.
+    too large to be similar to the one before. A region is named after its
+    first set, so copies that share many shingles meet in few regions.
+
+    Sets that share too few shingles with others are dropped. A set also stays
+    away from regions that hold fewer than half of the shingles it must share:
+    what two similar sets leave out together is then less than what they share.
     """
     cells = sets.select(F.explode("rare").alias("shingle"), "set_id", "n")
     by_size = Window.partitionBy("shingle").orderBy("n", "set_id")
@@ -150,7 +172,16 @@ def _regions(sets: DataFrame, percent: int) -> DataFrame:
         .where(~F.col("starts") | (100 * F.col("n") >= percent * F.col("larger")))
     )
     frequent = sets.select(F.explode("homes").alias("region"), "set_id", "n")
-    return parted.select("region", "set_id", "n").unionByName(frequent).distinct()
+    met = parted.select("region", "set_id", "n").unionByName(frequent)
+    weighed = met.groupBy("set_id", "n", "region").agg(F.count("*").alias("cells"))
+    least_first = Window.partitionBy("set_id").orderBy("cells", "region").rowsBetween(Window.unboundedPreceding, 0)
+    needed = _shared(F.col("n"), percent)
+    return (
+        weighed.withColumn("so_far", F.sum("cells").over(least_first))
+        .withColumn("all", F.sum("cells").over(Window.partitionBy("set_id")))
+        .where((F.col("all") >= needed) & (2 * F.col("so_far") > needed - 1))
+        .select("region", "set_id", "n")
+    )
 
 
 def _send(wanted: DataFrame, sets: DataFrame, texts: DataFrame, width: int, small: int, scratch: Scratch) -> DataFrame:
@@ -309,7 +340,8 @@ def _grouped(
     prints = scratch.keep(_prints(documents, width, percent, frequent))
     known = prints.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
     sets = scratch.keep(known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
-    regions = scratch.keep(_regions(known.dropDuplicates(["set_id"]), percent))
+    one_each = F.broadcast(sets) if sets.count() <= small else sets
+    regions = scratch.keep(_regions(known.join(one_each, ["set_id", "doc_id"], "left_semi"), percent))
 
     def send(wanted: DataFrame) -> DataFrame:
         return _send(wanted, sets, documents, width, small, scratch)
