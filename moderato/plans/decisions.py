@@ -16,7 +16,7 @@ from moderato.operators import classify as cl
 from moderato.operators import marks
 from moderato.operators.replay import DEFAULT_CHUNK, Replay, replay_commands
 from moderato.sources.tables import KEY, VERSIONED_TYPES, distinct_commands, read_table, records
-from moderato.sources.writers import write_dataset
+from moderato.sources.writers import upsert, write_dataset
 
 
 def _policy_records(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +49,11 @@ def run_moderate_batch(spark: SparkSession, root: str, out: str, chunk_size: int
     ``out`` must be a new folder; the input is never written. The replay is
     deterministic, so a rerun into another new folder writes the same rows.
     """
-    recs, rep = plain_replay(spark, root, chunk_size)
+    return write_replay(plain_replay(spark, root, chunk_size)[1], out)
+
+
+def write_replay(rep: Replay, out: str) -> dict[str, str]:
+    """Write the table, outcomes, changes and invalid commands of a replay to the new folder ``out``."""
     outcomes = rep.outcomes.persist()
     table = rep.table.drop("t_mod", "t_spam")
     paths = {
@@ -141,6 +145,53 @@ def delete_submissions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Records of one author are spread over this many tasks when the author's verdict is joined back to them.
+AUTHOR_SPREAD = 32
+
+
+def _spam_authors_marked(spark: SparkSession, root: str) -> DataFrame:
+    """Every record after the records of blocked authors are marked as spam, with its ``old_state`` and ``hit``."""
+    recs = _policy_records(spark, root).withColumns(
+        {"old_state": F.col("state"), "_part": F.pmod(F.xxhash64(*KEY), F.lit(AUTHOR_SPREAD))}
+    )
+    shares = recs.where(F.col("author_id").isNotNull()).groupBy("author_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("state") == st.SPAM, True)).alias("spam")
+    )
+    blocked = shares.where(2 * F.col("spam") > F.col("n"))
+    parts = F.sequence(F.lit(0).cast("long"), F.lit(AUTHOR_SPREAD - 1).cast("long"))
+    targets = blocked.select("author_id", F.explode(parts).alias("_part"))
+    return marks.mark(recs, targets, "isspam", ["author_id", "_part"]).drop("_part")
+
+
+_RECORD = [
+    "item_type", "id", "created", "last_edited", "spam_score", "moderation_score", "author_id",
+    "parent_id", "title", "body", "rating", "tags", "origin",
+]
+
+
+def block_spam_authors(spark: SparkSession, root: str) -> DataFrame:
+    """The whole table with every record of mostly-spam authors marked as spam.
+
+    An author is blocked when more than half of their records are spam.
+    """
+    return _spam_authors_marked(spark, root).select(*_RECORD, "state", "hit")
+
+
+def run_block_spam_authors(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Save the marked records by key into a new copy of the table, and a state change for each that moved."""
+    marked = _spam_authors_marked(spark, root).where("hit").persist()
+    saved = upsert(records(spark, root).select(*_RECORD), marked.select(*_RECORD), KEY)
+    changes = marked.where(F.col("old_state") != F.col("state")).select(
+        *KEY, "author_id", "old_state", F.col("state").alias("new_state")
+    )
+    paths = {
+        "records": write_dataset(saved, f"{out}/records", ["item_type"]),
+        "state_changes": write_dataset(changes, f"{out}/state_changes"),
+    }
+    marked.unpersist()
+    return paths
+
+
 def spam_reversals(spark: SparkSession, root: str) -> DataFrame:
     """Records moderators took out of spam, with how often and how often back in."""
     ch = plain_replay(spark, root)[1].changes()

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moderato.operators import classify as cl
+from moderato.operators import queues as q
+from moderato.operators.replay import Replay, replay_commands
+from moderato.plans.decisions import write_replay
 from moderato.sources import ingest
 from moderato.sources.tables import plain_records, read_table
 from moderato.sources.writers import write_dataset
@@ -31,6 +35,27 @@ def attach_scores(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return scored
 
 
+def _guestbook_replay(spark: SparkSession, root: str) -> Replay:
+    """The guestbook's own command log on its entries, under the policy of their type."""
+    entries = read_table(spark, root, "guestbook_entries").dropDuplicates(["id"])
+    scored = ingest.attach_scores(entries, GUESTBOOK_TYPE)
+    commands = read_table(spark, root, "guestbook_decisions").withColumn("item_type", F.lit(GUESTBOOK_TYPE))
+    return replay_commands(cl.classify(scored, read_table(spark, root, "thresholds")), commands)
+
+
+def moderate_guestbook(spark: SparkSession, root: str) -> DataFrame:
+    """Guestbook entries after their command log, each with its place in the review queue it joined."""
+    ranked = q.rank_in_groups(_guestbook_replay(spark, root).table, ["state"], q.QUEUE_ORDER)
+    return q.with_page(ranked).select(
+        "item_type", "id", "created", "spam_score", "moderation_score", "state", "position", "page", "author_name", "message"
+    )
+
+
+def run_moderate_guestbook(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Write the moderated entries, every column included, with outcomes, state changes and invalid commands."""
+    return write_replay(_guestbook_replay(spark, root), out)
+
+
 def _ingested(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     raw = read_table(spark, root, "submissions")
     good, bad = ingest.split_invalid_keys(raw)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from moderato.functions import states as st
 from moderato.plans.queues import _wait_micros
 from moderato.plans.states import _classified
-from moderato.sources.tables import KEY, distinct_commands, read_table
+from moderato.sources.tables import KEY, distinct_commands, read_table, records
 
 # Distinct-author estimates are exact below this many authors per queue.
 EXACT_DISTINCT_BELOW = 100
@@ -120,3 +120,20 @@ def approx_top_targets(spark: SparkSession, root: str, support: float = 0.01, ep
     summary = misra_gries(cmds, KEY, int(round(1 / epsilon)))
     merged = summary.groupBy(*KEY).agg(F.sum("_count").alias("commands"))
     return merged.where(F.col("commands") >= F.lit((support - epsilon) * n)).select(*KEY, "commands")
+
+
+def author_spam_rate_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per author and week of creation: new records, how many ended as spam or deleted after the command log."""
+    from moderato.plans.decisions import moderated_table
+
+    new = records(spark, root).select(*KEY, "author_id", "created").where(F.col("author_id").isNotNull())
+    ended = moderated_table(spark, root).select(*KEY, "state")
+    day = st.utc_day("created")
+    week = F.date_sub(day, F.weekday(day)).alias("week")
+    spam = F.count(F.when(F.col("state") == st.SPAM, True))
+    return new.join(ended, KEY, "left").groupBy("author_id", week).agg(
+        F.count(F.lit(1)).alias("records"),
+        spam.alias("spam"),
+        F.count(F.when(F.col("state").isNull(), True)).alias("deleted"),
+        (spam / F.count(F.lit(1))).alias("spam_share"),
+    )

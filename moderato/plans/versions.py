@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moderato.functions import states as st
+from moderato.operators import classify as cl
 from moderato.operators import edits as ed
 from moderato.operators import marks
 from moderato.operators import queues as q
@@ -305,6 +306,57 @@ def versioned_state_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def versioned_author_notices(spark: SparkSession, root: str) -> DataFrame:
+    """One notice per state change for the author of the version that changed."""
+    authors = history(spark, root).select(*VERSION_KEY, "author_id").where(F.col("author_id").isNotNull())
+    return versioned_state_changes(spark, root).join(authors, VERSION_KEY).select(
+        "seq", "author_id", *VERSION_KEY, "new_state"
+    )
+
+
+def run_versioned_author_notices(spark: SparkSession, root: str, log: str, action) -> int:
+    """Run ``action(df, delivery)`` on every notice not delivered before; ``log`` remembers them by ``seq``."""
+    from moderato.operators.hooks import deliver
+
+    return deliver(versioned_author_notices(spark, root), ["seq"], log, action)
+
+
+def versioned_export_review_queues(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every versioned review queue in full, in review order with pages.
+
+    With ``out``, the queues are written there as a new dataset by type and state.
+    """
+    snap = _snap(spark, root, columns=["created", "author_id", "title", "body"])
+    waiting = vs.stage_rows(snap).where(F.col("state") != st.APPROVED)
+    rows = q.full_queues(waiting).select(
+        "item_type", "state", "position", "page", "id", "version", "created", "author_id", "title", "body"
+    )
+    if out is not None:
+        write_dataset(rows, out, ["item_type", "state"])
+    return rows
+
+
+# The phrase that the search over versioned queues looks for.
+SEARCH_PHRASE = "rendrugüi"
+
+
+def search_versioned_queues(spark: SparkSession, root: str, phrase: str = SEARCH_PHRASE) -> DataFrame:
+    """Matches of ``phrase`` in title or body in every versioned queue, with their pages and counts.
+
+    A record can match in the approved queue and, with a newer version, in another.
+    """
+    snap = _snap(spark, root, columns=["created", "title", "body"])
+    queued = vs.live_rows(snap).unionByName(vs.stage_rows(snap).where(F.col("state") != st.APPROVED))
+    hits = queued.where(cl.contains_ignore_case("title", phrase) | cl.contains_ignore_case("body", phrase))
+    ranked = q.full_queues(hits.select("item_type", "state", "id", "version", "created", "title"))
+    totals = ranked.groupBy("item_type", "state").agg(F.count(F.lit(1)).alias("total_rows"))
+    return ranked.join(totals, ["item_type", "state"]).select(
+        "item_type", "state", "position", "page", "total_rows",
+        F.ceil(F.col("total_rows") / q.PAGE_SIZE).cast("long").alias("total_pages"),
+        "id", "version", "created", "title",
+    )
+
+
 def _write_history_outputs(spark: SparkSession, root: str, out: str, new_history: DataFrame, parts: DataFrame) -> dict[str, str]:
     snap = _snap(spark, root, new_history)
     return {

@@ -117,6 +117,16 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("message", T.StringType()),
         ]
     ),
+    "guestbook_decisions": T.StructType(
+        [
+            T.StructField("seq", T.LongType()),
+            T.StructField("id", T.LongType()),
+            T.StructField("expected_state", T.StringType()),
+            T.StructField("command", T.StringType()),
+            T.StructField("moderator_id", T.LongType()),
+            T.StructField("issued_at", T.TimestampType()),
+        ]
+    ),
 }
 
 # Record types whose history is versioned; commands naming them are replayed

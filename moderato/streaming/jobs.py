@@ -14,9 +14,9 @@ started again from that checkpoint without losing or repeating output.
   table (``moderato.streaming.keyed``); starting scores come from the
   static record table. A command delivered again is known by its own
   ``seq`` and ignored. A command that arrives after a later one of its record
-  has been applied makes that record's whole log run again, and the corrected
-  outcomes replace the earlier ones: ``latest_outcomes`` and
-  ``latest_changes`` read the newest of each ``seq``.
+  has been applied makes that record's whole log run again. Changes that no
+  longer hold are then withdrawn or replaced in the change feed.
+  ``latest_outcomes`` and ``latest_changes`` read the newest of each ``seq``.
 * ``reconcile_stages``: keep the full version history, Live and Stage
   current as edits arrive, writing per batch only the records it edited
   (see ``moderato.streaming.history``).
@@ -24,8 +24,6 @@ started again from that checkpoint without losing or repeating output.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +94,8 @@ def replay_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int,
 
     Writes ``out/outcomes``, ``out/changes`` and ``out/quarantine`` for the
     batch, and the new state of the records it touched to ``out/state``.
+    ``out/changes`` is a feed: a later row of a ``seq`` replaces the earlier
+    one, and a row marked ``withdrawn`` takes it back.
     """
     step = batch_id + 1
     empty = spark.createDataFrame([], _STATE_SCHEMA)
@@ -106,11 +106,14 @@ def replay_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int,
     again = log.join(late, KEY, "left_semi") if log else new.limit(0)
     starts = state.join(late, KEY, "left_anti").select(*KEY, "state_index")
     rep = replay_commands(records, new.unionByName(again), start_states=starts)
-    folder = batches.write_batch_once(rep.outcomes, f"{out}/outcomes", step)
+    number = F.lit(step).cast("long").alias("step")
+    folder = batches.write_batch_once(rep.outcomes.select("*", number), f"{out}/outcomes", step)
     # Everything else of the batch is derived from its written outcomes.
-    outcomes = spark.read.parquet(folder)
-    batches.write_batch_once(changes_of(outcomes), f"{out}/changes", step)
-    batches.write_batch_once(outcomes.where(F.col("outcome") == "invalid_command"), f"{out}/quarantine", step)
+    outcomes = spark.read.parquet(folder).drop("step")
+    feed = _corrected(changes_of(outcomes), latest_changes(spark, out, before=step), late)
+    batches.write_batch_once(feed.select("*", number), f"{out}/changes", step)
+    invalid = outcomes.where(F.col("outcome") == "invalid_command").join(new.select("seq"), "seq", "left_semi")
+    batches.write_batch_once(invalid, f"{out}/quarantine", step)
     new_state = outcomes.groupBy(*KEY).agg(
         F.max_by("state_index", "seq").alias("state_index"), F.max("seq").alias("last_seq")
     )
@@ -156,29 +159,42 @@ def changes_of(outcomes: DataFrame) -> DataFrame:
     ).select("item_type", "id", "seq", F.col("state_before").alias("old_state"), F.col("state_after").alias("new_state"))
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    """The row of every ``seq`` from the newest step that wrote one."""
+    columns = [c for c in rows.columns if c != "step"]
+    return rows.groupBy("seq").agg(F.max_by(F.struct(*columns), "step").alias("row")).select("row.*")
+
+
 def latest_outcomes(spark: SparkSession, out: str) -> DataFrame | None:
-    """The outcome of every command received so far: its row from the newest step that replayed it."""
-    steps = [
-        spark.read.parquet(f).withColumn("_step", F.lit(k))
-        for k, f in _first_per_batch(batches.committed_batches(spark, f"{out}/outcomes"))
-    ]
-    if not steps:
-        return None
-    rows = reduce(DataFrame.unionByName, steps)
-    columns = [c for c in rows.columns if c != "_step"]
-    newest = rows.groupBy("seq").agg(F.max_by(F.struct(*columns), "_step").alias("row"))
-    return newest.select("row.*")
-
-
-def latest_changes(spark: SparkSession, out: str) -> DataFrame | None:
-    """The state changes among ``latest_outcomes``."""
-    outcomes = latest_outcomes(spark, out)
-    return outcomes and changes_of(outcomes)
-
-
-def read_all_batches(spark: SparkSession, base: str) -> DataFrame | None:
-    """Union of every committed batch under ``base`` (one folder per batch id)."""
-    folders = [f for _, f in _first_per_batch(batches.committed_batches(spark, base))]
+    """The outcome of every command received so far."""
+    rows = read_all_batches(spark, f"{out}/outcomes")
+    return rows and _newest(rows)
+
+
+def latest_changes(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
+    """The change feed with its corrections worked in: one row for every change that stands."""
+    rows = read_all_batches(spark, f"{out}/changes", before)
+    return rows and _newest(rows).where(~F.col("withdrawn")).drop("withdrawn")
+
+
+def _corrected(changes: DataFrame, told: DataFrame | None, late: DataFrame) -> DataFrame:
+    """What to add to a feed that has ``told`` of changes, now that ``changes`` are known.
+
+    Records in ``late`` were replayed from their whole log: changes that came
+    out as before are not repeated, and those that did not come out are withdrawn.
+    """
+    news = changes.withColumn("withdrawn", F.lit(False))
+    if told is None:
+        return news
+    told = told.join(late, KEY, "left_semi").select(*changes.columns)
+    gone = told.join(changes.select("seq"), "seq", "left_anti").withColumn("withdrawn", F.lit(True))
+    return news.join(told, changes.columns, "left_anti").unionByName(gone)
+
+
+def read_all_batches(spark: SparkSession, base: str, before: int | None = None) -> DataFrame | None:
+    """Every committed batch under ``base`` (one folder per batch id), or those before step ``before``."""
+    found = _first_per_batch(batches.committed_batches(spark, base))
+    folders = [f for k, f in found if before is None or k < before]
     return spark.read.parquet(*folders) if folders else None
 
 

@@ -49,6 +49,13 @@ def test_state_change_stream_equals_batch(spark, odd, scratch, order):
     pieces = _arriving(_pieces(read_table(spark, odd, "decisions"), ["seq"]), order)
     _run(pieces, src, lambda: jobs.state_changes(spark, src, recs, out, ck))
     _same(jobs.latest_changes(spark, out), decisions.state_changes(spark, odd))
+    feed = sorted(spark.read.parquet(os.path.join(out, "changes")).collect(), key=lambda r: r.step)
+    stands = {r.seq: r for r in feed}
+    assert {r[:5] for r in stands.values() if not r.withdrawn} == {tuple(r) for r in decisions.state_changes(spark, odd).collect()}
+    assert any(r.withdrawn for r in feed) == (order != "log")
+    assert len({(r.seq, r.old_state, r.new_state, r.withdrawn, r.step) for r in feed}) == len(feed)
+    invalid = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert invalid.count() == invalid.select("seq").distinct().count() > 0
     outcomes = jobs.latest_outcomes(spark, out).drop("moderator_id", "issued_at", "state_index")
     _same(outcomes, decisions.command_outcomes(spark, odd))
 
