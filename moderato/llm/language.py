@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-WORD = re.compile(r"[^\W\d_]+")
+#: Signs that count as part of a word but are no letters: digits, fractions, raised numbers and the like.
+NUMBERS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha())
+WORD = re.compile(rf"[^\W_{NUMBERS}]+")
 
 #: First code point of each range of letters and the script it belongs to.
 SCRIPTS = (

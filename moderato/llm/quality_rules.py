@@ -211,7 +211,9 @@ def fit(
     for k in FEATURES:
         good = found[f"good_{k}"] or []
         middle = found[f"junk_{k}"] or []
-        cuts.append(sorted({*good, *middle[:: max(1, len(middle) // (bins - 3))]})[: bins - 1])
+        every = sorted({*good, *middle})
+        most = min(bins - 1, len(every))  # thinned evenly, both ends kept
+        cuts.append([every[i * (len(every) - 1) // max(1, most - 1)] for i in range(most)])
     binned = [
         sum((F.when(F.col(k) > e, 1).otherwise(0) for e in edges), F.lit(0)).alias(f"bin_{k}")
         for k, edges in zip(FEATURES, cuts, strict=True)

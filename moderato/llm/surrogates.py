@@ -59,7 +59,8 @@ _PARTICLE = r"(?:von|van|zu|de|der|den|del|la|di|da|du)\s"
 _GIVEN = rf"(?:{'|'.join(_NAMES)})\b"
 _TITLE = r"(?:Mrs?|Ms|Dr|Herrn?|Frau|Mme|Sra?|Señora?)\b\.?\s"
 ENTITY = re.compile(
-    r"(?P<email>[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
+    # a run of signs that can stand in an address is tried once, from its start
+    r"(?<![\w.+-])(?:(?![A-Za-z0-9])[\w.+-])*+(?P<email>[A-Za-z0-9][\w.+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?<![\w.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\w]|\.\d)"
     r"|(?<![\w.])(?P<card>\d{4}(?:[ -]?\d{4}){3})(?!\w)"
     r"|(?<![\w.])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\)[ ]?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4})(?!\w)"
@@ -195,8 +196,8 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     """``doc_id``, ``text`` with surrogates, and ``entities`` (kind, start and end in the new text).
 
     Each whole text is read once. Every input row gives one output row; a null
-    text stays null, and a text without personal data stays as it is. Fails
-    rather than give two entities of a document one surrogate.
+    text stays null, and a text without personal data stays as it is. Where two
+    entities of a document would get one surrogate, the later one is drawn again.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     secret = key.encode()
@@ -206,17 +207,22 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
             return text, []
         out, found, at, size = [], [], 0, 0
         made: dict[tuple[str, str], str] = {}
+        taken: set[tuple[str, str]] = set()
         for start, end, group in entities(text):
             own = group, text[start:end]
             if own not in made:
-                made[own] = surrogate(*own, secret)
+                new = surrogate(*own, secret)
+                draws = 0
+                while (group, new) in taken:
+                    draws += 1
+                    new = surrogate(*own, secret + b"#%d" % draws)
+                made[own] = new
+                taken.add((group, new))
             out += [text[at:start], made[own]]
             size += start - at
             found.append({"kind": group, "start": size, "end": size + len(made[own])})
             size += len(made[own])
             at = end
-        if len({(g, s) for (g, _), s in made.items()}) != len(made):
-            raise ValueError("two entities got one surrogate")
         return "".join([*out, text[at:]]), found
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

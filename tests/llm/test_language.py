@@ -33,3 +33,12 @@ def test_nothing_learned(spark, documents):
     model = language.fit(documents([]))
     assert [r.lang_pred for r in language.identify(documents([(1, "some text")]), model).collect()] == ["und"]
     assert language.identify(documents([]), model).count() == 0
+
+
+def test_numbers_are_no_letters(spark, documents):
+    rows = [(i, f"the and of house {i}" if i % 2 else f"der und das haus {i}") for i in range(40)]
+    learned = documents(rows).selectExpr("doc_id", "text", "if(doc_id % 2 = 1, 'en', 'de') AS lang")
+    odd = documents([(1, "½ ² 12 Ⅳ"), (2, "² house and the"), (3, "_ 7"), (4, None)])
+    got = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(odd, language.fit(learned)).collect()}
+    assert {i for i, (lang, _) in got.items() if lang == "und"} == {1, 3, 4}
+    assert got[2][0] == "en"

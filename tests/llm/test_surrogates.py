@@ -66,3 +66,13 @@ def test_texts(spark, odd, documents):
         assert len(old) == len(new) and not set(old) & set(new)
         pairs |= {(a, b) for a, b in zip(old, new, strict=True)}
     assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs}) > 20
+
+
+def test_long_runs_and_clashing_surrogates(spark, documents):
+    # addresses and runs of letters made up for the test
+    hosts = " ".join(f"192.0.2.{i} 113.46.60.{i}" for i in range(1, 255))
+    rows = [(1, "aB3" * 400_000), (2, "a.b-" * 300_000 + " _jo@mail.example"), (3, hosts)]
+    out = {r.doc_id: r for r in surrogates.pseudonymise(documents(rows), "change this key for every release").collect()}
+    assert out[1].text == rows[0][1]
+    assert "jo@mail.example" not in out[2].text
+    assert len(set(out[3].text.split())) == len(hosts.split())
