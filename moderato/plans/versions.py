@@ -234,11 +234,19 @@ def reconcile(stored: DataFrame, new_history: DataFrame, touched: DataFrame, thr
     return kept.select(*_RECONCILED).unionByName(vs.published(fresh, _RECONCILED[1:]))
 
 
-def reconcile_stages(spark: SparkSession, root: str) -> DataFrame:
-    """Live and Stage after the edit log, rebuilding only touched records."""
-    stored = vs.published(_snap(spark, root), _RECONCILED[1:])
-    touched = ed.valid_edits(_edits(spark, root)).select(*KEY).distinct()
-    return reconcile(stored, _new_history(spark, root).select(*_ROW), touched, _thresholds(spark, root))
+def reconcile_stages(spark: SparkSession, root: str, stored: DataFrame | None = None) -> DataFrame:
+    """Live and Stage after the edit log, rebuilding only touched records.
+
+    ``stored`` is what an earlier run published; its rows of untouched records
+    stay as they are, and only the history of touched ones is worked on.
+    Without it, the stages before the edits are derived from the history.
+    """
+    if stored is None:
+        stored = vs.published(_snap(spark, root, columns=[]), _RECONCILED[1:])
+    edits = _edits(spark, root)
+    touched = ed.valid_edits(edits).select(*KEY).distinct()
+    edited = ed.apply_edits(history(spark, root).join(touched, KEY, "left_semi"), edits)
+    return reconcile(stored, edited.select(*_ROW), touched, _thresholds(spark, root))
 
 
 def live_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -383,9 +391,14 @@ def run_delete_all_versions(spark: SparkSession, root: str, out: str) -> dict[st
     return _write_history_outputs(spark, root, out, remaining, parts)
 
 
-def run_reconcile_stages(spark: SparkSession, root: str, out: str) -> dict[str, str]:
-    """Write the reconciled Live and Stage rows as a new dataset, by stage and type."""
-    return {"published": write_dataset(reconcile_stages(spark, root), f"{out}/published", ["stage", "item_type"])}
+def run_reconcile_stages(spark: SparkSession, root: str, out: str, stored: str | None = None) -> dict[str, str]:
+    """Write the reconciled Live and Stage rows as a new dataset, by stage and type.
+
+    ``stored`` is the folder that an earlier run of this job published.
+    """
+    before = None if stored is None else spark.read.parquet(stored)
+    rows = reconcile_stages(spark, root, before)
+    return {"published": write_dataset(rows, f"{out}/published", ["stage", "item_type"])}
 
 
 def run_moderate_versions_batch(spark: SparkSession, root: str, out: str) -> dict[str, str]:

@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from moderato.sources.tables import SCHEMAS
+
 
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -46,3 +48,21 @@ def odd():
 @pytest.fixture
 def scratch(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture
+def made(spark, scratch):
+    """A data folder with the tables of another, some of them replaced."""
+
+    def make(root, **tables):
+        folder = os.path.join(scratch, f"made-{len(os.listdir(scratch))}")
+        os.makedirs(folder)
+        for name in SCHEMAS:
+            target = f"{folder}/{name}.parquet"
+            if name in tables:
+                tables[name].coalesce(1).write.parquet(target)
+            else:
+                os.symlink(f"{root}/{name}.parquet", target)
+        return folder
+
+    return make

@@ -9,24 +9,6 @@ from moderato.sources.tables import SCHEMAS, history, read_table, records
 from tests.frames import duck, rows, spark_rows
 
 
-@pytest.fixture
-def made(spark, scratch):
-    """A data folder with the tables of another, some of them replaced."""
-
-    def make(root, **tables):
-        folder = os.path.join(scratch, f"made-{len(os.listdir(scratch))}")
-        os.makedirs(folder)
-        for name in SCHEMAS:
-            target = f"{folder}/{name}.parquet"
-            if name in tables:
-                tables[name].coalesce(1).write.parquet(target)
-            else:
-                os.symlink(f"{root}/{name}.parquet", target)
-        return folder
-
-    return make
-
-
 def _by_key(df, size):
     return {tuple(r)[:size]: tuple(r)[size:] for r in df.collect()}
 

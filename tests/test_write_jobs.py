@@ -3,9 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from moderato.operators.hooks import deliver
 from moderato.plans import decisions, intake, queues, versions
+from moderato.sources.tables import read_table
 
 
 def _rows(df):
@@ -108,3 +110,19 @@ def test_a_stopped_delivery_is_repeated_as_it_was(spark, scratch):
     assert deliver(spark.range(5).toDF("seq"), ["seq"], log, action) == 5
     assert deliver(spark.range(5).toDF("seq"), ["seq"], log, action) == 0
     assert calls == [(0, [0, 1, 2]), (0, [0, 1, 2]), (1, [3, 4])]
+
+
+def test_reconcile_updates_a_stored_snapshot(spark, sf001, made, scratch):
+    edits = read_table(spark, sf001, "revision_edits")
+    none = made(sf001, revision_edits=edits.limit(0))
+    first = versions.run_reconcile_stages(spark, none, os.path.join(scratch, "first"))["published"]
+    # scores changed by hand since: rows of untouched records must keep them
+    stale = spark.read.parquet(first).withColumn("spam_score", F.lit(-7.0))
+    stale.write.partitionBy("stage", "item_type").parquet(os.path.join(scratch, "stale"))
+    paths = versions.run_reconcile_stages(spark, sf001, os.path.join(scratch, "next"), os.path.join(scratch, "stale"))
+    key = ["stage", "item_type", "id", "version"]
+    got = spark.read.parquet(paths["published"])
+    assert _rows(got.select(*key)) == _rows(versions.reconcile_stages(spark, sf001).select(*key))
+    touched = edits.where(F.col("op").isin("append", "amend", "delete", "delete_all")).select("item_type", "id")
+    assert got.join(touched, ["item_type", "id"], "left_anti").where("spam_score <> -7").count() == 0
+    assert got.join(touched, ["item_type", "id"], "left_semi").where("spam_score = -7").count() == 0
