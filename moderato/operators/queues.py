@@ -44,6 +44,23 @@ def top_positions(df: DataFrame, group_cols: list[str], order_cols: list[str], k
     )
 
 
+def busy_keys(log: DataFrame, key: list[str], most: int) -> DataFrame:
+    """Keys that have more than ``most`` rows in ``log``."""
+    return log.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most).select(*key)
+
+
+def first_in_groups(log: DataFrame, key: list[str], order: str, n: int) -> tuple[DataFrame, DataFrame]:
+    """The first ``n`` rows of every key, and all others.
+
+    For ``n`` below 1,000 Spark drops later rows in every task before it ranks
+    them, so no task sorts all rows of a busy key.
+    """
+    last = top_positions(log.select(*key, order), key, [order], n).groupBy(*key).agg(F.max(order).alias("_last"))
+    cut = log.join(last, key)
+    early = F.col(order) <= F.col("_last")
+    return cut.where(early).drop("_last"), cut.where(~early).drop("_last")
+
+
 def rank_in_groups(df: DataFrame, group_cols: list[str], order_cols: list[str]) -> DataFrame:
     """Add a consecutive 0-based ``position`` within each group, for all rows.
 

@@ -8,11 +8,20 @@ Stage move after every command, so demoting the Live version exposes an older
 approved one to the next command. The log of a record is therefore folded in
 ``seq`` order over the record's version scores (numbers and two scores per
 version; titles and bodies stay out of the fold).
+
+Skew: one record may draw a large share of all commands, too many for one
+fold. Its versions are then taken off from the top. The newest version meets
+every command first, and it answers them exactly as a plain record would, so
+its part of the log is replayed in parallel ranges. Only two kinds of command
+reach the versions below: those for the approved view while the newest version
+is not approved, and all that follow its deletion. What is passed on is again a
+command log on a shorter history, until so little is left that one fold does it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +29,15 @@ from pyspark.sql import types as T
 
 from moderato.functions import transitions as tr
 from moderato.functions.states import plain_state
-from moderato.sources.tables import KEY, VERSION_KEY
+from moderato.operators.queues import busy_keys, first_in_groups
+from moderato.operators.replay import COMMAND_COLUMNS, DEFAULT_CHUNK, replay_commands
+from moderato.operators.versions import latest_matching
+from moderato.sources.tables import KEY, VERSION_KEY, distinct_commands
+from moderato.sources.writers import checkpoint
+
+# Each round first folds this many commands of a busy record over all its
+# versions: a log with many deletes uses up its versions there, not one a round.
+FOLDED_FIRST = 512
 
 _V = T.StructType(
     [
@@ -29,6 +46,7 @@ _V = T.StructType(
         T.StructField("m", T.DoubleType()),
     ]
 )
+_SCORED = [*VERSION_KEY, "spam_score", "moderation_score", "t_spam", "t_mod"]
 _OUT = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -135,8 +153,8 @@ def _step(t_spam, t_mod):
     return step
 
 
-def replay_versioned(classified_history: DataFrame, commands: DataFrame) -> VersionedReplay:
-    """Replay ``commands`` on a history carrying ``t_mod`` and ``t_spam``."""
+def _fold(classified_history: DataFrame, commands: DataFrame) -> VersionedReplay:
+    """Replay with one fold per record; ``scores`` also carries ``t_spam`` and ``t_mod``."""
     cmds = commands.select("seq", *KEY, "command", "expected_state").withColumns(
         {
             "_cmd": tr.command_code(),
@@ -171,14 +189,79 @@ def replay_versioned(classified_history: DataFrame, commands: DataFrame) -> Vers
     folded = j.select(*KEY, "t_spam", "t_mod", "_vers", F.aggregate("_log", zero, _step(t_spam, t_mod)).alias("_r"))
     outs = folded.select(*KEY, F.explode("_r.outs").alias("_o")).select(*KEY, "_o.*")
     outcomes = outs.join(cmds.dropDuplicates(["seq"]).select("seq", "command", "expected_state"), "seq")
-    replayed = folded.select(*KEY, F.explode("_r.vers").alias("_v")).select(
+    replayed = folded.select(*KEY, "t_spam", "t_mod", F.explode("_r.vers").alias("_v")).select(
         *KEY,
+        "t_spam",
+        "t_mod",
         F.col("_v.version").alias("version"),
         F.col("_v.s").alias("spam_score"),
         F.col("_v.m").alias("moderation_score"),
     )
     tracked_keys = folded.select(*KEY, F.explode("_vers").alias("_v")).select(*KEY, F.col("_v.version").alias("version"))
-    untouched = classified_history.join(tracked_keys, VERSION_KEY, "left_anti").select(
-        *VERSION_KEY, "spam_score", "moderation_score"
-    )
+    untouched = classified_history.join(tracked_keys, VERSION_KEY, "left_anti").select(*_SCORED)
     return VersionedReplay(outcomes=outcomes, scores=untouched.unionByName(replayed))
+
+
+def _settled(outcomes: DataFrame, newest: DataFrame) -> DataFrame:
+    """Outcomes on the newest versions in the form of the versioned replay."""
+    applied = F.col("outcome") == tr.APPLIED
+    versions = newest.select(*KEY, F.col("version").alias("_version"))
+    return outcomes.join(versions, KEY, "left").select(
+        "seq", *KEY, "outcome", "command", "expected_state",
+        F.when(applied, F.col("_version")).alias("target_version"),
+        F.when(applied, F.col("state_before")).alias("state_before"),
+        F.when(applied, F.col("state_after")).alias("state_after"),
+    )
+
+
+def _replay_busy(versions: DataFrame, log: DataFrame, chunk_size: int) -> VersionedReplay:
+    """Replay records with long logs, newest version by newest version."""
+    outcomes, scores = [], []
+    columns = log.columns
+    while not busy_keys(log, KEY, chunk_size).isEmpty():
+        first, rest = first_in_groups(log, KEY, "seq", min(chunk_size, FOLDED_FIRST))
+        folded = _fold(versions, first)
+        outcomes.append(checkpoint(folded.outcomes))
+        versions = checkpoint(folded.scores)
+
+        newest = checkpoint(latest_matching(versions, F.lit(True)))
+        replay = replay_commands(newest, rest, chunk_size)
+        answered = checkpoint(replay.outcomes)
+        scores.append(checkpoint(replay.table.select(*_SCORED)))
+        missed = F.col("outcome") == tr.NOT_FOUND
+        passed = missed & (F.col("state_before").isNull() | (F.col("expected_state") == "approved"))
+
+        versions = versions.join(newest, VERSION_KEY, "left_anti")
+        remaining = versions.select(*KEY).distinct().withColumn("_older", F.lit(True))
+        answered = answered.join(remaining, KEY, "left").withColumn("_passed", passed & F.col("_older").isNotNull())
+        outcomes.append(_settled(answered.where(~F.col("_passed")), newest))
+        log = checkpoint(answered.where("_passed").select(*columns))
+    last = _fold(versions, log)
+    outcomes.append(last.outcomes)
+    scores.append(last.scores)
+    return VersionedReplay(
+        outcomes=reduce(DataFrame.unionByName, outcomes), scores=reduce(DataFrame.unionByName, scores)
+    )
+
+
+def replay_versioned(
+    classified_history: DataFrame, commands: DataFrame, chunk_size: int = DEFAULT_CHUNK
+) -> VersionedReplay:
+    """Replay ``commands`` on a history carrying ``t_mod`` and ``t_spam``.
+
+    Records with more than ``chunk_size`` commands are replayed in parallel
+    ranges, all others in one fold each. Delivered copies of a command count once.
+    """
+    result = ["item_type", "id", "version", "spam_score", "moderation_score"]
+    busy = busy_keys(commands, KEY, chunk_size)
+    if busy.isEmpty():
+        replay = _fold(classified_history, commands)
+        return VersionedReplay(outcomes=replay.outcomes, scores=replay.scores.select(*result))
+    busy = checkpoint(busy)
+    versions = classified_history.select(*_SCORED)
+    log = distinct_commands(commands.select(*COMMAND_COLUMNS).join(busy, KEY, "left_semi"))
+    hot = _replay_busy(checkpoint(versions.join(busy, KEY, "left_semi")), checkpoint(log), chunk_size)
+    others = _fold(versions.join(busy, KEY, "left_anti"), commands.join(busy, KEY, "left_anti"))
+    return VersionedReplay(
+        outcomes=others.outcomes.unionByName(hot.outcomes), scores=others.scores.unionByName(hot.scores).select(*result)
+    )
