@@ -64,6 +64,18 @@ class VersionedReplay:
     scores: DataFrame  # item_type, id, version, spam_score, moderation_score of surviving versions
 
 
+def changes_of(outcomes: DataFrame) -> DataFrame:
+    """Applied commands that moved a version to another plain state."""
+    return outcomes.where(
+        (F.col("outcome") == tr.APPLIED)
+        & (F.col("state_after") != "deleted")
+        & (F.col("state_before") != F.col("state_after"))
+    ).select(
+        "item_type", "id", "seq", F.col("target_version").alias("version"),
+        F.col("state_before").alias("old_state"), F.col("state_after").alias("new_state"),
+    )
+
+
 def _state(s, m, t_spam, t_mod):
     return plain_state(s, m, t_spam, t_mod)
 

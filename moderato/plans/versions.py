@@ -11,7 +11,7 @@ from moderato.operators import edits as ed
 from moderato.operators import marks
 from moderato.operators import queues as q
 from moderato.operators import versions as vs
-from moderato.operators.versioned_replay import replay_versioned
+from moderato.operators.versioned_replay import changes_of, replay_versioned
 from moderato.policy import with_policy
 from moderato.sources.tables import KEY, VERSION_KEY, VERSIONED_TYPES, history, read_table
 from moderato.sources.writers import write_dataset
@@ -303,15 +303,7 @@ def versioned_command_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def versioned_state_changes(spark: SparkSession, root: str) -> DataFrame:
     """State-change feed of commands on versioned records."""
-    o = _versioned_replay(spark, root)[1].outcomes
-    return o.where(
-        (F.col("outcome") == "applied")
-        & (F.col("state_after") != "deleted")
-        & (F.col("state_before") != F.col("state_after"))
-    ).select(
-        "item_type", "id", "seq", F.col("target_version").alias("version"),
-        F.col("state_before").alias("old_state"), F.col("state_after").alias("new_state"),
-    )
+    return changes_of(_versioned_replay(spark, root)[1].outcomes)
 
 
 def versioned_author_notices(spark: SparkSession, root: str) -> DataFrame:
@@ -406,17 +398,18 @@ def run_moderate_versions_batch(spark: SparkSession, root: str, out: str) -> dic
 
     The new history keeps every payload column of the surviving versions.
     """
-    h, rep = _versioned_replay(spark, root)
-    scores = rep.scores.select(*VERSION_KEY, F.col("spam_score").alias("_s"), F.col("moderation_score").alias("_m"))
+    replay = _versioned_replay(spark, root)[1]
+    outcomes = spark.read.parquet(write_dataset(replay.outcomes, f"{out}/command_outcomes"))
+    scores = replay.scores.select(*VERSION_KEY, F.col("spam_score").alias("_s"), F.col("moderation_score").alias("_m"))
     new = history(spark, root).join(scores, VERSION_KEY).withColumns(
         {"spam_score": F.col("_s"), "moderation_score": F.col("_m")}
     ).select(*_ROW)
-    snap = _snap(spark, root, new)
-    outcomes = versioned_command_outcomes(spark, root)
+    moderated = spark.read.parquet(write_dataset(new, f"{out}/history", ["item_type"]))
+    snap = _snap(spark, root, moderated)
     return {
-        "history": write_dataset(new, f"{out}/history", ["item_type"]),
+        "history": f"{out}/history",
         "live": write_dataset(vs.live_rows(snap).select(*_ROW), f"{out}/live", ["item_type"]),
         "stage": write_dataset(vs.stage_rows(snap).select(*_ROW), f"{out}/stage", ["item_type"]),
-        "command_outcomes": write_dataset(outcomes, f"{out}/command_outcomes"),
-        "state_changes": write_dataset(versioned_state_changes(spark, root), f"{out}/state_changes"),
+        "command_outcomes": f"{out}/command_outcomes",
+        "state_changes": write_dataset(changes_of(outcomes), f"{out}/state_changes"),
     }

@@ -110,7 +110,7 @@ def replay_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int,
     folder = batches.write_batch_once(rep.outcomes.select("*", number), f"{out}/outcomes", step)
     # Everything else of the batch is derived from its written outcomes.
     outcomes = spark.read.parquet(folder).drop("step")
-    feed = _corrected(changes_of(outcomes), latest_changes(spark, out, before=step), late)
+    feed = corrected(changes_of(outcomes), latest_changes(spark, out, before=step), late)
     batches.write_batch_once(feed.select("*", number), f"{out}/changes", step)
     invalid = outcomes.where(F.col("outcome") == "invalid_command").join(new.select("seq"), "seq", "left_semi")
     batches.write_batch_once(invalid, f"{out}/quarantine", step)
@@ -177,7 +177,7 @@ def latest_changes(spark: SparkSession, out: str, before: int | None = None) ->
     return rows and _newest(rows).where(~F.col("withdrawn")).drop("withdrawn")
 
 
-def _corrected(changes: DataFrame, told: DataFrame | None, late: DataFrame) -> DataFrame:
+def corrected(changes: DataFrame, told: DataFrame | None, late: DataFrame) -> DataFrame:
     """What to add to a feed that has ``told`` of changes, now that ``changes`` are known.
 
     Records in ``late`` were replayed from their whole log: changes that came

@@ -11,7 +11,7 @@ from moderato.operators import classify as cl
 from moderato.plans import decisions, versions
 from moderato.sources.tables import history, read_table, records
 from moderato.streaming import history as history_state
-from moderato.streaming import jobs
+from moderato.streaming import jobs, versioned
 
 
 def _pieces(df, order, parts=3):
@@ -60,6 +60,17 @@ def test_state_change_stream_equals_batch(spark, odd, scratch, order):
     _same(outcomes, decisions.command_outcomes(spark, odd))
 
 
+@pytest.mark.parametrize("order", ["log", "mixed"])
+def test_versioned_change_stream_equals_batch(spark, odd, scratch, order):
+    src, out, ck = (os.path.join(scratch, d) for d in ["src", "out", "ck"])
+    pieces = _arriving(_pieces(read_table(spark, odd, "decisions"), ["seq"]), order)
+    thresholds = read_table(spark, odd, "thresholds")
+    _run(pieces, src, lambda: versioned.state_changes(spark, src, history(spark, odd), thresholds, out, ck))
+    want = versions.versioned_state_changes(spark, odd)
+    assert want.count() > 0
+    _same(jobs.latest_changes(spark, out), want)
+
+
 @pytest.mark.parametrize(("order", "compact_every"), [("log", 8), ("reversed", 2), ("mixed", 8)])
 def test_reconcile_stream_equals_batch(spark, odd, scratch, order, compact_every):
     src, out, ck = (os.path.join(scratch, d) for d in ["src", "out", "ck"])
