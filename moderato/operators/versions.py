@@ -8,7 +8,8 @@ version is newer.
 
 Live and Stage are computed in one aggregation per record with ``max_by``,
 which Spark pre-aggregates in every map task, so even a record with a huge
-history contributes one partial row per task to the shuffle.
+history contributes one partial row per task to the shuffle. Where texts are
+wanted, ``published_rows`` fetches them after the versions have been picked.
 
 When Live and Stage come from the same history under the same policy, the
 versioned views are simple tests of the Stage row's plain state:
@@ -47,6 +48,20 @@ def snapshots(classified: DataFrame) -> DataFrame:
     )
 
 
+def published_rows(history: DataFrame, thresholds: DataFrame | None) -> DataFrame:
+    """Live and Stage rows with every column of ``history`` and a ``stage`` column.
+
+    The versions are picked by number and scores alone; texts are fetched for
+    the picked versions only, in one join for both stages.
+    """
+    scores = classify_versions(history.select(*VERSION_KEY, "spam_score", "moderation_score"), thresholds)
+    newest = scores.groupBy(*KEY).agg(
+        F.max(F.when(F.col("state") == st.APPROVED, F.col("version"))).alias(LIVE), F.max("version").alias(STAGE)
+    )
+    picked = newest.unpivot(KEY, [LIVE, STAGE], "stage", "version").where(F.col("version").isNotNull())
+    return history.join(picked, VERSION_KEY)
+
+
 def stage_rows(snap: DataFrame) -> DataFrame:
     return snap.select(*KEY, "stage.*")
 

@@ -33,14 +33,19 @@ def _snap(
     return vs.snapshots(vs.classify_versions(h, _thresholds(spark, root)))
 
 
+def _published(spark: SparkSession, root: str) -> DataFrame:
+    """Live and Stage with all their columns, told apart by ``stage``."""
+    return vs.published_rows(history(spark, root), _thresholds(spark, root))
+
+
 def live_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Each record's newest approved version, public while newer edits wait."""
-    return vs.live_rows(_snap(spark, root)).select(*_ROW)
+    return _published(spark, root).where(F.col("stage") == vs.LIVE).select(*_ROW)
 
 
 def stage_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Each record's newest version, whatever its state."""
-    return vs.stage_rows(_snap(spark, root)).select(*_ROW)
+    return _published(spark, root).where(F.col("stage") == vs.STAGE).select(*_ROW)
 
 
 _PUBLISHED = ["item_type", "id", "version", "spam_score", "moderation_score", "title", "body"]
@@ -48,16 +53,13 @@ _PUBLISHED = ["item_type", "id", "version", "spam_score", "moderation_score", "t
 
 def publish_versions(spark: SparkSession, root: str) -> DataFrame:
     """Live and Stage rows of every versioned record."""
-    return vs.published(_snap(spark, root), _PUBLISHED)
+    return _published(spark, root).select("stage", *_PUBLISHED)
 
 
 def run_publish_versions(spark: SparkSession, root: str, out: str) -> dict[str, str]:
-    """Write Live and Stage, every payload column included, partitioned by type."""
-    snap = _snap(spark, root)
-    return {
-        "live": write_dataset(vs.live_rows(snap).drop("t_mod", "t_spam", "state"), f"{out}/live", ["item_type"]),
-        "stage": write_dataset(vs.stage_rows(snap).drop("t_mod", "t_spam", "state"), f"{out}/stage", ["item_type"]),
-    }
+    """Write Live and Stage, every payload column included, in one pass; each is partitioned by type."""
+    published = write_dataset(_published(spark, root), f"{out}/published", ["stage", "item_type"])
+    return {"live": f"{published}/stage={vs.LIVE}", "stage": f"{published}/stage={vs.STAGE}"}
 
 
 def version_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -149,7 +151,7 @@ def approved_content(spark: SparkSession, root: str) -> DataFrame:
 
     cols = ["item_type", "id", "version", "created", "spam_score", "moderation_score", "title", "body"]
     plain = _view(spark, root, "approved").withColumn("version", F.lit(None).cast("long")).select(*cols)
-    live = vs.live_rows(_snap(spark, root)).select(*cols)
+    live = _published(spark, root).where(F.col("stage") == vs.LIVE).select(*cols)
     return plain.unionByName(live)
 
 
