@@ -91,6 +91,23 @@ def rank_in_groups(df: DataFrame, group_cols: list[str], order_cols: list[str])
     ).drop("_mid", "_part", "_first", "_offset")
 
 
+def totals_before(df: DataFrame, group_cols: list[str], order: str, columns: list[str]) -> DataFrame:
+    """Replace ``columns`` by their sums over all earlier rows of the group.
+
+    ``order`` is unique within a group. A large group is spread over tasks:
+    each adds up its own range, and the totals of earlier ranges are added.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = checkpoint(df.repartitionByRange(n, *group_cols, order).withColumn("_part", F.spark_partition_id()))
+    groups = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("_part", *group_cols).agg(*(F.sum(c).alias(f"_{c}") for c in columns))
+    offsets = parts.select("_part", *group_cols, *(F.coalesce(F.sum(f"_{c}").over(groups), F.lit(0)).alias(f"_{c}") for c in columns))
+    rows = Window.partitionBy("_part", *group_cols).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    own = ranged.withColumns({c: F.coalesce(F.sum(c).over(rows), F.lit(0)) for c in columns})
+    summed = own.join(offsets, ["_part", *group_cols]).withColumns({c: F.col(c) + F.col(f"_{c}") for c in columns})
+    return summed.select(*df.columns)
+
+
 def with_page(df: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     return df.withColumn("page", F.floor(F.col("position") / page_size).cast("long"))
 

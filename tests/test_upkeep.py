@@ -4,8 +4,9 @@ import os
 
 import pytest
 
-from moderato.plans import review, upkeep, versions
-from moderato.sources.tables import history, read_table
+from moderato.plans import decisions, review, upkeep, versions
+from moderato.policy import with_policy
+from moderato.sources.tables import history, read_table, records
 from tests.frames import spark_rows
 
 
@@ -60,3 +61,31 @@ def test_review_changes(spark, request, which):
     got = review.review_changes(spark, root).collect()
     assert len(got) == len(expected)
     assert {(r.item_type, r.id): tuple(r)[2:] for r in got} == expected
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_tune_spam_thresholds(spark, request, which):
+    root = request.getfixturevalue(which)
+    scores = {(r.item_type, r.id, None): r.spam_score for r in records(spark, root).collect()}
+    scores |= {(r.item_type, r.id, r.version): r.spam_score for r in history(spark, root).collect()}
+    outcomes = [(r.seq, (r.item_type, r.id, None), r) for r in decisions.command_outcomes(spark, root).collect()]
+    outcomes += [(r.seq, (r.item_type, r.id, r.target_version), r) for r in versions.versioned_command_outcomes(spark, root).collect()]
+    last = {}
+    for _, item, r in sorted(outcomes, key=lambda x: x[0]):
+        if r.outcome == "applied" and r.command in ("approve", "isham", "isspam"):
+            last[item] = r.command == "isspam"
+    types = spark.createDataFrame(sorted({(i[0],) for i in last}), "item_type string")
+    expected = {}
+    for t in with_policy(types, read_table(spark, root, "thresholds")).collect():
+        items = [(scores[i], bad) for i, bad in last.items() if i[0] == t.item_type]
+        rows = []
+        for limit in {s for s, _ in items if s is not None and 0 < s < float("inf")} | {t.t_spam}:
+            reached = [s is not None and s >= limit for s, _ in items]
+            missed = sum(bad and not r for r, (_, bad) in zip(reached, items))
+            wrong = sum(r and not bad for r, (_, bad) in zip(reached, items))
+            rows.append((limit, missed, wrong, missed + wrong, limit == t.t_spam))
+        best = min(rows, key=lambda r: (r[3], -r[0]))
+        expected |= {(t.item_type, r[0]): (*r[1:], r is best) for r in rows}
+    got = review.tune_spam_thresholds(spark, root).collect()
+    assert len(got) == len(expected)
+    assert {(r.item_type, r.threshold): tuple(r)[2:] for r in got} == expected
