@@ -17,7 +17,7 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -25,9 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-#: Signs that count as part of a word but are no letters: digits, fractions, raised numbers and the like.
-NUMBERS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha())
-WORD = re.compile(rf"[^\W_{NUMBERS}]+")
+_WORD = re.compile(r"[^\W\d_]+")
 
 #: First code point of each range of letters and the script it belongs to.
 SCRIPTS = (
@@ -58,6 +56,18 @@ SCRIPT_NAMES = sorted({n for _, n in SCRIPTS})
 _SCRIPT_AT = [SCRIPT_NAMES.index(n) for _, n in SCRIPTS]
 
 
+def words_of(text: str) -> list[str]:
+    """Runs of letters, in lower case.
+
+    The pattern also takes fractions, raised numbers and the like for letters;
+    the few words that hold any are cut there.
+    """
+    found = _WORD.findall(text.lower())
+    if "".join(found).isalpha():
+        return found
+    return ["".join(run) for word in found for letters, run in groupby(word, str.isalpha) if letters]
+
+
 def script_of(word: str) -> int:
     """The script of a word's first letter, as its place in ``SCRIPT_NAMES``."""
     return _SCRIPT_AT[bisect_right(_STARTS, ord(word[0])) - 1]
@@ -92,7 +102,7 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """N-grams by language; a script counts as the negative number of its place."""
     for frame in batches:
         for lang, texts in frame.groupby("lang")["text"]:
-            words = Counter(chain.from_iterable(WORD.findall(t.lower()) for t in texts))
+            words = Counter(chain.from_iterable(words_of(t) for t in texts))
             if not words:
                 continue
             triples, starts = grams(list(words))
@@ -225,7 +235,7 @@ def _chunks(texts: list[str | None], characters: int) -> Iterator[list[int]]:
 def _results(texts: list[str | None], labeller: Labeller) -> list[tuple[str, float, list[dict]]]:
     """``lang_pred``, ``score`` and ``spans`` of each text."""
     names = labeller.model.languages
-    words = [WORD.findall(t.lower()) if t and names else [] for t in texts]
+    words = [words_of(t) if t and names else [] for t in texts]
     found = iter(labeller.label(own) if (own := [w for w in words if w]) else [])
     rows: list[tuple[str, float, list[dict]]] = []
     for w in words:
