@@ -82,6 +82,7 @@ def test_reconcile_stream_equals_batch(spark, odd, scratch, order, compact_every
     )
     _same(history_state.current(spark, out, "published"), versions.reconcile_stages(spark, odd))
     _same(history_state.current(spark, out, "history"), versions.apply_revision_edits(spark, odd))
+    assert not {"title", "body"} & set(spark.read.parquet(os.path.join(out, "layer", "history")).columns)
 
 
 def test_queue_count_stream_equals_batch(spark, odd, scratch):
