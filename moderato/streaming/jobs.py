@@ -53,9 +53,10 @@ def classified_stream(stream: DataFrame, thresholds: DataFrame) -> DataFrame:
     return cl.classify(records, thresholds).select(*_CLASSIFIED)
 
 
-def classify_submissions(spark: SparkSession, source: str, thresholds: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+def classify_submissions(spark: SparkSession, source: str, thresholds: DataFrame, out: str, checkpoint: str, available_now: bool = True,
+                         max_files: int = 1):
     """Start the classifying stream; rows land in ``out/state=<state>/``."""
-    df = classified_stream(read_stream(spark, source, "submissions"), thresholds)
+    df = classified_stream(read_stream(spark, source, "submissions", max_files), thresholds)
     return (
         _writer(df, checkpoint, available_now)
         .format("parquet")
@@ -66,9 +67,10 @@ def classify_submissions(spark: SparkSession, source: str, thresholds: DataFrame
     )
 
 
-def queue_counts(spark: SparkSession, source: str, thresholds: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+def queue_counts(spark: SparkSession, source: str, thresholds: DataFrame, out: str, checkpoint: str, available_now: bool = True,
+                 max_files: int = 1):
     """Start the queue-count stream; every batch writes the whole counts table."""
-    df = classified_stream(read_stream(spark, source, "submissions"), thresholds)
+    df = classified_stream(read_stream(spark, source, "submissions", max_files), thresholds)
     counts = df.groupBy("item_type", "state").agg(F.count(F.lit(1)).alias("records"))
 
     def publish(batch: DataFrame, batch_id: int):
@@ -102,15 +104,20 @@ def replay_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int,
     state = keyed.current(spark, f"{out}/state", KEY, empty, before=step)
     plain = batch.where(~F.col("item_type").isin(*VERSIONED_TYPES)).dropDuplicates(["seq"])
     new, log = batches.new_rows(spark, plain, f"{out}/commands", step)
-    late = new.join(state, KEY).where(F.col("seq") < F.col("last_seq")).select(*KEY).distinct()
-    again = log.join(late, KEY, "left_semi") if log else new.limit(0)
-    starts = state.join(late, KEY, "left_anti").select(*KEY, "state_index")
-    rep = replay_commands(records, new.unionByName(again), start_states=starts)
+    late = new.join(state, KEY).where(F.col("seq") < F.col("last_seq")).select(*KEY).distinct().persist()
+    anything_late = log is not None and not late.isEmpty()
+    commands, starts = new, state
+    if anything_late:
+        commands = new.unionByName(log.join(late, KEY, "left_semi"))
+        starts = state.join(late, KEY, "left_anti")
+    rep = replay_commands(records, commands, start_states=starts.select(*KEY, "state_index"))
     number = F.lit(step).cast("long").alias("step")
     folder = batches.write_batch_once(rep.outcomes.select("*", number), f"{out}/outcomes", step)
     # Everything else of the batch is derived from its written outcomes.
     outcomes = spark.read.parquet(folder).drop("step")
-    feed = corrected(changes_of(outcomes), latest_changes(spark, out, before=step), late)
+    # Only records with late commands have changes to take back.
+    told = latest_changes(spark, out, before=step) if anything_late else None
+    feed = corrected(changes_of(outcomes), told, late)
     batches.write_batch_once(feed.select("*", number), f"{out}/changes", step)
     invalid = outcomes.where(F.col("outcome") == "invalid_command").join(new.select("seq"), "seq", "left_semi")
     batches.write_batch_once(invalid, f"{out}/quarantine", step)
@@ -118,21 +125,23 @@ def replay_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int,
         F.max_by("state_index", "seq").alias("state_index"), F.max("seq").alias("last_seq")
     )
     keyed.write_step(new_state, f"{out}/state", KEY, empty, step, compact_every)
+    late.unpersist()
 
 
 def replay_commands_stream(spark: SparkSession, source: str, records: DataFrame, out: str, checkpoint: str,
-                           available_now: bool = True, compact_every: int = keyed.COMPACT_EVERY):
-    """Start the command-replay stream over the command log files in ``source``.
+                           available_now: bool = True, compact_every: int = keyed.COMPACT_EVERY, max_files: int = 1):
+    """Start the command-replay stream over the command log files in ``source``, ``max_files`` at a time.
 
     ``records`` carries the policy columns (``t_mod``, ``t_spam``). Each
     record's state index and last applied ``seq`` persist in ``out/state``
     without expiry; the replay of a batch is the batch replay operator, so
     busy records are split exactly as in batch.
     """
-    stream = read_stream(spark, source, "decisions")
+    stream = read_stream(spark, source, "decisions", max_files)
     # The record table is static for the life of the stream and read by every
-    # micro-batch, so it is kept cached rather than re-read and re-deduplicated.
-    static = records.persist()
+    # micro-batch, so what the replay needs of it is kept cached rather than
+    # re-read and re-deduplicated.
+    static = records.select(*KEY, "spam_score", "moderation_score", "t_mod", "t_spam").persist()
 
     def publish(batch: DataFrame, batch_id: int):
         replay_batch(spark, out, batch, batch_id, static, compact_every)
@@ -140,14 +149,16 @@ def replay_commands_stream(spark: SparkSession, source: str, records: DataFrame,
     return _writer(stream, checkpoint, available_now).foreachBatch(publish).start()
 
 
-def state_changes(spark: SparkSession, source: str, records: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+def state_changes(spark: SparkSession, source: str, records: DataFrame, out: str, checkpoint: str, available_now: bool = True,
+                  max_files: int = 1):
     """Start the replay stream; state changes accumulate in ``out/changes``."""
-    return replay_commands_stream(spark, source, records, out, checkpoint, available_now)
+    return replay_commands_stream(spark, source, records, out, checkpoint, available_now, max_files=max_files)
 
 
-def command_outcomes(spark: SparkSession, source: str, records: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+def command_outcomes(spark: SparkSession, source: str, records: DataFrame, out: str, checkpoint: str, available_now: bool = True,
+                     max_files: int = 1):
     """Start the replay stream; outcomes in ``out/outcomes``, invalid ones also in ``out/quarantine``."""
-    return replay_commands_stream(spark, source, records, out, checkpoint, available_now)
+    return replay_commands_stream(spark, source, records, out, checkpoint, available_now, max_files=max_files)
 
 
 def changes_of(outcomes: DataFrame) -> DataFrame:
@@ -219,6 +230,7 @@ def reconcile_stages(
     checkpoint: str,
     available_now: bool = True,
     compact_every: int = history.COMPACT_EVERY,
+    max_files: int = 1,
 ):
     """Start the reconciling stream (layout in ``moderato.streaming.history``).
 
@@ -228,7 +240,7 @@ def reconcile_stages(
     "published")`` reads the up-to-date Live and Stage tables.
     """
     history.start(spark, out, initial_history, thresholds)
-    edits = read_stream(spark, source, "revision_edits")
+    edits = read_stream(spark, source, "revision_edits", max_files)
 
     def publish(batch: DataFrame, batch_id: int):
         history.apply_batch(spark, out, batch, batch_id, thresholds, compact_every)

@@ -30,33 +30,38 @@ def replay_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int,
     step = batch_id + 1
     empty = spark.createDataFrame([], _STATE_SCHEMA)
     state = keyed.current(spark, f"{out}/versions", KEY, empty, before=step)
-    commands = batch.where(F.col("item_type").isin(*VERSIONED_TYPES)).dropDuplicates(["seq"])
-    new, log = batches.new_rows(spark, commands, f"{out}/commands", step)
+    arrived = batch.where(F.col("item_type").isin(*VERSIONED_TYPES)).dropDuplicates(["seq"])
+    new, log = batches.new_rows(spark, arrived, f"{out}/commands", step)
     touched = new.select(*KEY).distinct()
-    late = new.join(state, KEY).where(F.col("seq") < F.col("last_seq")).select(*KEY).distinct()
-    again = log.join(late, KEY, "left_semi") if log else new.limit(0)
-
-    known = state.join(touched, KEY, "left_semi").join(late, KEY, "left_anti")
+    late = new.join(state, KEY).where(F.col("seq") < F.col("last_seq")).select(*KEY).distinct().persist()
+    anything_late = log is not None and not late.isEmpty()
+    known = state.join(touched, KEY, "left_semi")
+    commands = new
+    if anything_late:
+        known = known.join(late, KEY, "left_anti")
+        commands = new.unionByName(log.join(late, KEY, "left_semi"))
     left = known.select(*KEY, F.explode("versions").alias("_v")).select(*KEY, "_v.*")
     stored = history.select(*KEY, *_VERSION).join(touched, KEY, "left_semi").join(known, KEY, "left_anti")
-    replay = replay_versioned(classify_versions(stored.unionByName(left), thresholds), new.unionByName(again))
+    replay = replay_versioned(classify_versions(stored.unionByName(left), thresholds), commands)
 
     number = F.lit(step).cast("long").alias("step")
     outcomes = spark.read.parquet(batches.write_batch_once(replay.outcomes, f"{out}/outcomes", step))
-    feed = jobs.corrected(changes_of(outcomes), jobs.latest_changes(spark, out, before=step), late)
+    told = jobs.latest_changes(spark, out, before=step) if anything_late else None
+    feed = jobs.corrected(changes_of(outcomes), told, late)
     batches.write_batch_once(feed.select("*", number), f"{out}/changes", step)
     versions = replay.scores.groupBy(*KEY).agg(F.collect_list(F.struct(*_VERSION)).alias("versions"))
     # a record without versions keeps its row, or it would start from the history again
     new_state = outcomes.groupBy(*KEY).agg(F.max("seq").alias("last_seq")).join(versions, KEY, "left")
     keyed.write_step(new_state.withColumn("versions", F.coalesce("versions", F.array())), f"{out}/versions", KEY, empty, step)
+    late.unpersist()
 
 
 def state_changes(
     spark: SparkSession, source: str, history: DataFrame, thresholds: DataFrame, out: str, checkpoint: str,
-    available_now: bool = True,
+    available_now: bool = True, max_files: int = 1,
 ):
     """Start the stream over the command log files in ``source``; ``history`` gives each record's first versions."""
-    stream = jobs.read_stream(spark, source, "decisions").writeStream.option("checkpointLocation", checkpoint)
+    stream = jobs.read_stream(spark, source, "decisions", max_files).writeStream.option("checkpointLocation", checkpoint)
     if available_now:
         stream = stream.trigger(availableNow=True)
 

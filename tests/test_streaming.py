@@ -94,3 +94,13 @@ def test_queue_count_stream_equals_batch(spark, odd, scratch):
         F.count(F.lit(1)).alias("records")
     )
     _same(jobs.read_latest(spark, out), want)
+
+
+def test_a_delivery_of_several_files_is_one_step(spark, odd, scratch):
+    src, out, ck = (os.path.join(scratch, d) for d in ["src", "out", "ck"])
+    recs = cl.classify(records(spark, odd), read_table(spark, odd, "thresholds"))
+    read_table(spark, odd, "decisions").repartition(3).write.parquet(src)
+    jobs.command_outcomes(spark, src, recs, out, ck, max_files=3).awaitTermination()
+    assert len(jobs.batches.committed_batches(spark, f"{out}/outcomes")) == 1
+    got = jobs.latest_outcomes(spark, out).drop("moderator_id", "issued_at", "state_index")
+    _same(got, decisions.command_outcomes(spark, odd))
