@@ -1,14 +1,15 @@
 """Main text of web pages.
 
 A page is cut into lines, one for each block of text. Elements that by their
-name, class or role hold menus, adverts, forms or comments go. If the page has an
-``article`` or ``main`` element, the lines inside are its main text, all of them:
-articles of a site quote the same passages, so a line that two articles share
-need not be frame text, and a notice without a label of its own stays.
+name, class or role hold menus, adverts, forms or comments go. What is left may
+still repeat the frame of the site, so each page is compared with the pages of the
+same host whose URL paths are nearest and whose lines are not all the same. The
+longest common subsequence of their lines is frame text and goes.
 
-Pages without such an element repeat the frame of their site, so each is compared
-with the page of the same host whose URL path is nearest and whose lines are not
-all the same: the longest common subsequence of their lines is frame text and goes.
+If the page has an ``article`` or ``main`` element, its main text is inside.
+Articles of a site quote the same passages, so a line there is frame text only if
+every one of the nearest pages shares it. Pages that share half of the article
+carry the same one and do not count.
 
 Pages are range-partitioned and sorted by host and path, so a host of any size
 spreads over many tasks and each page finds its neighbour beside it.
@@ -54,6 +55,11 @@ FRAME_LABELS = frozenset(
     " sponsored subscribe toolbar".split()
 )
 
+#: Different pages that an article is compared with, and how many of them must count to tell frame text.
+NEAR, FEWEST = 8, 4
+#: Pages that wait for others of their host, at most.
+WAITING = 10_000
+
 Line = tuple[str, bool]  # text, inside an article
 
 
@@ -132,39 +138,63 @@ def common(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_text(page: list[Line], neighbour: list[Line] | None) -> str:
-    """The article's lines, or what the neighbour does not share if the page marks no article."""
-    if article := [t for t, inside in page if inside]:
-        return "\n".join(article)
-    shared = common([t for t, _ in page], [t for t, _ in neighbour]) if neighbour else set()
-    return "\n".join(t for i, (t, _) in enumerate(page) if i not in shared)
+def _repeated(article: list[str], near: list[list[Line]]) -> set[int]:
+    """Places of the lines that the articles of all ``near`` pages share."""
+    shared: set[int] | None = None
+    size, counted = sum(map(len, article)), 0
+    for page in near:
+        found = common(article, [t for t, inside in page if inside])
+        if 2 * sum(len(article[i]) for i in found) >= size:
+            continue
+        counted += 1
+        shared = found if shared is None else shared & found
+        if not shared:
+            break
+    return shared if shared and counted >= FEWEST else set()
+
+
+def main_text(page: list[Line], near: list[list[Line]]) -> str:
+    """What the pages ``near`` (the nearest first) do not share of the article, or of all lines if the page marks none."""
+    if lines := [t for t, inside in page if inside]:
+        shared = _repeated(lines, near)
+    else:
+        lines = [t for t, _ in page]
+        shared = common(lines, [t for t, _ in near[0]]) if near else set()
+    return "\n".join(t for i, t in enumerate(lines) if i not in shared)
 
 
-def with_neighbours(pages: Iterable[tuple[Any, str | None, list[Line]]]) -> Iterator[tuple[Any, list[Line], list[Line] | None]]:
-    """Each key with its lines and those of the nearest page of its host that has other lines.
+def with_neighbours(pages: Iterable[tuple[Any, str | None, list[Line]]]) -> Iterator[tuple[Any, list[Line], list[list[Line]]]]:
+    """Each key with its lines and those of up to ``NEAR`` different pages of its host.
 
-    That is the page before, or for the first page of a host the one after.
-    Copies at the start of a host wait for it; only their keys are held.
+    The first is the page before, or for the first page of a host the one
+    after. Pages at the start of a host wait until enough different ones are known.
     """
-    waiting: list[Any] = []
+    waiting: list[tuple[Any, list[Line], list[Line] | None]] = []
+    recent: list[list[Line]] = []  # different pages of the host
     at: str | None = None
-    own: list[Line] | None = None
+    own: list[Line] = []
     other: list[Line] | None = None
+
+    def near(lines: list[Line], nearest: list[Line] | None) -> list[list[Line]]:
+        rest = [x for x in recent if x != lines and x != nearest]
+        return [nearest, *rest] if nearest else rest
+
     for key, host, lines in pages:
         if not lines:
-            yield key, lines, None
+            yield key, lines, []
             continue
-        if own is None or host != at:
-            yield from ((k, own or [], None) for k in waiting)
-            waiting, at, own, other = [], host, lines, None
+        if not recent or host != at:
+            yield from ((k, x, near(x, y)) for k, x, y in waiting)
+            waiting, recent, at, own, other = [], [lines], host, lines, None
         elif lines != own:
-            yield from ((k, own, lines) for k in waiting)
-            waiting, own, other = [], lines, own
-        if other is None:
-            waiting.append(key)
-        else:
-            yield key, lines, other
-    yield from ((k, own or [], None) for k in waiting)
+            own, other = lines, own
+            if lines not in recent:
+                recent = [*recent[-NEAR:], lines]
+        waiting.append((key, own, other))
+        if len(recent) > NEAR or (len(recent) > 1 and len(waiting) >= WAITING):
+            yield from ((k, x, near(x, y)) for k, x, y in waiting)
+            waiting = []
+    yield from ((k, x, near(x, y)) for k, x, y in waiting)
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -183,7 +213,7 @@ def extract(pages: DataFrame) -> DataFrame:
         F.substring_index(url, "/", 1).alias("host"),
         F.regexp_extract(url, "/.*", 0).alias("path"),
     )
-    near = keyed.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
+    by_path = keyed.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
     key = pages.schema["page_id"].dataType.simpleString()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -192,8 +222,8 @@ def extract(pages: DataFrame) -> DataFrame:
             for frame in batches
             for page_id, url, host, page in zip(frame["page_id"], frame["url"], frame["host"], frame["html"], strict=True)
         )
-        texts = ((*key, main_text(lines, neighbour)) for key, lines, neighbour in with_neighbours(cut))
+        texts = ((*key, main_text(lines, near)) for key, lines, near in with_neighbours(cut))
         while rows := list(islice(texts, 1000)):
             yield pd.DataFrame(rows, columns=["page_id", "url", "text"])
 
-    return near.mapInPandas(run, f"page_id {key}, url string, text string")
+    return by_path.mapInPandas(run, f"page_id {key}, url string, text string")

@@ -46,6 +46,17 @@ def test_labelled_paragraphs_go_and_shared_passages_stay(spark):
     assert texts(spark, rows) == {i: f"On {i}\na proverb\n{i}" for i in range(3)}
 
 
+def test_notices_that_all_articles_repeat_go(spark):
+    page = "<article><p>Read our offers</p><h1>On {0}</h1><p>words of article {0} that no other article has</p>{1}<p>Write to us</p></article>"
+    rows = [(i, f"http://a/{i:02}", page.format(i, "<p>a proverb</p>" if i % 3 else "")) for i in range(20)]
+    expected = {i: f"On {i}\nwords of article {i} that no other article has" + ("\na proverb" if i % 3 else "") for i in range(20)}
+    assert texts(spark, rows) == expected
+    same = "<article><h1>{}</h1><p>one long text that stands at many addresses</p></article>"
+    assert texts(spark, [(i, f"http://a/{i}", same.format(i)) for i in range(9)]) == {
+        i: f"{i}\none long text that stands at many addresses" for i in range(9)
+    }
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "http://a", ""), (3, None, "a < b > c"), (4, "http://b", "<p>x &am"), (5, "x", "<p " * 3000)]
     assert texts(spark, rows) == {1: "", 2: "", 3: "a < b > c", 4: "x &am", 5: ("<p " * 3000).strip()}
