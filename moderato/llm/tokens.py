@@ -149,8 +149,10 @@ def _blocks(documents: DataFrame, definition: str, frequent: list[str], characte
     )
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    found = tokenizer.encode_batch(words, add_special_tokens=False)
+def _encode_words(tokenizer: Tokenizer, words: list[str], at_once: int = 1000) -> list[bytes]:
+    """The ids of every word; what the tokenizer gives for one takes about a kilobyte, so few are held at once."""
+    parts = (words[i : i + at_once] for i in range(0, len(words), at_once))
+    found = chain.from_iterable(tokenizer.encode_batch(part, add_special_tokens=False) for part in parts)
     return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
 
@@ -219,10 +221,11 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
     every task whole and each id is joined to its piece by place.
     """
     key = encoded.schema["doc_id"].dataType.simpleString()
+    tokenizer = Tokenizer.from_str(definition)
+    table = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = Tokenizer.from_str(definition)
-        pieces = np.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())], dtype=object)
+        pieces = np.array(table, dtype=object)
         for frame in batches:
             for start in range(0, len(frame), 500):  # texts are much larger than ids
                 part = frame.iloc[start : start + 500]

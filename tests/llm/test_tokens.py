@@ -37,6 +37,21 @@ def test_cutting_agrees_with_the_tokenizer():
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+def test_words_are_encoded_a_few_at_a_time():
+    tokenizer = Tokenizer.from_str(tokens.load())
+    sizes = []
+
+    class Watched:
+        def encode_batch(self, words, **options):
+            sizes.append(len(words))
+            return tokenizer.encode_batch(words, **options)
+
+    words = [f"word{i}" for i in range(2500)]
+    got = tokens._encode_words(Watched(), words)
+    assert got == [np.array(tokenizer.encode(w, add_special_tokens=False).ids, dtype="<u4").tobytes() for w in words]
+    assert max(sizes) <= 1000
+
+
 def test_given_documents(spark, odd):
     docs = read(spark, odd, "documents")
     got = {(r.doc_id, r.n_tokens) for r in jobs.token_digests(spark, odd).collect()}
