@@ -1,7 +1,7 @@
 """Prepare the documents of a data folder as training text, stage by stage.
 
 Each stage takes ``(spark, docs, root)`` and returns the documents it keeps,
-with the columns of ``documents``; the last returns their token ids. ``run``
+with the columns of ``documents``; the last returns their languages and token ids. ``run``
 writes every stage's result as Parquet in the shared folder and hands it to
 the next.
 """
@@ -20,9 +20,16 @@ def _by_text() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key"))
 
 
-def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a letter; fill in a missing ``lang``."""
-    return language.fill(docs.where(F.col("text").rlike(r"\p{L}")), language.fit(docs))
+def known_language(spark: SparkSession, docs: DataFrame, root: str, least_share: float = 0.65) -> DataFrame:
+    """Keep documents with ``least_share`` of their letters in one language; fill in a missing ``lang``.
+
+    Documents without a letter go. If no document tells its language, all others stay.
+    """
+    model = language.fit(docs)
+    found = language.label(docs.where(F.col("text").rlike(r"\p{L}")), model, "_found")
+    if model.languages:
+        found = found.where(F.col("_found.score") >= least_share)
+    return found.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -46,9 +53,9 @@ def without_credentials(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``doc_id``, packed token ``ids`` and their number."""
-    ids = tokens.encode(docs, tokens.load())
-    return ids.withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
+    """``doc_id``, ``lang``, packed token ``ids`` and their number, so that training can mix languages by tokens."""
+    ids = tokens.encode(docs.withColumn("doc_id", F.struct("doc_id", "lang")), tokens.load())
+    return ids.select("doc_id.*", "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"))
 
 
 STAGES = [

@@ -280,22 +280,18 @@ def identify(documents: DataFrame, model: Model, switch_penalty: float = 12.0) -
     return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {key}, {RESULT}")
 
 
-def fill(documents: DataFrame, model: Model, switch_penalty: float = 12.0) -> DataFrame:
-    """``documents`` with every null ``lang`` replaced by the language of the text; all other columns and rows stay.
+def label(documents: DataFrame, model: Model, into: str, switch_penalty: float = 12.0) -> DataFrame:
+    """``documents`` with a column ``into`` that holds ``lang_pred`` and ``score`` as ``identify`` gives them."""
 
-    The language is what ``identify`` gives as ``lang_pred``.
-    """
-
-    @F.pandas_udf("string")
-    def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("lang_pred string, score double")
+    def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         labeller = Labeller(model, switch_penalty)
         for column in batches:
             texts = column.tolist()
-            found = [UNKNOWN] * len(texts)
+            found: list[tuple[str, float]] = [(UNKNOWN, 0.0)] * len(texts)
             for part in _chunks(texts, 4_000_000):
                 for i, row in zip(part, _results([texts[i] for i in part], labeller), strict=True):
-                    found[i] = row[0]
-            yield pd.Series(found, dtype=object)
+                    found[i] = row[:2]
+            yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    unlabelled = F.when(F.col("lang").isNull(), F.col("text"))
-    return documents.withColumn("lang", F.coalesce("lang", predicted(unlabelled)))
+    return documents.withColumn(into, predicted("text"))

@@ -35,3 +35,13 @@ def test_documents_without_language_or_own_id_stay(spark, sf001, documents):
     kept = [(r.doc_id, r.text) for r in docs.collect()]
     assert set(kept) == expected and len(kept) == len(expected)
     assert corpus_pipeline.encoded(spark, docs, sf001).where("n_tokens > 0").count() == len(expected)
+
+
+def test_language_decides_what_later_stages_get(spark, sf001):
+    docs = read(spark, sf001, "documents").select("doc_id", "text", "lang", "source", "n_chars").persist()
+    en, de = (docs.where((F.col("lang") == x) & (F.length("text") > 400)).orderBy("doc_id").first() for x in ("en", "de"))
+    half = [f"{en.text[:400]} {de.text[:400]}", en.text, de.text]  # the first is made up of two documents
+    made = spark.createDataFrame([(-i, t, None, "made", len(t)) for i, t in enumerate(half, 1)], docs.schema)
+    kept = corpus_pipeline.known_language(spark, docs.unionByName(made), sf001).where("doc_id < 0").persist()
+    assert {(r.doc_id, r.lang) for r in kept.collect()} == {(-2, "en"), (-3, "de")}
+    assert {(r.doc_id, r.lang) for r in corpus_pipeline.encoded(spark, kept, sf001).collect()} == {(-2, "en"), (-3, "de")}
