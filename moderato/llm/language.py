@@ -271,7 +271,7 @@ def identify(documents: DataFrame, model: Model, switch_penalty: float = 12.0) -
         labeller = Labeller(model, switch_penalty)
         for frame in batches:
             texts = frame["text"].tolist()
-            for part in _chunks(texts, 4_000_000):
+            for part in _chunks(texts, 1_000_000):
                 rows = _results([texts[i] for i in part], labeller)
                 out = pd.DataFrame(rows, columns=["lang_pred", "score", "spans"])
                 out.insert(0, "doc_id", frame["doc_id"].iloc[part].to_numpy())
@@ -289,7 +289,7 @@ def label(documents: DataFrame, model: Model, into: str, switch_penalty: float =
         for column in batches:
             texts = column.tolist()
             found: list[tuple[str, float]] = [(UNKNOWN, 0.0)] * len(texts)
-            for part in _chunks(texts, 4_000_000):
+            for part in _chunks(texts, 1_000_000):
                 for i, row in zip(part, _results([texts[i] for i in part], labeller), strict=True):
                     found[i] = row[:2]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
