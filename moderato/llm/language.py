@@ -14,13 +14,15 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain, groupby
+from itertools import chain, count, groupby, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -154,12 +156,21 @@ def fit(labelled: DataFrame, sample_per_language: int = 500, grams_per_language:
 
 
 class Labeller:
-    """Labels the words of many texts at once; keeps the scores of words it has met, up to ``memory`` of them."""
+    """Labels the words of many texts at once.
 
-    def __init__(self, model: Model, switch_penalty: float, memory: int = 400_000):
+    Words become numbers as soon as their text is cut, so the words of many
+    texts take little memory. Numbers and scores are kept from one call to the
+    next until there are more than ``memory`` of them.
+    """
+
+    def __init__(self, model: Model, switch_penalty: float, memory: int = 150_000):
         self.model, self.penalty, self.memory = model, switch_penalty, memory
-        self.known: dict[str, int] = {}
-        self.scores = np.zeros((0, len(model.languages)), dtype=np.float32)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = defaultdict(count().__next__)  # a new word gets the next number
+        self.letters = np.zeros(0, dtype=np.int32)
+        self.scores = np.zeros((0, len(self.model.languages)), dtype=np.float32)
 
     def _score(self, words: list[str]) -> np.ndarray:
         """One row per word: log-likelihood by language, far down for languages of another script."""
@@ -173,27 +184,35 @@ class Labeller:
         allowed = model.by_script[np.fromiter(map(script_of, words), dtype=np.int64, count=len(words))]
         return np.where(allowed, scores, scores.min() - 50).astype(np.float32)
 
-    def _rows(self, texts: list[list[str]]) -> np.ndarray:
-        if len(self.known) > self.memory:
-            self.known, self.scores = {}, self.scores[:0]
-        words = list(chain.from_iterable(texts))
-        if new := sorted(set(words) - self.known.keys()):
-            self.known.update(zip(new, range(len(self.scores), len(self.scores) + len(new)), strict=True))
-            self.scores = np.concatenate([self.scores, self._score(new)])
-        return np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
+    def _numbers(self, text: str) -> np.ndarray:
+        words = words_of(text)
+        return np.fromiter(map(self.known.__getitem__, words), dtype=np.int32, count=len(words))
 
-    def label(self, texts: list[list[str]]) -> list[np.ndarray]:
-        """The language number of every word; ``texts`` are lists of lower-case words, none empty.
+    def _learn(self, at_once: int = 20_000) -> None:
+        """Score the words that have a number only; what is computed for a word is far larger than its scores."""
+        new = list(islice(self.known, len(self.letters), None))
+        parts = [new[i : i + at_once] for i in range(0, len(new), at_once)]
+        self.letters = np.concatenate([self.letters, np.fromiter(map(len, new), dtype=np.int32, count=len(new))])
+        self.scores = np.concatenate([self.scores, *map(self._score, parts)])
+
+    def label(self, texts: Iterable[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The language number and the letters of every word of each text.
 
         All texts advance together, one word a step, the longest first.
         """
-        order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
-        lengths = np.array([len(texts[i]) for i in order])
+        if len(self.known) > self.memory:
+            self._forget()
+        numbers = [self._numbers(t) for t in texts]
+        if not any(map(len, numbers)):
+            return [(n, n) for n in numbers]
+        self._learn()
+        order = sorted(range(len(numbers)), key=lambda i: -len(numbers[i]))
+        lengths = np.array([len(numbers[i]) for i in order])
         starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-        rows = self._rows([texts[i] for i in order])
+        rows = np.concatenate([numbers[i] for i in order])
         switch = np.empty(len(rows), dtype=np.int8 if len(self.model.languages) < 128 else np.int32)
         stays = np.empty((len(rows), len(self.model.languages)), dtype=bool)
-        total = np.tile(self.model.prior * 1e-6, (len(texts), 1))
+        total = np.tile(self.model.prior * 1e-6, (len(numbers), 1))
         active = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")  # texts longer than t words
         for t, n in enumerate(active):
             at, now = starts[:n] + t, total[:n]
@@ -201,30 +220,31 @@ class Labeller:
             switch[at] = now.argmax(axis=1)
             stays[at] = now >= best
             total[:n] = np.maximum(now, best) + self.scores[rows[at]]
-        labels = np.empty(len(rows), dtype=np.int64)
+        labels = np.empty(len(rows), dtype=switch.dtype)
         state = total.argmax(axis=1)
         for t in range(len(active) - 1, -1, -1):
             at = starts[: active[t]] + t
             own = state[: active[t]]
             labels[at] = own
             state[: active[t]] = np.where(stays[at, own], own, switch[at])
-        out: list[np.ndarray] = [labels[:0]] * len(texts)
+        out: list[tuple[np.ndarray, np.ndarray]] = [(labels[:0], rows[:0])] * len(numbers)
         for place, i in enumerate(order):
-            out[i] = labels[starts[place] : starts[place] + lengths[place]]
+            out[i] = labels[starts[place] : starts[place] + lengths[place]], self.letters[numbers[i]]
         return out
 
 
-def _chunks(texts: list[str | None], characters: int) -> Iterator[list[int]]:
+def _portions(texts: pa.Array, characters: int = 2_000_000) -> Iterator[list[int]]:
     """Places of texts in groups of about ``characters``, the longest first.
 
     Memory then does not follow the length of texts, and a long one does not
     keep short ones waiting.
     """
+    lengths = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)
     group: list[int] = []
     size = 0
-    for i in sorted(range(len(texts)), key=lambda i: -len(texts[i] or "")):
+    for i in np.argsort(-lengths, kind="stable").tolist():
         group.append(i)
-        size += len(texts[i] or "")
+        size += lengths[i]
         if size >= characters:
             yield group
             group, size = [], 0
@@ -232,24 +252,31 @@ def _chunks(texts: list[str | None], characters: int) -> Iterator[list[int]]:
         yield group
 
 
-def _results(texts: list[str | None], labeller: Labeller) -> list[tuple[str, float, list[dict]]]:
-    """``lang_pred``, ``score`` and ``spans`` of each text."""
-    names = labeller.model.languages
-    words = [words_of(t) if t and names else [] for t in texts]
-    found = iter(labeller.label(own) if (own := [w for w in words if w]) else [])
-    rows: list[tuple[str, float, list[dict]]] = []
-    for w in words:
-        if not w:
-            rows.append((UNKNOWN, 0.0, []))
-            continue
-        labels = next(found)
-        letters = np.bincount(labels, weights=[len(x) for x in w], minlength=len(names))
-        cuts = np.flatnonzero(np.diff(labels, prepend=-1))
-        runs = np.diff(cuts, append=len(labels))
-        spans = [{"lang": names[labels[c]], "words": int(n)} for c, n in zip(cuts, runs, strict=True)]
-        top = int(letters.argmax())
-        rows.append((names[top], float(letters[top] / letters.sum()), spans))
-    return rows
+def _labelled(texts: pa.Array, labeller: Labeller) -> Iterator[tuple[list[int], list[tuple[np.ndarray, np.ndarray]]]]:
+    """Places of texts, and the labels and letters of their words, portion by portion."""
+    for part in _portions(texts):
+        yield part, labeller.label((texts[i].as_py() or "" if labeller.model.languages else "") for i in part)
+
+
+def _main_language(names: list[str], labels: np.ndarray, letters: np.ndarray) -> tuple[str, float]:
+    """The language with the most letters and its share of them."""
+    if not len(labels):
+        return UNKNOWN, 0.0
+    by_language = np.bincount(labels, weights=letters, minlength=len(names))
+    top = int(by_language.argmax())
+    return names[top], float(by_language[top] / by_language.sum())
+
+
+def _spans(names: list[str], labels: np.ndarray) -> list[dict]:
+    """The runs of words in one language."""
+    cuts = np.flatnonzero(np.diff(labels, prepend=-1))
+    runs = np.diff(cuts, append=len(labels))
+    return [{"lang": names[labels[c]], "words": int(n)} for c, n in zip(cuts, runs, strict=True)]
+
+
+def _as_columns(main: Iterable[tuple[str, float]]) -> dict[str, pa.Array]:
+    names, shares = zip(*main, strict=True) if (main := list(main)) else ((), ())
+    return {"lang_pred": pa.array(names, pa.string()), "score": pa.array(shares, pa.float64())}
 
 
 RESULT = "lang_pred string, score double, spans array<struct<lang: string, words: int>>"
@@ -267,31 +294,33 @@ def identify(documents: DataFrame, model: Model, switch_penalty: float = 12.0) -
     """
     key = documents.schema["doc_id"].dataType.simpleString()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        labeller = Labeller(model, switch_penalty)
-        for frame in batches:
-            texts = frame["text"].tolist()
-            for part in _chunks(texts, 1_000_000):
-                rows = _results([texts[i] for i in part], labeller)
-                out = pd.DataFrame(rows, columns=["lang_pred", "score", "spans"])
-                out.insert(0, "doc_id", frame["doc_id"].iloc[part].to_numpy())
-                yield out
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labeller, names = Labeller(model, switch_penalty), model.languages
+        spans = pa.list_(pa.struct({"lang": pa.string(), "words": pa.int32()}))
+        for batch in batches:
+            for part, found in _labelled(batch["text"], labeller):
+                columns = {
+                    "doc_id": batch["doc_id"].take(pa.array(part)),
+                    **_as_columns(_main_language(names, *x) for x in found),
+                    "spans": pa.array([_spans(names, labels) for labels, _ in found], spans),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {key}, {RESULT}")
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, {RESULT}")
 
 
 def label(documents: DataFrame, model: Model, into: str, switch_penalty: float = 12.0) -> DataFrame:
     """``documents`` with a column ``into`` that holds ``lang_pred`` and ``score`` as ``identify`` gives them."""
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         labeller = Labeller(model, switch_penalty)
-        for column in batches:
-            texts = column.tolist()
-            found: list[tuple[str, float]] = [(UNKNOWN, 0.0)] * len(texts)
-            for part in _chunks(texts, 1_000_000):
-                for i, row in zip(part, _results([texts[i] for i in part], labeller), strict=True):
-                    found[i] = row[:2]
-            yield pd.DataFrame(found, columns=["lang_pred", "score"])
+        for texts in batches:
+            main = [(UNKNOWN, 0.0)] * len(texts)
+            for part, found in _labelled(texts, labeller):
+                for i, x in zip(part, found, strict=True):
+                    main[i] = _main_language(model.languages, *x)
+            columns = _as_columns(main)
+            yield pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
     return documents.withColumn(into, predicted("text"))

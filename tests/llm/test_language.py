@@ -1,5 +1,11 @@
 """Languages of held-out documents, mixed texts and odd rows."""
 
+import string
+import tracemalloc
+from itertools import batched, islice, product
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from moderato.llm import jobs, language
@@ -42,3 +48,21 @@ def test_numbers_are_no_letters(spark, documents):
     got = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(odd, language.fit(learned)).collect()}
     assert {i for i, (lang, _) in got.items() if lang == "und"} == {1, 3, 4}
     assert got[2][0] == "en"
+
+
+def test_many_different_words_take_little_memory():
+    """Vocabularies grow with the corpus; what a task holds must not."""
+    languages = ["de", "en", "es", "fr"]
+    scripts = np.ones((len(language.SCRIPT_NAMES), len(languages)), dtype=bool)
+    model = language.Model(languages, np.arange(1, 1000), np.zeros((1000, 4)), scripts, np.zeros(4))
+    words = map("".join, product(string.ascii_lowercase, repeat=8))  # made up, each occurs once
+    texts = pa.array([" ".join(w) for w in batched(islice(words, 225_000), 150)])
+    labeller = language.Labeller(model, switch_penalty=12.0)
+    tracemalloc.start()
+    try:
+        done = sum(len(found) for _, found in language._labelled(texts, labeller))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert done == len(texts)
+    assert peak < 60_000_000
