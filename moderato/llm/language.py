@@ -323,4 +323,5 @@ def label(documents: DataFrame, model: Model, into: str, switch_penalty: float =
             columns = _as_columns(main)
             yield pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    return documents.withColumn(into, predicted("text"))
+    # Spark would label every text a second time for a filter on a deterministic result.
+    return documents.withColumn(into, predicted.asNondeterministic()("text"))

@@ -66,3 +66,13 @@ def test_many_different_words_take_little_memory():
         tracemalloc.stop()
     assert done == len(texts)
     assert peak < 60_000_000
+
+
+def test_a_filter_on_labels_labels_no_text_again(spark, documents, capsys):
+    rows = documents([(1, "the house and the king"), (2, "das haus und der koenig")])
+    model = language.fit(rows.selectExpr("doc_id", "text", "if(doc_id = 1, 'en', 'de') AS lang"))
+    found = language.label(rows, model, "found").where("found.score >= 0.5").select("doc_id", "found.lang_pred")
+    assert {tuple(r) for r in found.collect()} == {(1, "en"), (2, "de")}
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
