@@ -32,7 +32,7 @@ _UNRANKED = 1 << 62
 _SIDE, _FULL_TILES = 1024, 4
 
 
-def _slices(texts: list[str | None], size: int = 4_000_000) -> Iterator[bytes]:
+def _slices(texts: list[str | None], size: int = 1_000_000) -> Iterator[bytes]:
     """The texts in lower case with every break as a line feed, in slices of about ``size`` bytes that end at breaks."""
     data = "\n".join(t or "" for t in texts).encode().translate(_PLAIN)
     at = 0
@@ -88,7 +88,11 @@ def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """One number for every pair: the two side by side, or mixed if one has no rank."""
-    return np.where((a | b) < 1 << 31, (a << 31 | b) & (_UNRANKED - 1), _mixed(a, b))
+    keys = a << 31
+    keys |= b
+    unranked = np.flatnonzero((a | b) >= 1 << 31)
+    keys[unranked] = _mixed(a[unranked], b[unranked])
+    return keys
 
 
 def _joined(units: np.ndarray, pairs: Ranked) -> np.ndarray:
@@ -101,37 +105,59 @@ def _joined(units: np.ndarray, pairs: Ranked) -> np.ndarray:
         keys = _keys(a, b)
         place = np.minimum(np.searchsorted(pairs.keys, keys), len(pairs.keys) - 1)
         found = pairs.keys[place] == keys
-        out[both] = np.where(found, pairs.ranks[place], _NONE if pairs.complete else _mixed(a, b))
+        out[both[found]] = pairs.ranks[place[found]]
+        if not pairs.complete:
+            out[both[~found]] = _mixed(a[~found], b[~found])
     return out
 
 
 def pair_counts(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
     """``a, b, n``: how often each pair of numbers occurs."""
     found = []
+    rest = (a | b) < 1 << 31
+    others = np.flatnonzero(~rest)  # a side without a rank
     top = np.flatnonzero((a | b) < _SIDE * _FULL_TILES)
     tile = (a[top] // _SIDE) * _FULL_TILES + b[top] // _SIDE
-    rest = np.ones(len(a), dtype=bool)
     for t in np.flatnonzero(np.bincount(tile, minlength=1) * 8 >= _SIDE**2):
         inside = top[tile == t]
         rest[inside] = False
         counts = np.bincount(a[inside] % _SIDE * _SIDE + b[inside] % _SIDE)
         used = np.flatnonzero(counts)
         found.append((t // _FULL_TILES * _SIDE + used // _SIDE, t % _FULL_TILES * _SIDE + used % _SIDE, counts[used]))
-    a, b = a[rest], b[rest]
-    _, first, n = np.unique(_keys(a, b), return_index=True, return_counts=True)
-    found.append((a[first], b[first], n))
-    return pd.DataFrame(dict(zip("abn", map(np.concatenate, zip(*found, strict=True)), strict=True)))
+    keys = a[rest] << 31
+    keys |= b[rest]
+    keys.sort()  # in place, and both sides can be read from a key
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    n = np.diff(starts, append=len(keys))
+    keys = keys[starts]
+    found.append((keys >> 31, keys & ((1 << 31) - 1), n))
+    _, first, n = np.unique(_mixed(a[others], b[others]), return_index=True, return_counts=True)
+    found.append((a[others[first]], b[others[first]], n))
+    del keys, starts
+    return pd.DataFrame({c: np.concatenate([part[i] for part in found]) for i, c in enumerate("abn")}, copy=False)
+
+
+def neighbours(units: np.ndarray, levels: list[Ranked]) -> tuple[np.ndarray, np.ndarray]:
+    """Both sides of every pair of neighbours among the phrases that ``levels`` lead to from ``units``."""
+    for pairs in levels:
+        units = _joined(units, pairs)
+    both = np.flatnonzero((units[:-1] >= 0) & (units[1:] >= 0))
+    return units[both], units[both + 1]
 
 
 def _pairs(documents: DataFrame, words: dict[str, Words], levels: list[Ranked], tokens: int = 2_000_000) -> DataFrame:
-    """``a, b, n``: pairs of neighbours among the phrases that ``levels`` lead to."""
+    """``a, b, n``: pairs of neighbours among the phrases that ``levels`` lead to.
 
-    def counted(ids: list[np.ndarray]) -> pd.DataFrame:
-        units = np.concatenate(ids)
-        for pairs in levels:
-            units = _joined(units, pairs)
-        both = (units[:-1] >= 0) & (units[1:] >= 0)
-        return pair_counts(units[:-1][both], units[1:][both])
+    Words become pairs slice by slice, so that only the pairs of ``tokens`` words wait to be counted.
+    """
+
+    def counted(waiting: list[tuple[np.ndarray, np.ndarray]], rows: int = 100_000) -> Iterator[pd.DataFrame]:
+        a, b = map(np.concatenate, zip(*waiting, strict=True))
+        waiting.clear()
+        found = pair_counts(a, b)
+        del a, b
+        for at in range(0, len(found), rows):  # a frame goes to Spark whole, and is held there too
+            yield found.iloc[at : at + rows]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
@@ -142,13 +168,13 @@ def _pairs(documents: DataFrame, words: dict[str, Words], levels: list[Ranked],
                 for data in _slices(texts.to_list()):
                     split = data.replace(b"\n", b" \n ").split(b" ")
                     ids = np.fromiter(map(words[lang].__getitem__, split), dtype=np.int64, count=len(split))
-                    waiting += [ids[ids != _GAP], np.array([_NONE])]
+                    waiting.append(neighbours(ids[ids != _GAP], levels))
                     size += len(ids)
                     if size >= tokens:
-                        yield counted(waiting)
-                        waiting, size = [], 0
+                        yield from counted(waiting)
+                        size = 0
         if waiting:
-            yield counted(waiting)
+            yield from counted(waiting)
 
     return documents.mapInPandas(run, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 

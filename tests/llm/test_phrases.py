@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -71,3 +72,16 @@ def test_full_and_sparse_tiles():
     b = np.concatenate([chance.integers(1100, 1900, 300_000), chance.integers(0, 10**6, 1000), np.arange(5)])
     got = phrases.pair_counts(a, b)
     assert Counter(dict(zip(zip(got["a"], got["b"], strict=True), got["n"], strict=True))) == Counter(zip(a, b, strict=True))
+
+
+def test_counting_pairs_takes_little_memory():
+    chance = np.random.default_rng(1)
+    a, b = chance.integers(0, 10**6, (2, 500_000))
+    tracemalloc.start()
+    try:
+        got = phrases.pair_counts(a, b)
+        _, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert got["n"].sum() == len(a)
+    assert most < 64 * len(a)
