@@ -11,6 +11,7 @@ frequent words, encoded beforehand, goes to every task, so these do not move at
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -163,7 +164,7 @@ def encode(
     sample_documents: int = 5_000,
     most_frequent: int = 100_000,
 ) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of every whole text.
+    """``doc_id``, ``ids`` (little-endian unsigned 32-bit integers) and ``id_list`` (the same as an array) of every whole text.
 
     The ids are those that the tokenizer itself gives without adding special
     tokens. Every input row gives one output row; null, empty and blank texts
@@ -199,7 +200,7 @@ def encode(
         flat = np.frombuffer(b"".join(every), dtype="<u4")
         sizes = np.fromiter(map(len, every), dtype=np.int64, count=len(every)) // 4
         starts = np.cumsum(sizes) - sizes
-        ids = []
+        lists = []
         numbers = _unpack(own["numbers"].iloc[0])
         at = 0
         for n in own["lengths"].iloc[0]:
@@ -207,28 +208,26 @@ def encode(
             at += n
             size = sizes[words]
             first = np.repeat(starts[words] - (np.cumsum(size) - size), size)
-            ids.append(flat[first + np.arange(len(first))].tobytes())
-        return pd.DataFrame({"doc_id": pd.Series(list(own["doc_ids"].iloc[0]), dtype=object), "ids": ids})
+            lists.append(flat[first + np.arange(len(first))].view("<i4"))
+        doc_ids, id_list = (pd.Series(list(x), dtype=object) for x in (own["doc_ids"].iloc[0], lists))
+        return pd.DataFrame({"doc_id": doc_ids, "ids": [x.tobytes() for x in lists], "id_list": id_list})
 
     own = blocks.select("block", "doc_ids", "lengths", "numbers", F.size("words").alias("n_words"))
-    return back.groupBy("home").cogroup(own.groupBy("block")).applyInPandas(put_in_place, f"doc_id {key}, ids binary")
+    return back.groupBy("home").cogroup(own.groupBy("block")).applyInPandas(
+        put_in_place, f"doc_id {key}, ids binary, id_list array<int>"
+    )
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
     """``doc_id``, ``ids`` and the ``text`` that they stand for, as the tokenizer itself decodes them, special tokens included.
 
-    The table of pieces has one row per id of the vocabulary, so it goes to
-    every task whole and each id is joined to its piece by place.
+    The table of pieces has one entry per id of the vocabulary, so it goes to
+    every task whole and each id of ``id_list`` is looked up by place. Spark's own
+    functions do this: a Python process for decoding, beside the one that puts
+    the ids together, would take an executor's memory twice.
     """
-    key = encoded.schema["doc_id"].dataType.simpleString()
     tokenizer = Tokenizer.from_str(definition)
     table = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = np.array(table, dtype=object)
-        for frame in batches:
-            for start in range(0, len(frame), 500):  # texts are much larger than ids
-                part = frame.iloc[start : start + 500]
-                yield part.assign(text=[" ".join(pieces[np.frombuffer(x, dtype="<u4")]) for x in part["ids"]])
-
-    return encoded.select("doc_id", "ids").mapInPandas(run, f"doc_id {key}, ids binary, text string")
+    pieces = F.from_json(F.lit(json.dumps(table)), "array<string>")
+    text = F.array_join(F.transform("id_list", lambda i: F.get(pieces, i)), " ")
+    return encoded.select("doc_id", "ids", text.alias("text"))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -66,3 +67,13 @@ def test_odd_rows(spark, documents):
     assert run(documents(rows)) == expected(rows)
     assert run(documents(rows), block_characters=1) == expected(rows)
     assert run(documents([])) == []
+
+
+def test_decoding_takes_no_python_process(spark):
+    tokenizer = Tokenizer.from_str(tokens.load())
+    ids = tokenizer.encode("Hello  world's 42 <|endoftext|>", add_special_tokens=False).ids
+    encoded = spark.createDataFrame([(1, b"", ids), (2, b"", [])], "doc_id bigint, ids binary, id_list array<int>")
+    texts = tokens.decode(encoded, tokens.load())
+    plan = texts._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("InPandas|InArrow|EvalPython", plan)
+    assert {r.doc_id: r.text for r in texts.collect()} == {1: tokenizer.decode(ids, skip_special_tokens=False), 2: ""}
